@@ -230,3 +230,15 @@ def ingest_summary(outcomes: DataFrame, validation: DataFrame) -> DataFrame:
         F.when(valid, F.transform("_skipped", lambda x: x["m"])).otherwise(F.array().cast("array<string>"))
          .alias("skipped_orders"),
         F.when(~valid, F.concat(F.lit("Invalid payload: "), F.col("_reason"))).alias("message"))
+
+
+def repeated_inbound_events(events: DataFrame) -> DataFrame:
+    """Event identities (exact received text) delivered in two or more requests."""
+    ident = ["company_id", "marketplace_order_id", "event_status", "event_timestamp"]
+    rows = events
+    for c in ident:
+        rows = rows.where(F.col(c).isNotNull())
+    return (rows.groupBy(*ident)
+            .agg(F.count_distinct("batch_id").alias("requests"), F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"))
+            .where(F.col("requests") >= 2))

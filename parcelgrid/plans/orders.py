@@ -266,11 +266,13 @@ SELECT order_id, marketplace,
        CASE WHEN bad THEN 'bad_value' WHEN null_qty THEN 'missing_quantity' ELSE 'missing_created_at' END AS reason
 FROM everything WHERE order_id NOT IN (SELECT "order" FROM docs) AND (bad OR null_qty OR no_created)"""
 
-ORDER_ID_CROSSWALK_SQL = f"""WITH {LATEST_CTE},
-{LATEST_NESTED_CTE}
-SELECT l.marketplace_order_id, lower(l.marketplace) AS marketplace,
+_CROSSWALK_SELECT = f"""SELECT l.marketplace_order_id, lower(l.marketplace) AS marketplace,
   CASE l.marketplace WHEN 'MELI' THEN coalesce({js('l.custom_fields', '$.pack_id')}, l.marketplace_order_id)
     WHEN 'FALA' THEN {js('l.custom_fields', '$.order_number')} WHEN 'CENC' THEN l.marketplace_order_id
     WHEN 'WALM' THEN n.customerOrderId END AS document_order_id
 FROM latest l LEFT JOIN latest_nested n ON l.marketplace = 'WALM' AND n.purchaseOrderId = l.marketplace_order_id
 WHERE l.marketplace_order_id IS NOT NULL AND l.marketplace IN ('MELI', 'FALA', 'WALM', 'CENC')"""
+
+ORDER_ID_CROSSWALK_SQL = f"""WITH {LATEST_CTE},
+{LATEST_NESTED_CTE}
+{_CROSSWALK_SELECT}"""
