@@ -168,6 +168,13 @@ def tracking_upsert(outcomes: DataFrame, tracking: DataFrame, as_of) -> DataFram
     events (in apply order); a stored row keeps its value when none is given.
     Stored rows of event dates the run does not touch pass through untouched.
     """
+    untouched, same_dates, new_rows = tracking_changes(outcomes, tracking, as_of)
+    return untouched.unionByName(same_dates.drop("_touched")).unionByName(new_rows)
+
+
+def tracking_changes(outcomes: DataFrame, tracking: DataFrame, as_of):
+    """Split the new table: (stored rows of untouched event dates, stored rows of touched
+    dates with ``_touched`` true where an event updated them, rows created by the events)."""
     run_at = instant(as_of)
     applied = (outcomes.where(F.col("outcome").isin("created", "updated"))
                .withColumn("_ts", parse_instant(F.col("event_timestamp")))
@@ -193,14 +200,15 @@ def tracking_upsert(outcomes: DataFrame, tracking: DataFrame, as_of) -> DataFram
         *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in OPTIONAL_FIELDS
           else (F.when(F.col("_k_ref").isNotNull(), run_at).otherwise(F.col("received_at")).alias(c)
                 if c == "received_at" else F.col(c))
-          for c in TRACKING_TABLE_COLUMNS])
+          for c in TRACKING_TABLE_COLUMNS],
+        F.col("_k_ref").isNotNull().alias("_touched"))
     new_rows = (per_key.where("_created")
                 .select(new_row_id(F.col("order_ref"), F.col("event_status"), F.col("_ts")).alias("id"),
                         F.col("order_ref").alias("order_id"), F.col("_creator.v").alias("company_id"),
                         "event_status", F.col("_ts").alias("event_timestamp"),
                         *[F.col(f"_last_{c}.v").alias(c) for c in OPTIONAL_FIELDS],
                         run_at.alias("received_at"), run_at.alias("created_at")))
-    return untouched.select(*TRACKING_TABLE_COLUMNS).unionByName(updated).unionByName(new_rows)
+    return untouched.select(*TRACKING_TABLE_COLUMNS), updated, new_rows
 
 
 def ingest_summary(outcomes: DataFrame, validation: DataFrame) -> DataFrame:

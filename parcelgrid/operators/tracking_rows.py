@@ -8,14 +8,13 @@ selects the 9 public columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from parcelgrid.functions.json import first_present, parse_items, parse_object, text_struct
 from parcelgrid.functions.recode import CENC_LADDER, FALA_LADDER, WALM_LADDER, meli_courier, rollup_status
 from parcelgrid.functions.text import join_notes, location
 from parcelgrid.operators.params import choose_marketplaces, union_all
 from parcelgrid.operators.versions import recent_latest_versions
-from pyspark.sql import types as T
 
 TRACKING_COLUMNS = [
     "marketplace_order_id", "company_id", "event_status", "event_timestamp", "event_location",
@@ -39,13 +38,15 @@ CENC_TRACK_ITEM = text_struct("status_name", "status_description", "tracking_num
 CENC_TRACK_SHIPPING = text_struct("carrier")
 
 
-def _window(log: DataFrame, as_of, lookback_minutes: int, code: str) -> DataFrame:
-    return recent_latest_versions(log, as_of, lookback_minutes).where(F.col("marketplace") == code)
+def _window(log: DataFrame, as_of, lookback_minutes, code: str, latest: DataFrame | None = None) -> DataFrame:
+    rows = recent_latest_versions(log, as_of, lookback_minutes) if latest is None else latest
+    return rows.where(F.col("marketplace") == code)
 
 
-def meli_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TRACKING_LOOKBACK) -> DataFrame:
+def meli_tracking_rows(log: DataFrame | None, as_of=None, lookback_minutes=DEFAULT_TRACKING_LOOKBACK,
+                       latest: DataFrame | None = None, carry=()) -> DataFrame:
     """Order-level MELI shipment status of fully enriched orders with a shipment."""
-    rows = _window(log, as_of, lookback_minutes, "MELI").where(F.col("enrichment_status") == "COMPLETE")
+    rows = _window(log, as_of, lookback_minutes, "MELI", latest).where(F.col("enrichment_status") == "COMPLETE")
     rows = rows.select("*", parse_object(F.col("shipping_info"), MELI_TRACK_SHIPPING).alias("_si"))
     si = F.col("_si")
     status = si["status"]
@@ -62,12 +63,14 @@ def meli_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TR
         F.lit("meli").alias("marketplace"),
         si["shipping_id"].alias("_shipping_id"),
         F.lit(None).cast("string").alias("_sub_order_id"),
+        *carry,
     )
 
 
-def fala_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TRACKING_LOOKBACK) -> DataFrame:
+def fala_tracking_rows(log: DataFrame | None, as_of=None, lookback_minutes=DEFAULT_TRACKING_LOOKBACK,
+                       latest: DataFrame | None = None, carry=()) -> DataFrame:
     """FALA item statuses rolled up; location from the buyer; cancellation notes."""
-    rows = _window(log, as_of, lookback_minutes, "FALA").where(F.col("enrichment_status") == "COMPLETE")
+    rows = _window(log, as_of, lookback_minutes, "FALA", latest).where(F.col("enrichment_status") == "COMPLETE")
     rows = rows.select("*", parse_items(F.col("items"), FALA_TRACK_ITEM).alias("_items"),
                        parse_object(F.col("shipping_info"), FALA_TRACK_SHIPPING).alias("_si"),
                        parse_object(F.col("buyer_info"), FALA_BUYER).alias("_bi"))
@@ -87,12 +90,14 @@ def fala_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TR
         F.lit("fala").alias("marketplace"),
         F.lit(None).cast("string").alias("_shipping_id"),
         F.lit(None).cast("string").alias("_sub_order_id"),
+        *carry,
     )
 
 
-def walm_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TRACKING_LOOKBACK) -> DataFrame:
+def walm_tracking_rows(log: DataFrame | None, as_of=None, lookback_minutes=DEFAULT_TRACKING_LOOKBACK,
+                       latest: DataFrame | None = None, carry=()) -> DataFrame:
     """WALM bilingual roll-up; item carrier and tracking number beat order-level ones."""
-    rows = _window(log, as_of, lookback_minutes, "WALM").where(F.col("enrichment_status") == "COMPLETE")
+    rows = _window(log, as_of, lookback_minutes, "WALM", latest).where(F.col("enrichment_status") == "COMPLETE")
     rows = rows.select("*", parse_items(F.col("items"), WALM_TRACK_ITEM).alias("_items"),
                        parse_object(F.col("shipping_info"), WALM_TRACK_SHIPPING).alias("_si"))
     items, si = F.col("_items"), F.col("_si")
@@ -111,12 +116,14 @@ def walm_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TR
         F.lit("walm").alias("marketplace"),
         F.lit(None).cast("string").alias("_shipping_id"),
         F.lit(None).cast("string").alias("_sub_order_id"),
+        *carry,
     )
 
 
-def cenc_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TRACKING_LOOKBACK) -> DataFrame:
+def cenc_tracking_rows(log: DataFrame | None, as_of=None, lookback_minutes=DEFAULT_TRACKING_LOOKBACK,
+                       latest: DataFrame | None = None, carry=()) -> DataFrame:
     """CENC substring roll-up; location, tracking number and notes from the items."""
-    rows = (_window(log, as_of, lookback_minutes, "CENC")
+    rows = (_window(log, as_of, lookback_minutes, "CENC", latest)
             .where(F.col("enrichment_status").isin("COMPLETE", "PARTIAL")))
     rows = rows.select("*", parse_items(F.col("items"), CENC_TRACK_ITEM).alias("_items"),
                        parse_object(F.col("shipping_info"), CENC_TRACK_SHIPPING).alias("_si"))
@@ -137,6 +144,7 @@ def cenc_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TR
         F.lit(None).cast("string").alias("_shipping_id"),
         first_present(items, lambda it: it["sub_order_id"]).alias("_sub_order_id"),
         first_present(items, lambda it: it["facility_config_id"]).alias("_facility_text"),
+        *carry,
     )
 
 
@@ -144,12 +152,20 @@ _FEEDS = {"meli": meli_tracking_rows, "fala": fala_tracking_rows, "walm": walm_t
           "cenc": cenc_tracking_rows}
 
 
-def all_tracking_rows(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_TRACKING_LOOKBACK,
-                      marketplaces=None, keep_helpers: bool = False) -> DataFrame:
-    """Union of the chosen tracking feeds (default meli, fala, walm, cenc)."""
+def all_tracking_rows(log: DataFrame | None, as_of=None, lookback_minutes=DEFAULT_TRACKING_LOOKBACK,
+                      marketplaces=None, keep_helpers: bool = False, latest: DataFrame | None = None,
+                      carry=()) -> DataFrame:
+    """Union of the chosen tracking feeds (default meli, fala, walm, cenc).
+
+    ``latest`` replaces the newest-version step with rows already reduced to one
+    per order (as the backfill and the streams do); ``carry`` names extra columns
+    of those rows to keep.
+    """
     chosen = choose_marketplaces(marketplaces, TRACKING_FEEDS, TRACKING_FEEDS)
-    cols = TRACKING_COLUMNS + (["_shipping_id", "_sub_order_id"] if keep_helpers else [])
-    return union_all([_FEEDS[m](log, as_of, lookback_minutes).select(*cols) for m in chosen])
+    if latest is None:
+        latest = recent_latest_versions(log, as_of, lookback_minutes)
+    cols = TRACKING_COLUMNS + (["_shipping_id", "_sub_order_id"] if keep_helpers else []) + list(carry)
+    return union_all([_FEEDS[m](None, latest=latest, carry=carry).select(*cols) for m in chosen])
 
 
 def public(df: DataFrame) -> DataFrame:

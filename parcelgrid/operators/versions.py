@@ -16,7 +16,7 @@ from parcelgrid.functions.time import minus_minutes
 from parcelgrid.operators.params import instant
 
 
-def latest_version(df: DataFrame, key: str = "marketplace_order_id", order_by: str = "processed_at",
+def latest_version(df: DataFrame, key="marketplace_order_id", order_by: str = "processed_at",
                    as_of=None, since=None, tie_break: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by``; NULL ranks lowest.
 
@@ -26,16 +26,17 @@ def latest_version(df: DataFrame, key: str = "marketplace_order_id", order_by: s
     ranking, while the predicate reaches the Parquet scan.
     """
     columns = df.columns
+    keys = [key] if isinstance(key, str) else list(key)
     version = F.col(order_by)
     if as_of is not None:
         df = df.where(version.isNull() | (version <= instant(as_of)))
     if since is not None:
         df = df.where(version >= instant(since))
-    rest = [c for c in columns if c not in (key, order_by)]
+    rest = [c for c in columns if c not in keys and c != order_by]
     first = [c for c in (tie_break or []) if c in rest]
     ranking = F.struct(*([order_by] + first + [c for c in rest if c not in first]))
-    return (df.groupBy(key).agg(F.max(ranking).alias("_newest"))
-              .select(key, "_newest.*").select(*columns))
+    return (df.groupBy(*keys).agg(F.max(ranking).alias("_newest"))
+              .select(*keys, "_newest.*").select(*columns))
 
 
 def latest_order_versions(log: DataFrame, as_of=None) -> DataFrame:

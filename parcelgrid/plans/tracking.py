@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelgrid.operators import events as ev
 from parcelgrid.operators import statuses as st
 from parcelgrid.operators import tracking_rows as tr
-from parcelgrid.plans.sql_common import LATEST_CTE, blank, el, integer_or_null, items_of, iso_utc, js, location, ws_trim
+from parcelgrid.plans.sql_common import LATEST_CTE, LOG_COLUMNS_DESC, blank, el, integer_or_null, items_of, iso_utc, js, location, ws_trim
 from parcelgrid.session import use_utc
 from parcelgrid.sources.tables import read_table
 
@@ -97,6 +97,14 @@ def event_batches(spark: SparkSession, root: str, as_of=None, lookback_minutes=N
     return ev.event_batches(tracking_sync_run(spark, root, as_of, lookback_minutes, marketplaces), batch_size)
 
 
+def tracking_backfill(spark: SparkSession, root: str, cadence_minutes: int = 15, lookback_minutes: int = 20) -> DataFrame:
+    """Events of every quarter-hour run over the whole history."""
+    from parcelgrid.operators.backfill import tracking_backfill as replay
+
+    return replay(_log(spark, root), read_table(spark, root, "tenants"), read_table(spark, root, "status_rules"),
+                  cadence_minutes, lookback_minutes)
+
+
 def facility_couriers(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
     rows = tr.cenc_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes))
     return ev.facility_couriers(rows, read_table(spark, root, "facilities"))
@@ -122,13 +130,13 @@ def _ladder(items: str, path: str, ladder, contains: bool = False) -> str:
     return "(CASE " + " ".join(cases) + " END)"
 
 
-def _tracking_sql_ctes() -> str:
+def _tracking_sql_ctes(base: str = LATEST_CTE, extra: str = "") -> str:
     from parcelgrid.functions.recode import CENC_LADDER, FALA_LADDER, MELI_COURIERS, WALM_LADDER
 
     courier = "CASE " + " ".join(f"WHEN lt = '{k}' THEN '{v}'" for k, v in MELI_COURIERS.items())
     courier += " WHEN lt IS NULL THEN 'Mercado Envíos' ELSE lt END"
     si = "shipping_info"
-    return f"""{LATEST_CTE},
+    return f"""{base},
 meli_t AS (
   SELECT *, {js(si, '$.status')} AS st, {js(si, '$.logistic_type')} AS lt FROM latest
   WHERE marketplace = 'MELI' AND enrichment_status = 'COMPLETE'),
@@ -137,7 +145,7 @@ meli_rows AS (
     {location(js(si, '$.receiver_address.city'), js(si, '$.receiver_address.state'))} AS event_location,
     {courier} AS courier_name, {js(si, '$.tracking_number')} AS tracking_number, {js(si, '$.substatus')} AS notes,
     'meli' AS marketplace, {js(si, '$.shipping_id')} AS h_shipping_id, CAST(NULL AS VARCHAR) AS h_sub_order_id,
-    CAST(NULL AS VARCHAR) AS h_facility
+    CAST(NULL AS VARCHAR) AS h_facility{extra}
   FROM meli_t WHERE marketplace_order_id IS NOT NULL AND {js(si, '$.shipping_id')} IS NOT NULL
     AND st IS NOT NULL AND st NOT IN ('', 'null')),
 fala_t AS (
@@ -151,7 +159,7 @@ fala_rows AS (
     coalesce({_first('its', '$.cancel_reason')} || ' - ' || {_first('its', '$.reason_detail')},
              {_first('its', '$.cancel_reason')}, {_first('its', '$.reason_detail')}) AS notes,
     'fala' AS marketplace, CAST(NULL AS VARCHAR) AS h_shipping_id, CAST(NULL AS VARCHAR) AS h_sub_order_id,
-    CAST(NULL AS VARCHAR) AS h_facility
+    CAST(NULL AS VARCHAR) AS h_facility{extra}
   FROM fala_r WHERE rs IS NOT NULL),
 walm_t AS (
   SELECT *, {items_of('items')} AS its FROM latest WHERE marketplace = 'WALM' AND enrichment_status = 'COMPLETE'),
@@ -163,7 +171,7 @@ walm_rows AS (
     coalesce({_first('its', '$.tracking_number')}, {js(si, '$.tracking_number')}) AS tracking_number,
     {_first('its', '$.cancellation_reason')} AS notes,
     'walm' AS marketplace, CAST(NULL AS VARCHAR) AS h_shipping_id, CAST(NULL AS VARCHAR) AS h_sub_order_id,
-    CAST(NULL AS VARCHAR) AS h_facility
+    CAST(NULL AS VARCHAR) AS h_facility{extra}
   FROM walm_r WHERE rs IS NOT NULL),
 cenc_t AS (
   SELECT *, {items_of('items')} AS its FROM latest
@@ -176,7 +184,7 @@ cenc_rows AS (
     list_filter(list_transform(its, lambda x: coalesce({el('x', '$.status_description')}, {el('x', '$.fulfillment.notes')})),
                 lambda v: v IS NOT NULL)[1] AS notes,
     'cenc' AS marketplace, CAST(NULL AS VARCHAR) AS h_shipping_id, {_first('its', '$.sub_order_id')} AS h_sub_order_id,
-    {_first('its', '$.facility_config_id')} AS h_facility
+    {_first('its', '$.facility_config_id')} AS h_facility{extra}
   FROM cenc_r WHERE rs IS NOT NULL),
 tracking_wide AS (
   SELECT * FROM meli_rows UNION ALL SELECT * FROM fala_rows UNION ALL SELECT * FROM walm_rows
@@ -203,7 +211,7 @@ events AS (
     {iso_utc('event_timestamp')} AS event_timestamp,
     nullif({ws_trim('event_location')}, '') AS event_location, nullif({ws_trim('courier_name')}, '') AS courier_name,
     nullif({ws_trim('tracking_number')}, '') AS tracking_number, nullif({ws_trim('notes')}, '') AS notes,
-    lower(marketplace) AS marketplace, h_shipping_id, h_sub_order_id
+    lower(marketplace) AS marketplace, h_shipping_id, h_sub_order_id{extra}
   FROM outcomes WHERE reason IS NULL)"""
 
 
@@ -251,3 +259,17 @@ SELECT coalesce(marketplace, 'general') AS marketplace, list_sort(list_distinct(
 STATUS_RULE_CHECK_SQL = """SELECT rule_id, marketplace, raw_status, status FROM status_rules
 WHERE status NOT IN ('pending', 'ready_to_ship', 'dispatched', 'in_transit', 'out_for_delivery', 'delivered',
                      'delivery_failed', 'cancelled', 'returned')"""
+
+_RUN_BASE = f"""bounds AS (SELECT ((epoch_us(max(processed_at)) + 899999999) // 900000000) * 900000000 AS last_us
+                FROM orders_enriched),
+runs AS (
+  SELECT o.*, unnest(generate_series(((epoch_us(processed_at) + 899999999) // 900000000) * 900000000,
+                                     least(((epoch_us(processed_at) + 1200000000) // 900000000) * 900000000,
+                                           (SELECT last_us FROM bounds)), 900000000)) AS run_us
+  FROM orders_enriched o WHERE processed_at IS NOT NULL),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY marketplace_order_id, run_us ORDER BY {LOG_COLUMNS_DESC}) AS rn
+    FROM runs) WHERE rn = 1)"""
+TRACKING_BACKFILL_SQL = (f"WITH {_tracking_sql_ctes(_RUN_BASE, ', run_us')}\n"
+                         f"SELECT make_timestamptz(run_us) AS run_at, {_TRACKING_COLS} FROM events")
