@@ -63,11 +63,13 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
         before_nested = read_epochs(spark, nested_dir, before=epoch)
         affected = changed_log.select("_doc_id").unionByName(changed_nested.select("_doc_id"))
         if before_log is not None:
-            affected = affected.unionByName(before_log.join(changed_log.select("marketplace_order_id"),
-                                                            "marketplace_order_id", "left_semi").select("_doc_id"))
+            ch = changed_log.select(F.col("marketplace_order_id").alias("_k"))
+            affected = affected.unionByName(before_log.join(ch, before_log["marketplace_order_id"].eqNullSafe(ch["_k"]),
+                                                            "left_semi").select("_doc_id"))
         if before_nested is not None:
-            affected = affected.unionByName(before_nested.join(changed_nested.select("purchaseOrderId"),
-                                                               "purchaseOrderId", "left_semi").select("_doc_id"))
+            ch = changed_nested.select(F.col("purchaseOrderId").alias("_k"))
+            affected = affected.unionByName(before_nested.join(ch, before_nested["purchaseOrderId"].eqNullSafe(ch["_k"]),
+                                                               "left_semi").select("_doc_id"))
         affected = affected.where(F.col("_doc_id").isNotNull()).distinct().cache()
         append_epoch(changed_log, log_dir, epoch)
         append_epoch(changed_nested, nested_dir, epoch)
@@ -94,7 +96,8 @@ def _current(rows: DataFrame, affected: DataFrame, key: str, order_by: str, tie_
     """Newest version of every key that belongs, or belonged, to an affected document."""
     ids = affected.select(F.col("_doc_id").alias("_d"))
     keys = rows.join(ids, F.col("_doc_id") == F.col("_d"), "left_semi").select(key).distinct()
-    members = rows.drop("_epoch", "_doc_id").join(keys, key, "left_semi")
+    rows = rows.drop("_epoch", "_doc_id")
+    members = rows.join(keys, rows[key].eqNullSafe(keys[key]), "left_semi")
     return latest_version(members, key, order_by, tie_break=tie_break)
 
 
