@@ -47,12 +47,17 @@ def _text(c: Column) -> Column:
 def order_outcomes(lines: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Per order id: header, SKU map and rejection flags.
 
-    ``lines`` has the 14 line columns; ``candidates`` (optional) the per-row
-    flags of the feeds (``order_id, marketplace, _bad, _elements``), so that an
-    order whose rows all carried unreadable values is reported as a reject.
+    ``lines`` has the 14 line columns, and optionally the ``_line``/``_bad``
+    marker columns of ``all_order_lines(..., marks=True)``; ``candidates``
+    (optional) the per-row flags of the feeds (``order_id, marketplace, _bad,
+    _elements``). Either way an order whose rows all carried unreadable values
+    is reported as a reject.
     """
-    line_rows = lines.where(F.col("order_id").isNotNull()).select(
-        "*", F.lit(True).alias("_line"), F.lit(False).alias("_bad"))
+    if "_line" in lines.columns:
+        line_rows = lines.where(F.col("order_id").isNotNull())
+    else:
+        line_rows = lines.where(F.col("order_id").isNotNull()).select(
+            "*", F.lit(True).alias("_line"), F.lit(False).alias("_bad"))
     if candidates is not None:
         marks = (candidates.where(F.col("order_id").isNotNull() & F.col("_bad") & (F.col("_elements") > 0))
                  .select("order_id", "marketplace", F.lit(False).alias("_line"), F.lit(True).alias("_bad")))

@@ -9,7 +9,7 @@ stored rows of the event dates it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from parcelgrid.functions.text import is_blank
 from parcelgrid.functions.time import parse_instant
@@ -125,29 +125,37 @@ def ingest_outcomes(events: DataFrame, orders: DataFrame, tracking: DataFrame) -
     Invalid requests → 'invalid'; unresolved → 'error' when the id is registered
     under another tenant, else 'skipped'; resolved → 'updated' when the stored
     table or an earlier event of the run has the key, else 'created'.
+    One linear plan: left joins to the request verdicts, the register and the
+    owners, then the first event per key in apply order, then the stored keys
+    of the event dates the run touches.
     """
     validation = inbound_batch_validation(events).select("batch_id", "valid")
-    flagged = events.join(validation, "batch_id", "left")
-    invalid = flagged.where(~F.col("valid")).select(
-        "*", F.lit(None).cast("string").alias("order_ref"), F.lit("invalid").alias("outcome"))
-    ok = flagged.where(F.col("valid"))
-    resolved = with_owners(resolve_event_orders(ok, orders), orders)
-    unresolved = resolved.where(F.col("order_ref").isNull()).withColumn(
-        "outcome", F.when(F.size(F.coalesce("_owners", F.array())) > 0, F.lit("error")).otherwise(F.lit("skipped")))
-    hits = (resolved.where(F.col("order_ref").isNotNull())
-            .withColumn("_ts", parse_instant(F.col("event_timestamp")))
-            .withColumn("_order", _apply_order()))
-    firsts = hits.groupBy("order_ref", "event_status", "_ts").agg(F.min("_order").alias("_first"))
-    dates = hits.select(F.to_date("_ts").alias("_d")).distinct()
+    reg = registered_orders(orders).select(F.col("order_id").alias("_oid"), F.col("company_id").alias("_cid"),
+                                           F.col("order_ref").alias("_ref"))
+    owners = order_owners(orders).withColumnRenamed("order_id", "_owner_oid")
+    x = (events.join(validation, "batch_id", "left")
+         .join(reg, (F.col("marketplace_order_id") == F.col("_oid")) & (F.col("company_id") == F.col("_cid")), "left")
+         .join(owners, F.col("marketplace_order_id") == F.col("_owner_oid"), "left"))
+    valid = F.coalesce(F.col("valid"), F.lit(False))
+    x = (x.withColumn("order_ref", F.when(valid, F.col("_ref")))
+         .withColumn("_ts", F.when(F.col("order_ref").isNotNull(), parse_instant(F.col("event_timestamp"))))
+         .withColumn("_order", _apply_order()))
+    # Unresolved rows get a key of their own, so they never share a window partition.
+    solo = F.concat(F.lit("~"), F.col("batch_id").cast("string"), F.lit("/"), F.col("position").cast("string"))
+    key = [F.coalesce(F.col("order_ref"), solo), F.col("event_status"), F.col("_ts")]
+    x = x.withColumn("_first", F.min("_order").over(Window.partitionBy(*key)))
+    dates = (events.select(F.to_date(parse_instant(F.col("event_timestamp"))).alias("_d"))
+             .where(F.col("_d").isNotNull()).distinct())
     keys = stored_keys(tracking, dates).select(F.col("order_id").alias("_k_ref"), F.col("event_status").alias("_k_status"),
-                                        F.col("event_timestamp").alias("_k_ts"), "_event_date", "_stored")
-    classified = (hits.join(firsts, ["order_ref", "event_status", "_ts"], "left")
-                  .join(keys, (F.col("order_ref") == F.col("_k_ref")) & (F.col("event_status") == F.col("_k_status"))
-                        & (F.col("_ts") == F.col("_k_ts")) & (F.to_date("_ts") == F.col("_event_date")), "left")
-                  .withColumn("outcome", F.when((F.col("_order") == F.col("_first")) & F.col("_stored").isNull(),
-                                                F.lit("created")).otherwise(F.lit("updated"))))
-    cols = events.columns + ["order_ref", "outcome"]
-    return (invalid.select(*cols).unionByName(unresolved.select(*cols)).unionByName(classified.select(*cols)))
+                                               F.col("event_timestamp").alias("_k_ts"), "_event_date", "_stored")
+    x = x.join(keys, (F.col("order_ref") == F.col("_k_ref")) & (F.col("event_status") == F.col("_k_status"))
+               & (F.col("_ts") == F.col("_k_ts")) & (F.to_date("_ts") == F.col("_event_date")), "left")
+    outcome = (F.when(~valid, F.lit("invalid"))
+               .when(F.col("order_ref").isNull(),
+                     F.when(F.size(F.coalesce("_owners", F.array())) > 0, F.lit("error")).otherwise(F.lit("skipped")))
+               .when((F.col("_order") == F.col("_first")) & F.col("_stored").isNull(), F.lit("created"))
+               .otherwise(F.lit("updated")))
+    return x.select(*events.columns, "order_ref", outcome.alias("outcome"))
 
 
 def receiver_ingest_run(outcomes: DataFrame) -> DataFrame:
@@ -168,47 +176,59 @@ def tracking_upsert(outcomes: DataFrame, tracking: DataFrame, as_of) -> DataFram
     events (in apply order); a stored row keeps its value when none is given.
     Stored rows of event dates the run does not touch pass through untouched.
     """
-    untouched, same_dates, new_rows = tracking_changes(outcomes, tracking, as_of)
-    return untouched.unionByName(same_dates.drop("_touched")).unionByName(new_rows)
+    untouched, rows = tracking_changes(outcomes, tracking, as_of)
+    return untouched.unionByName(rows.drop("_touched", "_new"))
 
 
 def tracking_changes(outcomes: DataFrame, tracking: DataFrame, as_of):
-    """Split the new table: (stored rows of untouched event dates, stored rows of touched
-    dates with ``_touched`` true where an event updated them, rows created by the events)."""
+    """Split the new table: (stored rows of untouched event dates, rows of touched dates).
+
+    Rows of touched dates carry ``_touched`` (an event updated or created the row)
+    and ``_new`` (the row was created by the events)."""
     run_at = instant(as_of)
     applied = (outcomes.where(F.col("outcome").isin("created", "updated"))
                .withColumn("_ts", parse_instant(F.col("event_timestamp")))
                .withColumn("_order", _apply_order()))
     last = [F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_order").alias("o"), F.col(c).alias("v"))))
             .alias(f"_last_{c}") for c in OPTIONAL_FIELDS]
-    per_key = (applied.groupBy(F.col("order_ref"), F.col("event_status"), F.col("_ts"))
+    per_key = (applied.groupBy(F.col("order_ref").alias("_k_ref"), F.col("event_status").alias("_k_status"),
+                               F.col("_ts").alias("_k_ts"))
                .agg(F.bool_or(F.col("outcome") == "created").alias("_created"),
                     F.min(F.struct(F.col("_order").alias("o"), F.col("company_id").alias("v"))).alias("_creator"),
                     *last)
-               .withColumn("_event_date", F.to_date("_ts")))
-    touched = per_key.select(F.col("_event_date").alias("_d")).distinct()
-
+               .withColumn("_k_date", F.to_date("_k_ts")))
+    touched = F.broadcast(outcomes.where(F.col("outcome").isin("created", "updated"))
+                          .select(F.to_date(parse_instant(F.col("event_timestamp"))).alias("_d")).distinct())
     stored = tracking.withColumn("_event_date", F.to_date("event_timestamp"))
     untouched = stored.join(touched, F.col("_event_date") == F.col("_d"), "left_anti")
     hit = stored.join(touched, F.col("_event_date") == F.col("_d"), "left_semi")
-    upd = per_key.select(F.col("order_ref").alias("_k_ref"), F.col("event_status").alias("_k_status"),
-                         F.col("_ts").alias("_k_ts"), F.col("_event_date").alias("_k_date"),
-                         *[F.col(f"_last_{c}.v").alias(f"_new_{c}") for c in OPTIONAL_FIELDS])
-    joined = hit.join(upd, (F.col("order_id") == F.col("_k_ref")) & (F.col("event_status") == F.col("_k_status"))
-                      & (F.col("event_timestamp") == F.col("_k_ts")) & (F.col("_event_date") == F.col("_k_date")), "left")
-    updated = joined.select(
-        *[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in OPTIONAL_FIELDS
-          else (F.when(F.col("_k_ref").isNotNull(), run_at).otherwise(F.col("received_at")).alias(c)
-                if c == "received_at" else F.col(c))
-          for c in TRACKING_TABLE_COLUMNS],
-        F.col("_k_ref").isNotNull().alias("_touched"))
-    new_rows = (per_key.where("_created")
-                .select(new_row_id(F.col("order_ref"), F.col("event_status"), F.col("_ts")).alias("id"),
-                        F.col("order_ref").alias("order_id"), F.col("_creator.v").alias("company_id"),
-                        "event_status", F.col("_ts").alias("event_timestamp"),
-                        *[F.col(f"_last_{c}.v").alias(c) for c in OPTIONAL_FIELDS],
-                        run_at.alias("received_at"), run_at.alias("created_at")))
-    return untouched.select(*TRACKING_TABLE_COLUMNS), updated, new_rows
+    j = hit.join(per_key, (F.col("order_id") == F.col("_k_ref")) & (F.col("event_status") == F.col("_k_status"))
+                 & (F.col("event_timestamp") == F.col("_k_ts")) & (F.col("_event_date") == F.col("_k_date")), "full_outer")
+    is_new = F.col("id").isNull()
+    cols = []
+    for c in TRACKING_TABLE_COLUMNS:
+        if c in OPTIONAL_FIELDS:
+            cols.append(F.coalesce(F.col(f"_last_{c}.v"), F.col(c)).alias(c))
+        elif c == "received_at":
+            cols.append(F.when(F.col("_k_ref").isNotNull(), run_at).otherwise(F.col(c)).alias(c))
+        elif c == "created_at":
+            cols.append(F.when(is_new, run_at).otherwise(F.col(c)).alias(c))
+        elif c == "id":
+            cols.append(F.when(is_new, new_row_id(F.col("_k_ref"), F.col("_k_status"), F.col("_k_ts")))
+                        .otherwise(F.col("id")).alias("id"))
+        elif c == "order_id":
+            cols.append(F.coalesce(F.col("order_id"), F.col("_k_ref")).alias(c))
+        elif c == "company_id":
+            cols.append(F.coalesce(F.col("company_id"), F.col("_creator.v")).alias(c))
+        elif c == "event_status":
+            cols.append(F.coalesce(F.col("event_status"), F.col("_k_status")).alias(c))
+        elif c == "event_timestamp":
+            cols.append(F.coalesce(F.col("event_timestamp"), F.col("_k_ts")).alias(c))
+        else:
+            cols.append(F.col(c))
+    rows = j.where(~is_new | F.col("_created")).select(*cols, F.col("_k_ref").isNotNull().alias("_touched"),
+                                                      is_new.alias("_new"))
+    return untouched.select(*TRACKING_TABLE_COLUMNS), rows
 
 
 def ingest_summary(outcomes: DataFrame, validation: DataFrame) -> DataFrame:

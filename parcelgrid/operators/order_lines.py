@@ -35,10 +35,18 @@ CENC_ITEM = text_struct("order_item_id", "sub_order_id", "seller_sku", "marketpl
                         "product_name", "quantity", "carrier", "arrival_date", "status_name")
 
 
-def _lines(candidates: DataFrame, *selected: Column) -> DataFrame:
-    return (candidates.where(~F.col("_bad"))
-            .select("*", F.explode("_items").alias("it"))
-            .select(*selected))
+def _lines(candidates: DataFrame, *selected: Column, marks: bool = False) -> DataFrame:
+    """Explode items into lines. With ``marks``, an unreadable order with items instead gives one
+    marker row (``_line`` false, ``_bad`` true, line fields NULL), so lines and rejects come from one pass."""
+    if not marks:
+        return (candidates.where(~F.col("_bad"))
+                .select("*", F.explode("_items").alias("it"))
+                .select(*selected))
+    items = F.col("_items")
+    marker = F.array(F.lit(None).cast(candidates.schema["_items"].dataType.elementType))
+    rows = candidates.where(~F.col("_bad") | (F.col("_elements") > 0))
+    exploded = rows.select("*", F.explode(F.when(F.col("_bad"), marker).otherwise(items)).alias("it"))
+    return exploded.select(*selected, (~F.col("_bad")).alias("_line"), F.col("_bad"))
 
 
 def meli_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
@@ -58,10 +66,11 @@ def meli_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT
     )
 
 
-def meli_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
+def meli_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
+                     marks: bool = False) -> DataFrame:
     """MELI lines: orders fold into packs; logistics recoded; promise = creation + 48 h."""
     it = F.col("it")
-    return _lines(
+    lines = _lines(
         meli_order_candidates(log, as_of, lookback_minutes),
         F.lit("meli").alias("marketplace"),
         F.col("_order_id").alias("order_id"),
@@ -77,7 +86,9 @@ def meli_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDE
         plus_hours(F.col("order_created_at"), 48).alias("shipping_promise_date"),
         F.coalesce(it["variation_id"], F.lit("")).alias("order_item_id"),
         F.col("company_id"),
-    ).distinct()
+        marks=marks,
+    )
+    return lines if marks else lines.distinct()
 
 
 def fala_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
@@ -99,10 +110,11 @@ def fala_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT
     )
 
 
-def fala_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
+def fala_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
+                     marks: bool = False) -> DataFrame:
     """FALA lines keyed on the order number; quantity defaults to 1, promise to creation."""
     it = F.col("it")
-    return _lines(
+    lines = _lines(
         fala_order_candidates(log, as_of, lookback_minutes),
         F.lit("fala").alias("marketplace"),
         F.col("_order_id").alias("order_id"),
@@ -119,7 +131,9 @@ def fala_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDE
                    F.col("order_created_at")).alias("shipping_promise_date"),
         it["marketplace_item_id"].alias("order_item_id"),
         F.col("company_id"),
-    ).distinct()
+        marks=marks,
+    )
+    return lines if marks else lines.distinct()
 
 
 def cenc_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
@@ -135,10 +149,11 @@ def cenc_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT
     )
 
 
-def cenc_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
+def cenc_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
+                     marks: bool = False) -> DataFrame:
     """CENC lines per distinct sub-order item, with item carrier, status, promise and cleaned SKU."""
     it = F.col("it")
-    return _lines(
+    lines = _lines(
         cenc_order_candidates(log, as_of, lookback_minutes),
         F.lit("cenc").alias("marketplace"),
         F.col("marketplace_order_id").alias("order_id"),
@@ -154,7 +169,9 @@ def cenc_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDE
         parse_instant(it["arrival_date"]).alias("shipping_promise_date"),
         it["order_item_id"].alias("order_item_id"),
         F.col("company_id"),
+        marks=marks,
     )
+    return lines
 
 
 def walm_order_candidates(nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
@@ -175,12 +192,21 @@ def walm_order_candidates(nested: DataFrame, as_of, lookback_minutes: int = DEFA
 
 
 def walm_order_lines(nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
-                     walm_tenant: str | None = None) -> DataFrame:
+                     walm_tenant: str | None = None, marks: bool = False) -> DataFrame:
     """WALM lines: one per order line and line status, from the nested log."""
-    rows = walm_order_candidates(nested, as_of, lookback_minutes).where(~F.col("_bad"))
+    rows = walm_order_candidates(nested, as_of, lookback_minutes)
+    bad = F.col("_bad")
+    if marks:
+        rows = rows.where(~bad | (F.col("_elements") > 0))
+    else:
+        rows = rows.where(~bad)
+    line_type = nested.schema["orderLines"].dataType["orderLine"].dataType
+    status_type = line_type.elementType["orderLineStatuses"].dataType["orderLineStatus"].dataType
+    one_line = F.array(F.lit(None).cast(line_type.elementType))
+    one_status = F.array(F.lit(None).cast(status_type.elementType))
     t, s = F.col("t"), F.col("s")
-    return (rows.select("*", F.explode("orderLines.orderLine").alias("t"))
-            .select("*", F.explode("t.orderLineStatuses.orderLineStatus").alias("s"))
+    out = (rows.select("*", F.explode(F.when(bad, one_line).otherwise(F.col("orderLines.orderLine"))).alias("t"))
+            .select("*", F.explode(F.when(bad, one_status).otherwise(F.col("t.orderLineStatuses.orderLineStatus"))).alias("s"))
             .select(
                 F.lit("walm").alias("marketplace"),
                 F.col("customerOrderId").alias("order_id"),
@@ -196,20 +222,29 @@ def walm_order_lines(nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_O
                 from_epoch_millis(F.col("shippingInfo.estimatedShipDate")).alias("shipping_promise_date"),
                 F.col("purchaseOrderId").alias("order_item_id"),
                 F.lit(walm_tenant).cast("string").alias("company_id"),
-            ).distinct())
+                (~bad).alias("_line"), bad))
+    if marks:
+        return out
+    return out.drop("_line", "_bad").distinct()
 
 
 def all_order_lines(log: DataFrame, nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
-                    walm_tenant: str | None = None, marketplaces=None) -> DataFrame:
-    """Union of the chosen feeds (default walm, cenc, fala, meli), columns matched by name."""
+                    walm_tenant: str | None = None, marketplaces=None, marks: bool = False) -> DataFrame:
+    """Union of the chosen feeds (default walm, cenc, fala, meli), columns matched by name.
+
+    With ``marks``, each feed also keeps one marker row per order with unreadable
+    values (``_line`` false) and skips its own de-duplication: that is the input
+    of the order job, which needs both and is insensitive to repeated lines.
+    """
     builders = {
-        "walm": lambda: walm_order_lines(nested, as_of, lookback_minutes, walm_tenant),
-        "cenc": lambda: cenc_order_lines(log, as_of, lookback_minutes),
-        "fala": lambda: fala_order_lines(log, as_of, lookback_minutes),
-        "meli": lambda: meli_order_lines(log, as_of, lookback_minutes),
+        "walm": lambda: walm_order_lines(nested, as_of, lookback_minutes, walm_tenant, marks),
+        "cenc": lambda: cenc_order_lines(log, as_of, lookback_minutes, marks),
+        "fala": lambda: fala_order_lines(log, as_of, lookback_minutes, marks),
+        "meli": lambda: meli_order_lines(log, as_of, lookback_minutes, marks),
     }
     chosen = choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS)
-    return union_all([builders[m]().select(*LINE_COLUMNS) for m in chosen])
+    cols = LINE_COLUMNS + (["_line", "_bad"] if marks else [])
+    return union_all([builders[m]().select(*cols) for m in chosen])
 
 
 def order_candidates(log: DataFrame, nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,

@@ -63,9 +63,7 @@ def order_outcomes(spark: SparkSession, root: str, as_of=None, lookback_minutes=
     use_utc(spark)
     log, nested = read_table(spark, root, "orders_enriched"), read_table(spark, root, "raw_orders")
     lb = _lookback(as_of, lookback_minutes)
-    lines = ol.all_order_lines(log, nested, as_of, lb, walm_tenant, marketplaces)
-    candidates = ol.order_candidates(log, nested, as_of, lb, marketplaces)
-    return docs.order_outcomes(lines, candidates)
+    return docs.order_outcomes(ol.all_order_lines(log, nested, as_of, lb, walm_tenant, marketplaces, marks=True))
 
 
 def order_sync_run(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,

@@ -77,9 +77,8 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
                            "processed_at", ["loaded_at"])
         cur_nested = _current(read_epochs(spark, nested_dir, before=epoch + 1), affected, "purchaseOrderId",
                               "created_at", ["customerOrderId", "orderDate"])
-        lines = ol.all_order_lines(cur_log, cur_nested, None, None, walm_tenant)
-        cands = ol.order_candidates(cur_log, cur_nested, None, None)
-        outcome = docs.order_outcomes(lines, cands).join(affected, F.col("order_id") == F.col("_doc_id"), "left_semi")
+        lines = ol.all_order_lines(cur_log, cur_nested, None, None, walm_tenant, marks=True)
+        outcome = docs.order_outcomes(lines).join(affected, F.col("order_id") == F.col("_doc_id"), "left_semi")
         documents = docs.order_documents(outcome).withColumn("_deleted", F.lit(False))
         gone = affected.join(documents, F.col("_doc_id") == F.col("order"), "left_anti")
         tombs = gone.select(F.col("_doc_id").alias("order"), *[

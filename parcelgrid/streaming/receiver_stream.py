@@ -53,8 +53,8 @@ def start_receiver_ingest_stream(spark: SparkSession, inbound_location: str, ord
                  .where(F.col("_d").isNotNull()).distinct())
         stored = current_table(base, read_epochs(spark, change_dir, before=epoch), dates)
         outcomes = ib.ingest_outcomes(events, orders, stored)
-        _, same_dates, new_rows = ib.tracking_changes(outcomes, stored, run_at)
-        changed = same_dates.where("_touched").drop("_touched").unionByName(new_rows)
+        _, rows = ib.tracking_changes(outcomes, stored, run_at)
+        changed = rows.where("_touched").drop("_touched", "_new")
         append_epoch(changed.withColumn("event_date", F.to_date("event_timestamp")), change_dir, epoch,
                      partition_by=["event_date"])
         append_epoch(ib.receiver_ingest_run(outcomes), outcome_dir, epoch)
