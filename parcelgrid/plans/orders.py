@@ -274,3 +274,10 @@ WHERE l.marketplace_order_id IS NOT NULL AND l.marketplace IN ('MELI', 'FALA', '
 ORDER_ID_CROSSWALK_SQL = f"""WITH {LATEST_CTE},
 {LATEST_NESTED_CTE}
 {_CROSSWALK_SELECT}"""
+
+ORDER_PAYLOADS_SQL = f"""WITH {_DOC_CTES}
+SELECT "order", CAST(to_json({{'order': "order", 'shipping_id': shipping_id, 'status': status,
+  'shipping_status': shipping_status, 'logistic_type': logistic_type, 'market_place': market_place,
+  'order_created_at': order_created_at, 'shipping_promise_date': shipping_promise_date, 'client_id': client_id,
+  'sku': sku}}) AS VARCHAR) AS body
+FROM docs"""
