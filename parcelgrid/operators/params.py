@@ -44,8 +44,21 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def dimension(df: DataFrame) -> DataFrame:
+    """Mark a small dimension table for a join.
+
+    No hint is forced: Spark broadcasts it only when its size (file statistics
+    at planning, actual bytes under adaptive execution) is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and plans a sort-merge join
+    otherwise. Checking costs nothing at run time.
+    """
+    return df
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension only after checking it holds at most ``max_rows`` rows.
+    """Force a broadcast only after checking the table holds at most ``max_rows`` rows.
+
+    For inputs without size statistics. The check is a small Spark job.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
     DataFrame is returned and Spark plans a shuffled join instead.
