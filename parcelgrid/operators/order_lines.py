@@ -1,11 +1,14 @@
 """Canonical order lines of the four marketplace feeds, under one 14-column schema.
 
-Each feed is: newest version per order in the window → marketplace filter →
-one JSON parse per column → flag whole orders with unreadable values →
-explode items (inner: NULL, invalid or empty arrays give no lines) → conform.
-``*_order_candidates`` return the rows before exploding, with ``_bad`` (some item
-value is present but unreadable) and ``_elements`` (number of lines the row
-would give), which the order job uses to report rejects.
+MELI, FALA and CENC come from one pass over the newest versions of the
+enriched log: each marketplace's rules are a spec of expressions picked by the
+row's marketplace with ``CASE WHEN``, so the log is scanned and ranked once.
+Per row: one JSON parse per column → flag whole orders with unreadable values
+(``_bad``) → explode items (inner: NULL, invalid or empty arrays give no
+lines) → conform. WALM comes from the nested purchase-order log (lines ×
+line statuses). ``log_order_candidates`` and ``order_candidates`` return the
+rows before exploding, with ``_bad`` and ``_elements`` (the number of lines the
+row would give), which the order job uses to report rejects.
 """
 
 from __future__ import annotations
@@ -27,151 +30,149 @@ LINE_COLUMNS = [
 ORDER_FEEDS = ["walm", "cenc", "fala", "meli"]
 DEFAULT_ORDER_LOOKBACK = 65
 
-MELI_ITEM = text_struct("seller_sku", "marketplace_item_id", "title", "quantity", "variation_id")
-MELI_SHIPPING = text_struct("shipping_id", "status", "logistic_type")
-FALA_ITEM = text_struct("seller_sku", "marketplace_sku", "title", "quantity", "marketplace_item_id")
-FALA_SHIPPING = text_struct("shipment_provider", "promised_shipping_time")
-CENC_ITEM = text_struct("order_item_id", "sub_order_id", "seller_sku", "marketplace_product_id",
-                        "product_name", "quantity", "carrier", "arrival_date", "status_name")
-
-
-def _lines(candidates: DataFrame, *selected: Column, marks: bool = False) -> DataFrame:
-    """Explode items into lines. With ``marks``, an unreadable order with items instead gives one
-    marker row (``_line`` false, ``_bad`` true, line fields NULL), so lines and rejects come from one pass."""
-    if not marks:
-        return (candidates.where(~F.col("_bad"))
-                .select("*", F.explode("_items").alias("it"))
-                .select(*selected))
-    items = F.col("_items")
-    marker = F.array(F.lit(None).cast(candidates.schema["_items"].dataType.elementType))
-    rows = candidates.where(~F.col("_bad") | (F.col("_elements") > 0))
-    exploded = rows.select("*", F.explode(F.when(F.col("_bad"), marker).otherwise(items)).alias("it"))
-    return exploded.select(*selected, (~F.col("_bad")).alias("_line"), F.col("_bad"))
-
-
-def meli_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
-    rows = recent_latest_versions(log, as_of, lookback_minutes).where(F.col("marketplace") == "MELI")
-    rows = rows.select(
-        "*",
-        parse_items(F.col("items"), MELI_ITEM).alias("_items"),
-        parse_object(F.col("shipping_info"), MELI_SHIPPING).alias("_si"),
-        parse_object(F.col("custom_fields"), text_struct("pack_id")).alias("_cf"),
-    )
-    return rows.select(
-        "*",
-        F.coalesce(F.col("_cf.pack_id"), F.col("marketplace_order_id")).alias("_order_id"),
-        any_item(F.col("_items"), lambda it: bad_integer(it["quantity"])).alias("_bad"),
-        F.coalesce(F.size("_items"), F.lit(0)).alias("_elements"),
-        F.lit("meli").alias("_marketplace"),
-    )
+# One schema per JSON column covering the fields the three log-based feeds read.
+LOG_ITEM = text_struct("seller_sku", "marketplace_item_id", "title", "quantity", "variation_id", "marketplace_sku",
+                       "order_item_id", "sub_order_id", "marketplace_product_id", "product_name", "carrier",
+                       "arrival_date", "status_name")
+LOG_SHIPPING = text_struct("shipping_id", "status", "logistic_type", "shipment_provider", "promised_shipping_time")
+LOG_CUSTOM = text_struct("pack_id", "order_number")
+# Item fields whose values decide whether two CENC items are the same.
+CENC_ITEM_FIELDS = ["order_item_id", "sub_order_id", "seller_sku", "marketplace_product_id", "product_name",
+                    "quantity", "carrier", "arrival_date", "status_name"]
+LOG_FEEDS = ["meli", "fala", "cenc"]
 
 
-def meli_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
-                     marks: bool = False) -> DataFrame:
-    """MELI lines: orders fold into packs; logistics recoded; promise = creation + 48 h."""
-    it = F.col("it")
-    lines = _lines(
-        meli_order_candidates(log, as_of, lookback_minutes),
-        F.lit("meli").alias("marketplace"),
-        F.col("_order_id").alias("order_id"),
-        F.col("_si.shipping_id").alias("shipping_id"),
-        meli_logistic_type(F.col("_si.logistic_type")).alias("logistic_type"),
-        F.col("order_status").alias("status"),
-        F.col("_si.status").alias("shipping_status"),
-        it["seller_sku"].alias("seller_sku"),
-        it["marketplace_item_id"].alias("market_place_match_id"),
-        it["title"].alias("sku_name"),
-        integer_or_null(it["quantity"]).alias("quantity"),
-        F.col("order_created_at"),
-        plus_hours(F.col("order_created_at"), 48).alias("shipping_promise_date"),
-        F.coalesce(it["variation_id"], F.lit("")).alias("order_item_id"),
-        F.col("company_id"),
-        marks=marks,
-    )
-    return lines if marks else lines.distinct()
+def _meli_rows(si: Column, cf: Column, items: Column):
+    return {"items": items, "order_id": F.coalesce(cf["pack_id"], F.col("marketplace_order_id")),
+            "bad": any_item(items, lambda it: bad_integer(it["quantity"]))}
 
 
-def fala_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
-    rows = recent_latest_versions(log, as_of, lookback_minutes).where(F.col("marketplace") == "FALA")
-    rows = rows.select(
-        "*",
-        parse_items(F.col("items"), FALA_ITEM).alias("_items"),
-        parse_object(F.col("shipping_info"), FALA_SHIPPING).alias("_si"),
-        parse_object(F.col("custom_fields"), text_struct("order_number")).alias("_cf"),
-    )
-    bad = (any_item(F.col("_items"), lambda it: bad_integer(it["quantity"]))
-           | bad_instant(F.col("_si.promised_shipping_time")))
-    return rows.select(
-        "*",
-        F.col("_cf.order_number").alias("_order_id"),
-        bad.alias("_bad"),
-        F.coalesce(F.size("_items"), F.lit(0)).alias("_elements"),
-        F.lit("fala").alias("_marketplace"),
-    )
+def _fala_rows(si: Column, cf: Column, items: Column):
+    bad = any_item(items, lambda it: bad_integer(it["quantity"])) | bad_instant(si["promised_shipping_time"])
+    return {"items": items, "order_id": cf["order_number"], "bad": bad}
 
 
-def fala_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
-                     marks: bool = False) -> DataFrame:
-    """FALA lines keyed on the order number; quantity defaults to 1, promise to creation."""
-    it = F.col("it")
-    lines = _lines(
-        fala_order_candidates(log, as_of, lookback_minutes),
-        F.lit("fala").alias("marketplace"),
-        F.col("_order_id").alias("order_id"),
-        F.col("_order_id").alias("shipping_id"),
-        F.col("_si.shipment_provider").alias("logistic_type"),
-        F.col("order_status").alias("status"),
-        F.lit("active").alias("shipping_status"),
-        it["seller_sku"].alias("seller_sku"),
-        it["marketplace_sku"].alias("market_place_match_id"),
-        it["title"].alias("sku_name"),
-        F.coalesce(integer_or_null(it["quantity"]), F.lit(1).cast("bigint")).alias("quantity"),
-        F.col("order_created_at"),
-        F.coalesce(parse_instant(F.col("_si.promised_shipping_time")),
-                   F.col("order_created_at")).alias("shipping_promise_date"),
-        it["marketplace_item_id"].alias("order_item_id"),
-        F.col("company_id"),
-        marks=marks,
-    )
-    return lines if marks else lines.distinct()
+def _cenc_rows(si: Column, cf: Column, items: Column):
+    keep = set(CENC_ITEM_FIELDS)
+    own = F.array_distinct(F.transform(items, lambda x: F.struct(*[
+        (x[f.name] if f.name in keep else F.lit(None).cast("string")).alias(f.name) for f in LOG_ITEM.fields])))
+    bad = any_item(own, lambda it: bad_integer(it["quantity"]) | bad_instant(it["arrival_date"]))
+    return {"items": own, "order_id": F.col("marketplace_order_id"), "bad": bad}
+
+
+def _meli_line(it: Column, si: Column) -> dict:
+    return {
+        "order_id": F.col("_order_id"), "shipping_id": si["shipping_id"],
+        "logistic_type": meli_logistic_type(si["logistic_type"]), "status": F.col("order_status"),
+        "shipping_status": si["status"], "seller_sku": it["seller_sku"], "market_place_match_id": it["marketplace_item_id"],
+        "sku_name": it["title"], "quantity": integer_or_null(it["quantity"]),
+        "shipping_promise_date": plus_hours(F.col("order_created_at"), 48),
+        "order_item_id": F.coalesce(it["variation_id"], F.lit("")),
+    }
+
+
+def _fala_line(it: Column, si: Column) -> dict:
+    return {
+        "order_id": F.col("_order_id"), "shipping_id": F.col("_order_id"), "logistic_type": si["shipment_provider"],
+        "status": F.col("order_status"), "shipping_status": F.lit("active"), "seller_sku": it["seller_sku"],
+        "market_place_match_id": it["marketplace_sku"], "sku_name": it["title"],
+        "quantity": F.coalesce(integer_or_null(it["quantity"]), F.lit(1).cast("bigint")),
+        "shipping_promise_date": F.coalesce(parse_instant(si["promised_shipping_time"]), F.col("order_created_at")),
+        "order_item_id": it["marketplace_item_id"],
+    }
+
+
+def _cenc_line(it: Column, si: Column) -> dict:
+    return {
+        "order_id": F.col("marketplace_order_id"), "shipping_id": it["sub_order_id"],
+        "logistic_type": F.coalesce(it["carrier"], F.lit("Unknown")),
+        "status": F.coalesce(it["status_name"], F.col("order_status")), "shipping_status": F.lit("active"),
+        "seller_sku": strip_sku_suffix(it["seller_sku"]), "market_place_match_id": it["marketplace_product_id"],
+        "sku_name": it["product_name"], "quantity": F.coalesce(integer_or_null(it["quantity"]), F.lit(1).cast("bigint")),
+        "shipping_promise_date": parse_instant(it["arrival_date"]), "order_item_id": it["order_item_id"],
+    }
+
 
+_ROW_SPECS = {"meli": _meli_rows, "fala": _fala_rows, "cenc": _cenc_rows}
+_LINE_SPECS = {"meli": _meli_line, "fala": _fala_line, "cenc": _cenc_line}
 
-def cenc_order_candidates(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
-    rows = recent_latest_versions(log, as_of, lookback_minutes).where(F.col("marketplace") == "CENC")
-    rows = rows.select("*", F.array_distinct(parse_items(F.col("items"), CENC_ITEM)).alias("_items"))
-    bad = any_item(F.col("_items"), lambda it: bad_integer(it["quantity"]) | bad_instant(it["arrival_date"]))
+
+def _pick(chosen, values: dict) -> Column:
+    expr = None
+    for code in chosen:
+        cond = F.col("marketplace") == code.upper()
+        expr = F.when(cond, values[code]) if expr is None else expr.when(cond, values[code])
+    return expr
+
+
+def log_order_candidates(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBACK, marketplaces=None,
+                         latest: DataFrame | None = None) -> DataFrame:
+    """Newest versions of the chosen log feeds with their items, output order id and flags.
+
+    ``_bad``: some value of the order is present but unreadable (the order gives
+    no lines); ``_elements``: how many lines its items would give.
+    """
+    chosen = [m for m in choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS) if m in LOG_FEEDS]
+    if latest is None:
+        latest = recent_latest_versions(log, as_of, lookback_minutes)
+    rows = latest.where(F.col("marketplace").isin([c.upper() for c in chosen])).select(
+        "*", parse_items(F.col("items"), LOG_ITEM).alias("_raw_items"),
+        parse_object(F.col("shipping_info"), LOG_SHIPPING).alias("_si"),
+        parse_object(F.col("custom_fields"), LOG_CUSTOM).alias("_cf"))
+    specs = {c: _ROW_SPECS[c](F.col("_si"), F.col("_cf"), F.col("_raw_items")) for c in chosen}
     return rows.select(
         "*",
-        F.col("marketplace_order_id").alias("_order_id"),
-        bad.alias("_bad"),
-        F.coalesce(F.size("_items"), F.lit(0)).alias("_elements"),
-        F.lit("cenc").alias("_marketplace"),
-    )
+        _pick(chosen, {c: specs[c]["items"] for c in chosen}).alias("_items"),
+        _pick(chosen, {c: specs[c]["order_id"] for c in chosen}).alias("_order_id"),
+        F.coalesce(_pick(chosen, {c: specs[c]["bad"] for c in chosen}), F.lit(False)).alias("_bad"),
+        F.lower(F.col("marketplace")).alias("_marketplace"),
+    ).withColumn("_elements", F.coalesce(F.size("_items"), F.lit(0))).drop("_raw_items")
 
 
-def cenc_order_lines(log: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
-                     marks: bool = False) -> DataFrame:
+def log_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBACK, marketplaces=None,
+                    marks: bool = False) -> DataFrame:
+    """Lines of the chosen log feeds (MELI, FALA, CENC) in one pass over the newest versions.
+
+    Without ``marks``, repeated lines collapse within MELI and FALA; CENC items were
+    already made distinct per order, and its lines are kept as they are.
+    """
+    chosen = [m for m in choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS) if m in LOG_FEEDS]
+    cands = log_order_candidates(log, as_of, lookback_minutes, chosen)
+    bad = F.col("_bad")
+    if marks:
+        cands = cands.where(~bad | (F.col("_elements") > 0))
+        element = F.when(bad, F.array(F.lit(None).cast(LOG_ITEM))).otherwise(F.col("_items"))
+    else:
+        cands = cands.where(~bad)
+        element = F.col("_items")
+    exploded = cands.select("*", F.posexplode(element).alias("_pos", "it"))
+    it, si = F.col("it"), F.col("_si")
+    lines = {c: _LINE_SPECS[c](it, si) for c in chosen}
+    cols = [F.col("_marketplace").alias("marketplace")]
+    for name in LINE_COLUMNS[1:]:
+        if name in ("order_created_at", "company_id"):
+            cols.append(F.col(name))
+        else:
+            cols.append(_pick(chosen, {c: lines[c][name] for c in chosen}).alias(name))
+    if marks:
+        return exploded.select(*cols, (~bad).alias("_line"), bad)
+    keep_apart = F.when(F.col("marketplace") == "CENC", F.struct("marketplace_order_id", "_pos"))
+    return exploded.select(*cols, keep_apart.alias("_apart")).distinct().drop("_apart")
+
+
+def meli_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBACK, marks: bool = False) -> DataFrame:
+    """MELI lines: orders fold into packs; logistics recoded; promise = creation + 48 h."""
+    return log_order_lines(log, as_of, lookback_minutes, ["meli"], marks)
+
+
+def fala_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBACK, marks: bool = False) -> DataFrame:
+    """FALA lines keyed on the order number; quantity defaults to 1, promise to creation."""
+    return log_order_lines(log, as_of, lookback_minutes, ["fala"], marks)
+
+
+def cenc_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBACK, marks: bool = False) -> DataFrame:
     """CENC lines per distinct sub-order item, with item carrier, status, promise and cleaned SKU."""
-    it = F.col("it")
-    lines = _lines(
-        cenc_order_candidates(log, as_of, lookback_minutes),
-        F.lit("cenc").alias("marketplace"),
-        F.col("marketplace_order_id").alias("order_id"),
-        it["sub_order_id"].alias("shipping_id"),
-        F.coalesce(it["carrier"], F.lit("Unknown")).alias("logistic_type"),
-        F.coalesce(it["status_name"], F.col("order_status")).alias("status"),
-        F.lit("active").alias("shipping_status"),
-        strip_sku_suffix(it["seller_sku"]).alias("seller_sku"),
-        it["marketplace_product_id"].alias("market_place_match_id"),
-        it["product_name"].alias("sku_name"),
-        F.coalesce(integer_or_null(it["quantity"]), F.lit(1).cast("bigint")).alias("quantity"),
-        F.col("order_created_at"),
-        parse_instant(it["arrival_date"]).alias("shipping_promise_date"),
-        it["order_item_id"].alias("order_item_id"),
-        F.col("company_id"),
-        marks=marks,
-    )
-    return lines
+    return log_order_lines(log, as_of, lookback_minutes, ["cenc"], marks)
 
 
 def walm_order_candidates(nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK) -> DataFrame:
@@ -232,31 +233,29 @@ def all_order_lines(log: DataFrame, nested: DataFrame, as_of, lookback_minutes:
                     walm_tenant: str | None = None, marketplaces=None, marks: bool = False) -> DataFrame:
     """Union of the chosen feeds (default walm, cenc, fala, meli), columns matched by name.
 
-    With ``marks``, each feed also keeps one marker row per order with unreadable
-    values (``_line`` false) and skips its own de-duplication: that is the input
-    of the order job, which needs both and is insensitive to repeated lines.
+    The log feeds come from one pass over the enriched log, WALM from the nested
+    log. With ``marks``, each feed also keeps one marker row per order with
+    unreadable values (``_line`` false) and skips its de-duplication: that is the
+    input of the order job, which needs both and is insensitive to repeated lines.
     """
-    builders = {
-        "walm": lambda: walm_order_lines(nested, as_of, lookback_minutes, walm_tenant, marks),
-        "cenc": lambda: cenc_order_lines(log, as_of, lookback_minutes, marks),
-        "fala": lambda: fala_order_lines(log, as_of, lookback_minutes, marks),
-        "meli": lambda: meli_order_lines(log, as_of, lookback_minutes, marks),
-    }
     chosen = choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS)
     cols = LINE_COLUMNS + (["_line", "_bad"] if marks else [])
-    return union_all([builders[m]().select(*cols) for m in chosen])
+    parts = []
+    if any(m in LOG_FEEDS for m in chosen):
+        parts.append(log_order_lines(log, as_of, lookback_minutes, chosen, marks).select(*cols))
+    if "walm" in chosen:
+        parts.append(walm_order_lines(nested, as_of, lookback_minutes, walm_tenant, marks).select(*cols))
+    return union_all(parts)
 
 
 def order_candidates(log: DataFrame, nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK,
                      marketplaces=None) -> DataFrame:
     """Per source row of the chosen feeds: output order id, marketplace, ``_bad`` and ``_elements``."""
-    builders = {
-        "walm": lambda: walm_order_candidates(nested, as_of, lookback_minutes),
-        "cenc": lambda: cenc_order_candidates(log, as_of, lookback_minutes),
-        "fala": lambda: fala_order_candidates(log, as_of, lookback_minutes),
-        "meli": lambda: meli_order_candidates(log, as_of, lookback_minutes),
-    }
     chosen = choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS)
-    return union_all([builders[m]().select(F.col("_order_id").alias("order_id"),
-                                            F.col("_marketplace").alias("marketplace"),
-                                            "_bad", "_elements") for m in chosen])
+    cols = [F.col("_order_id").alias("order_id"), F.col("_marketplace").alias("marketplace"), "_bad", "_elements"]
+    parts = []
+    if any(m in LOG_FEEDS for m in chosen):
+        parts.append(log_order_candidates(log, as_of, lookback_minutes, chosen).select(*cols))
+    if "walm" in chosen:
+        parts.append(walm_order_candidates(nested, as_of, lookback_minutes).select(*cols))
+    return union_all(parts)
