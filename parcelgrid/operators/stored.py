@@ -109,3 +109,27 @@ def order_timeline(tracking: DataFrame) -> DataFrame:
     return seq.select("id", "order_id", "event_status", "event_timestamp", F.col("_seq").alias("seq"),
                       F.col("_prev_event_status").alias("previous_status"),
                       F.coalesce(F.col("event_status") == F.col("_prev_event_status"), F.lit(False)).alias("is_repeat"))
+
+
+def status_transitions(tracking: DataFrame) -> DataFrame:
+    """Per tenant: how often each stored status follows another within an order (first events from NULL).
+
+    Moves that go backwards (delivered → pending) point at reprocessed or
+    misrouted events. Built on the skew-safe per-order sequence.
+    """
+    seq = sequence_within(tracking.select("id", "order_id", "company_id", "event_status", "event_timestamp", "received_at"),
+                          "order_id", [F.col("event_timestamp").asc(), F.col("received_at").asc(), F.col("id").asc()],
+                          ["event_status"])
+    return (seq.groupBy("company_id", F.col("_prev_event_status").alias("from_status"),
+                        F.col("event_status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders")))
+
+
+def tracking_latency(tracking: DataFrame, lookback_minutes: int = 20) -> DataFrame:
+    """Per tenant and UTC received date: events, mean and max minutes from event time to receipt,
+    and events received later than the tracking job's lookback after their event time."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_timestamp")) / F.lit(60_000_000.0)
+    return (tracking.groupBy("company_id", F.to_date("received_at").alias("date_received"))
+            .agg(F.count(F.lit(1)).alias("events"), F.avg(delay).alias("mean_delay_minutes"),
+                 F.max(delay).alias("max_delay_minutes"),
+                 F.count_if(delay > F.lit(float(lookback_minutes))).alias("late_events")))

@@ -73,6 +73,14 @@ def tracking_coverage(spark: SparkSession, root: str) -> DataFrame:
     return sr.tracking_coverage(_t(spark, root, "receiver_orders"), _t(spark, root, "shipment_tracking"))
 
 
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return sr.status_transitions(_t(spark, root, "shipment_tracking"))
+
+
+def tracking_latency(spark: SparkSession, root: str, lookback_minutes: int = 20) -> DataFrame:
+    return sr.tracking_latency(_t(spark, root, "shipment_tracking"), lookback_minutes)
+
+
 # --- order log ----------------------------------------------------------------
 
 def status_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -203,6 +211,17 @@ SELECT company_id, count(*) FILTER (WHERE active) AS active_orders,
        THEN (count(*) FILTER (WHERE active AND has_events))::DOUBLE / count(*) FILTER (WHERE active) END AS coverage
 FROM j GROUP BY company_id"""
 
+STATUS_TRANSITIONS_SQL = """SELECT company_id, from_status, to_status, count(*) AS transitions,
+  count(DISTINCT order_id) AS orders
+FROM (SELECT company_id, order_id, event_status AS to_status,
+        lag(event_status) OVER (PARTITION BY order_id ORDER BY event_timestamp, received_at, id) AS from_status
+      FROM shipment_tracking)
+GROUP BY ALL"""
+TRACKING_LATENCY_SQL = f"""SELECT company_id, {_DATE.format('received_at')} AS date_received, count(*) AS events,
+  avg((epoch_us(received_at) - epoch_us(event_timestamp)) / 60000000.0) AS mean_delay_minutes,
+  max((epoch_us(received_at) - epoch_us(event_timestamp)) / 60000000.0) AS max_delay_minutes,
+  count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_timestamp)) / 60000000.0 > 20) AS late_events
+FROM shipment_tracking GROUP BY 1, 2"""
 STATUS_CHANGE_LOG_SQL = """WITH d AS (SELECT DISTINCT * FROM orders_enriched
                                       WHERE marketplace_order_id IS NOT NULL AND processed_at IS NOT NULL),
 s AS (SELECT marketplace_order_id, processed_at, order_status,
