@@ -56,6 +56,7 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
     log_dir, nested_dir, doc_dir = f"{out_dir}/log_versions", f"{out_dir}/nested_versions", f"{out_dir}/documents"
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
         changed_log = log_document_id(batch.where(F.col("_src") == "log").select("log.*").select(*_LOG_COLS))
         changed_nested = (batch.where(F.col("_src") == "nested").select("nested.*").select(*_NESTED_COLS)
                           .withColumn("_doc_id", F.col("customerOrderId")))
@@ -86,6 +87,7 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
             F.lit(True).alias("_deleted"))
         append_epoch(documents.unionByName(tombs), doc_dir, epoch)
         affected.unpersist()
+        batch.unpersist()
 
     writer = newest.writeStream.outputMode("update").foreachBatch(sink)
     return run(writer, checkpoint, trigger)

@@ -28,8 +28,8 @@ def start_tracking_sync_stream(spark: SparkSession, log_location: str, tenants:
         out = tracking_outcomes(rows, tenants, rules).select(
             "marketplace_order_id", "reason", "_raw_marketplace", "_raw_company_id", *TRACKING_COLUMNS[1:])
         touched = batch.select("marketplace_order_id").distinct()
-        silent = touched.join(out.select("marketplace_order_id"), touched["marketplace_order_id"].eqNullSafe(
-            out["marketplace_order_id"]), "left_anti")
+        emitted = out.select(F.col("marketplace_order_id").alias("_emitted"))
+        silent = touched.join(emitted, F.col("marketplace_order_id").eqNullSafe(F.col("_emitted")), "left_anti")
         tomb = silent.select("marketplace_order_id", F.lit("no_event").alias("reason"),
                              *[F.lit(None).cast("string").alias(c) for c in STATE_COLUMNS[2:]])
         tomb = tomb.select(*[F.col(c) if c in ("marketplace_order_id", "reason") else F.col(c).cast(out.schema[c].dataType)
