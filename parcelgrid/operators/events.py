@@ -82,19 +82,37 @@ def tracking_number_fallback(outcomes: DataFrame) -> DataFrame:
                      filled.alias("filled"))
 
 
-def event_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def event_batches(events: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, by: list[str] | None = None) -> DataFrame:
     """Consecutive requests of ``batch_size`` events, newest first (then order id).
 
-    Event numbers come from a distributed global rank (see ``global_rank``), so
-    no single task sees all events; each batch then holds at most ``batch_size``.
+    Event numbers come from a distributed global rank (see ``ordering``), so no
+    single task sees all events; each batch then holds at most ``batch_size``.
+    With ``by`` (for example ``["company_id", "marketplace"]``) events are numbered
+    and batched within each group, and ``batch_no`` counts on across groups in
+    group order.
     """
-    from parcelgrid.operators.ordering import global_rank
+    from parcelgrid.operators.ordering import global_rank, sequence_within
 
-    ranked = global_rank(events.withColumn("_instant", F.col("event_timestamp").cast("timestamp")),
-                         [F.col("_instant").desc(), F.col("marketplace_order_id").asc()])
+    timed = events.withColumn("_instant", F.col("event_timestamp").cast("timestamp"))
+    order = [F.col("_instant").desc(), F.col("marketplace_order_id").asc()]
     item = F.struct(*TRACKING_COLUMNS)
-    return (ranked.withColumn("batch_no", F.floor((F.col("_rank") - 1) / batch_size).cast("bigint") + 1)
-            .groupBy("batch_no")
+    if not by:
+        numbered = global_rank(timed, order).withColumn("batch_no",
+                                                        F.floor((F.col("_rank") - 1) / batch_size).cast("bigint") + 1)
+    else:
+        seq = sequence_within(timed, list(by), order, [])
+        local = F.floor((F.col("_seq") - 1) / batch_size).cast("bigint")
+        groups = seq.groupBy(*by).agg(F.max("_seq").alias("_n"), F.min("_rank").alias("_start"))
+        offsets = groups.select(*[F.col(b).alias(f"_g{i}") for i, b in enumerate(by)], F.coalesce(
+            F.sum(F.floor((F.col("_n") - 1) / batch_size) + 1).over(
+                Window.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("bigint").alias("_off"))
+        cond = None
+        for i, b in enumerate(by):
+            c = F.col(b).eqNullSafe(F.col(f"_g{i}"))
+            cond = c if cond is None else cond & c
+        numbered = (seq.join(offsets, cond).withColumn("batch_no", F.col("_off") + local + 1)
+                    .withColumnRenamed("_seq", "_r").withColumn("_rank", F.col("_r")))
+    return (numbered.groupBy("batch_no")
             .agg(F.count(F.lit(1)).cast("int").alias("event_count"),
                  F.array_sort(F.collect_list(F.struct(F.col("_rank").alias("r"), item.alias("e")))).alias("_events"))
             .select("batch_no", "event_count", F.transform("_events", lambda x: x["e"]).alias("events")))

@@ -31,20 +31,25 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
             .drop("_mid", "_part", "_offset"))
 
 
-def sequence_within(df: DataFrame, key: str, order: list[Column], carry: list[str]) -> DataFrame:
-    """Number rows within each ``key`` in ``order`` and attach the previous row's ``carry`` columns.
+def sequence_within(df: DataFrame, key, order: list[Column], carry: list[str]) -> DataFrame:
+    """Number rows within each ``key`` (a column name or a list of them) in ``order`` and
+    attach the previous row's ``carry`` columns.
 
     Adds ``_seq`` (1-based within the key) and ``_prev_<c>`` (NULL for the first
     row of a key). Built on ``global_rank`` and equi joins on the unique rank, so
     a key holding a large share of all rows is still spread over many tasks,
     unlike a window partitioned by the key.
     """
-    ranked = global_rank(df, [F.col(key).asc_nulls_first(), *order])
-    firsts = ranked.groupBy(key).agg(F.min("_rank").alias("_first"))
-    prev = ranked.select((F.col("_rank") + 1).alias("_rank"), F.col(key).alias("_prev_key"),
-                         *[F.col(c).alias(f"_prev_{c}") for c in carry])
-    joined = ranked.join(firsts, ranked[key].eqNullSafe(firsts[key])).drop(firsts[key]).join(prev, "_rank", "left")
+    keys = [key] if isinstance(key, str) else list(key)
+    ranked = global_rank(df, [*[F.col(k).asc_nulls_first() for k in keys], *order])
+    firsts = ranked.groupBy(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)]).agg(F.min("_rank").alias("_first"))
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_fk{i}"))
+        cond = c if cond is None else cond & c
+    prev = ranked.select((F.col("_rank") + 1).alias("_rank"), *[F.col(c).alias(f"_prev_{c}") for c in carry])
+    joined = ranked.join(firsts, cond).drop(*[f"_fk{i}" for i in range(len(keys))]).join(prev, "_rank", "left")
     out = joined.withColumn("_seq", F.col("_rank") - F.col("_first") + 1)
     for c in carry:
         out = out.withColumn(f"_prev_{c}", F.when(F.col("_seq") > 1, F.col(f"_prev_{c}")))
-    return out.drop("_first", "_prev_key")
+    return out.drop("_first")

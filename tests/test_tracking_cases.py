@@ -108,3 +108,13 @@ def test_tracking_number_fallback(spark, data_dir):
     got = {r.marketplace_order_id: (r.tracking_number, r.filled)
            for r in ev.tracking_number_fallback(_events(spark, data_dir, rows)).collect()}
     assert got == {"M": ("SHIP-1", True), "C": ("SUB-9", True), "F": ("N/A", True)}
+
+
+def test_batches_by_tenant_and_marketplace(spark):
+    rows = [(f"O{i:03d}", "t1" if i < 130 else "t2", "dispatched", f"2026-01-27T{10 + i // 60:02d}:{i % 60:02d}:00+00:00",
+             None, None, None, None, "meli") for i in range(180)]
+    events = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in tr.TRACKING_COLUMNS))
+    batches = ev.event_batches(events, 100, by=["company_id", "marketplace"]).orderBy("batch_no").collect()
+    assert [b.event_count for b in batches] == [100, 30, 50]
+    assert [{e.company_id for e in b.events} for b in batches] == [{"t1"}, {"t1"}, {"t2"}]
+    assert batches[0].events[0].marketplace_order_id == "O129"
