@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelgrid.operators import documents as docs
 from parcelgrid.operators import order_lines as ol
-from parcelgrid.operators.params import instant
 from parcelgrid.operators.versions import latest_nested_versions, latest_order_versions as _latest
 from parcelgrid.plans.sql_common import (
     LATEST_CTE, LATEST_NESTED_CTE, bad_instant, bad_integer, el, integer_or_null, iso_local, items_of, js,

@@ -9,7 +9,6 @@ it out. Identical rows (same request and position) count once.
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
-import glob
 import os
 
 TABLES = ["orders_enriched", "raw_orders", "tenants", "status_rules", "facilities", "receiver_orders",

@@ -3,8 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from parcelgrid.operators import events as ev
 from parcelgrid.operators import statuses as st
 from parcelgrid.operators import tracking_rows as tr
