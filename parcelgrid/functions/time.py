@@ -58,3 +58,30 @@ def iso_utc(ts: Column) -> Column:
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
     fraction = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
     return F.when(F.unix_micros(ts) % _MICROS_PER_SECOND == 0, whole).otherwise(fraction)
+
+
+_LOCAL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+
+
+def local_text_to_instant(text: Column, zone: str = LOCAL_ZONE) -> Column:
+    """Zone-less local date-time text → the instant it names in ``zone``.
+
+    NULL when the text is not a date-time, when it falls in a clock-change gap
+    (no instant has that local time) or in an overlap (two instants have it).
+    """
+    wall = F.when(text.rlike(_LOCAL_TEXT), F.regexp_replace(text, " ", "T").try_cast("timestamp_ntz"))
+    wall_utc = wall.cast("string").try_cast("timestamp")  # the wall time read as if it were UTC
+    guess = F.to_utc_timestamp(wall_utc, zone)
+
+    def shows(instant: Column) -> Column:
+        return F.from_utc_timestamp(instant, zone) == wall_utc
+
+    hour = F.expr("INTERVAL 1 HOUR")
+    half = F.expr("INTERVAL 30 MINUTES")
+    other = shows(guess - hour) | shows(guess + hour) | shows(guess - half) | shows(guess + half)
+    return F.when(shows(guess) & ~other, guess)
+
+
+def iso_local_text(text: Column, zone: str = LOCAL_ZONE) -> Column:
+    """ISO text with the local offset for zone-less local text; NULL when unparseable or ambiguous."""
+    return iso_local(local_text_to_instant(text, zone), zone)

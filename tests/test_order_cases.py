@@ -152,3 +152,12 @@ def test_unknown_marketplace_names_are_ignored_and_none_left_fails(spark):
     assert ol.all_order_lines(log, nested, AS_OF, marketplaces=["meli", "amazon"]).count() == 0
     with pytest.raises(ValueError):
         ol.all_order_lines(log, nested, AS_OF, marketplaces=["amazon"])
+
+
+def test_local_text_gaps_and_overlaps_give_null(spark):
+    from parcelgrid.functions.time import iso_local_text
+    texts = ["2026-01-27T12:00:00", "2026-04-04 23:30:00", "2026-09-06T00:30:00", "2026-07-01T11:00:00.5", "pronto"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(iso_local_text(F.col("t"))).collect()]
+    # 2026-04-04 23:30 happens twice in Santiago (clocks go back at midnight); 2026-09-06 00:30 never happens.
+    assert got == ["2026-01-27T12:00:00-03:00", None, None, "2026-07-01T11:00:00-04:00", None]
