@@ -23,27 +23,32 @@ def _lookback(as_of, lookback_minutes):
 
 
 def latest_order_versions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Newest version of every order of the enriched log at ``as_of`` (all history without it)."""
     use_utc(spark)
     return _latest(read_table(spark, root, "orders_enriched"), as_of)
 
 
 def meli_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """MELI order lines of the window: packs folded into one order id, logistics recoded."""
     use_utc(spark)
     return ol.meli_order_lines(read_table(spark, root, "orders_enriched"), as_of, _lookback(as_of, lookback_minutes))
 
 
 def fala_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """FALA order lines of the window, keyed on the order number, with quantity and promise defaults."""
     use_utc(spark)
     return ol.fala_order_lines(read_table(spark, root, "orders_enriched"), as_of, _lookback(as_of, lookback_minutes))
 
 
 def cenc_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """CENC order lines of the window, one per distinct sub-order item."""
     use_utc(spark)
     return ol.cenc_order_lines(read_table(spark, root, "orders_enriched"), as_of, _lookback(as_of, lookback_minutes))
 
 
 def walm_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                      walm_tenant: str | None = None) -> DataFrame:
+    """WALM order lines from the nested log, one per line and line status, filtered on order date."""
     use_utc(spark)
     return ol.walm_order_lines(read_table(spark, root, "raw_orders"), as_of, _lookback(as_of, lookback_minutes),
                                walm_tenant)
@@ -51,6 +56,7 @@ def walm_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minute
 
 def all_order_lines(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                     walm_tenant: str | None = None, marketplaces=None) -> DataFrame:
+    """Order lines of the chosen marketplaces under the one 14-column schema."""
     use_utc(spark)
     return ol.all_order_lines(read_table(spark, root, "orders_enriched"), read_table(spark, root, "raw_orders"),
                               as_of, _lookback(as_of, lookback_minutes), walm_tenant, marketplaces)
@@ -73,11 +79,13 @@ def order_sync_run(spark: SparkSession, root: str, as_of=None, lookback_minutes=
 
 def order_rejects(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                   walm_tenant: str | None = None, marketplaces=None) -> DataFrame:
+    """Orders of the window that yield no document, with the first reason."""
     return docs.order_rejects(order_outcomes(spark, root, as_of, lookback_minutes, walm_tenant, marketplaces))
 
 
 def order_payloads(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                    walm_tenant: str | None = None, marketplaces=None) -> DataFrame:
+    """The JSON request body of every order document."""
     return docs.order_payloads(order_sync_run(spark, root, as_of, lookback_minutes, walm_tenant, marketplaces))
 
 
@@ -90,6 +98,7 @@ def order_id_crosswalk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def order_crosswalk(latest: DataFrame, nested_latest: DataFrame) -> DataFrame:
+    """Tracking id (marketplace_order_id) → the order id its document uses, from newest versions."""
     from parcelgrid.functions.json import parse_object, text_struct
 
     rows = latest.where(F.col("marketplace_order_id").isNotNull()

@@ -21,14 +21,17 @@ def latest_receipt(spark: SparkSession, root: str):
 
 
 def inbound_event_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Inbound events failing payload validation, with the first failed check."""
     return ib.inbound_event_quarantine(_events(spark, root))
 
 
 def inbound_batch_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Accept or refuse each inbound request as a whole, before any data is touched."""
     return ib.inbound_batch_validation(_events(spark, root))
 
 
 def resolve_event_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The registered internal order of every event of a valid request."""
     events = _events(spark, root)
     valid = ib.valid_events(events, ib.inbound_batch_validation(events))
     return ib.resolve_event_orders(valid, read_table(spark, root, "receiver_orders")).select(
@@ -36,6 +39,7 @@ def resolve_event_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenant_mismatch_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events whose order is registered only under other tenants."""
     events = _events(spark, root)
     orders = read_table(spark, root, "receiver_orders")
     valid = ib.valid_events(events, ib.inbound_batch_validation(events))
@@ -43,6 +47,7 @@ def tenant_mismatch_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct inbound event with its outcome and resolved order."""
     return ib.ingest_outcomes(_events(spark, root), read_table(spark, root, "receiver_orders"),
                               read_table(spark, root, "shipment_tracking"))
 
@@ -59,6 +64,7 @@ def tracking_upsert(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The receiver's response for every request: status, counts and skipped orders."""
     events = _events(spark, root)
     outcomes = ib.ingest_outcomes(events, read_table(spark, root, "receiver_orders"),
                                   read_table(spark, root, "shipment_tracking"))

@@ -33,14 +33,17 @@ def tenant_tracking_view(spark: SparkSession, root: str, company_uuid: str | Non
 
 
 def duplicate_tracking_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Event keys stored more than once, with their ids and whether the copies disagree."""
     return sr.duplicate_tracking_keys(_t(spark, root, "shipment_tracking"))
 
 
 def tracking_table_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """The stored tracking table with one row per event key (most recently received copy)."""
     return sr.tracking_table_compaction(_t(spark, root, "shipment_tracking"))
 
 
 def orphan_tracking_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events of unknown orders or of a tenant other than the order's."""
     return sr.orphan_tracking_rows(_t(spark, root, "shipment_tracking"), _t(spark, root, "receiver_orders"))
 
 
@@ -50,14 +53,17 @@ def daily_status_counts(spark: SparkSession, root: str, as_of=None, window_minut
 
 
 def tenant_event_counts(spark: SparkSession, root: str, as_of=None, window_minutes: int | None = 60) -> DataFrame:
+    """Stored events per tenant over the window (the whole table without ``as_of``)."""
     return sr.tenant_event_counts(_t(spark, root, "shipment_tracking"), as_of, window_minutes)
 
 
 def order_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's stored events in time order, numbered, with the previous status."""
     return sr.order_timeline(_t(spark, root, "shipment_tracking"))
 
 
 def orders_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose latest stored event says they are on their way."""
     return sr.orders_in_transit(_t(spark, root, "shipment_tracking"))
 
 
@@ -70,56 +76,68 @@ def stuck_orders(spark: SparkSession, root: str, as_of=None, threshold_hours: fl
 
 
 def tracking_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant: active registered orders with at least one stored event, and the share."""
     return sr.tracking_coverage(_t(spark, root, "receiver_orders"), _t(spark, root, "shipment_tracking"))
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant: counts of consecutive stored-status transitions within orders."""
     return sr.status_transitions(_t(spark, root, "shipment_tracking"))
 
 
 def tracking_latency(spark: SparkSession, root: str, lookback_minutes: int = 20) -> DataFrame:
+    """Per tenant and received date: how late events reach the receiving side."""
     return sr.tracking_latency(_t(spark, root, "shipment_tracking"), lookback_minutes)
 
 
 # --- order log ----------------------------------------------------------------
 
 def status_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order version whose raw status changed, over the whole log."""
     return lr.status_change_log(_t(spark, root, "orders_enriched"))
 
 
 def reprocessing_hotspots(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """The orders with the most distinct versions (a top-k report)."""
     return lr.reprocessing_hotspots(_t(spark, root, "orders_enriched"), top)
 
 
 def lookback_misses(spark: SparkSession, root: str, cadence_minutes: int = 15, lookback_minutes: int = 20) -> DataFrame:
+    """Order versions that landed too late for any tracking run's lookback to see them."""
     return lr.lookback_misses(_t(spark, root, "orders_enriched"), cadence_minutes, lookback_minutes)
 
 
 def daily_active_orders_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Versions and approximate distinct orders per day and marketplace."""
     return lr.daily_active_orders_approx(_t(spark, root, "orders_enriched"))
 
 
 def order_log_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Order-log rows whose JSON columns are invalid or of the wrong kind."""
     return lr.order_log_json_quarantine(_t(spark, root, "orders_enriched"))
 
 
 def unmapped_tenants(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Tenant names of the log without a UUID, with their order count and a likely match."""
     return lr.unmapped_tenants(latest_order_versions(_t(spark, root, "orders_enriched"), as_of), _t(spark, root, "tenants"))
 
 
 def order_tracking_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each newest order version: unmapped tenant, not registered, no events, or tracked."""
     return lr.order_tracking_reconciliation(latest_order_versions(_t(spark, root, "orders_enriched"), as_of),
                                             _t(spark, root, "tenants"), _t(spark, root, "receiver_orders"),
                                             _t(spark, root, "shipment_tracking"))
 
 
 def repeated_inbound_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event identities delivered in two or more requests."""
     return ib.repeated_inbound_events(ib.distinct_events(_t(spark, root, "inbound_events")))
 
 
 # --- delivery performance -------------------------------------------------------
 
 def delivery_facts(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
+    """Per delivered marketplace order: marketplace, courier, delivery time, promise and creation."""
     log, nested = _t(spark, root, "orders_enriched"), _t(spark, root, "raw_orders")
     lines = all_order_lines(log, nested, as_of, None, walm_tenant)
     cross = order_crosswalk(latest_order_versions(log, as_of), latest_nested_versions(nested, as_of))
@@ -127,32 +145,39 @@ def delivery_facts(spark: SparkSession, root: str, as_of=None, walm_tenant: str
 
 
 def on_time_rate(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
+    """Share of delivered orders delivered no later than promised, per marketplace."""
     return dm.on_time_rate(delivery_facts(spark, root, as_of, walm_tenant), ["marketplace"])
 
 
 def courier_on_time_rates(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
+    """Share of deliveries on time per marketplace and courier of the first delivered event."""
     return dm.on_time_rate(delivery_facts(spark, root, as_of, walm_tenant), ["marketplace", "courier_name"])
 
 
 def delivery_time_quantiles(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
+    """Approximate median, p90 and p99 hours from creation to delivery, per marketplace."""
     return dm.delivery_time_quantiles(delivery_facts(spark, root, as_of, walm_tenant))
 
 
 # --- sender receipts ----------------------------------------------------------
 
 def delivery_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Final outcome of every sender request and whether its retries kept the rule."""
     return dl.delivery_request_outcomes(_t(spark, root, "delivery_attempts"))
 
 
 def order_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per order delivery run: orders sent, delivered, failed and the first ten errors."""
     return dl.order_delivery_summary(_t(spark, root, "delivery_attempts"))
 
 
 def event_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per event delivery run: events sent, accepted and failed, and the first ten errors."""
     return dl.event_delivery_summary(_t(spark, root, "delivery_attempts"))
 
 
 def delivery_error_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Daily error rate of order and event deliveries against the one-percent target."""
     attempts = _t(spark, root, "delivery_attempts")
     return dl.delivery_error_rate(dl.order_delivery_summary(attempts), dl.event_delivery_summary(attempts))
 

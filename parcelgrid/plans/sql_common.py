@@ -26,19 +26,23 @@ def items_of(column: str) -> str:
 
 
 def ws_trim(expr: str) -> str:
+    """Strip Unicode white space at both ends."""
     ws = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
     return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"
 
 
 def blank(expr: str) -> str:
+    """NULL or nothing left after trimming."""
     return f"({expr} IS NULL OR {ws_trim(expr)} = '')"
 
 
 def integer_or_null(expr: str) -> str:
+    """The whole number a text holds, else NULL."""
     return f"(CASE WHEN regexp_full_match({expr}, '[+-]?[0-9]+') THEN TRY_CAST({expr} AS BIGINT) END)"
 
 
 def bad_integer(expr: str) -> str:
+    """Present but not a whole number."""
     return f"({expr} IS NOT NULL AND {integer_or_null(expr)} IS NULL)"
 
 
@@ -46,25 +50,30 @@ ISO_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(
 
 
 def parse_instant(expr: str) -> str:
+    """ISO text → instant (no offset means UTC), else NULL."""
     return (f"(CASE WHEN regexp_full_match({expr}, '{ISO_RE}') THEN TRY_CAST("
             f"CASE WHEN regexp_matches({expr}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {expr} ELSE {expr} || 'Z' END"
             f" AS TIMESTAMPTZ) END)")
 
 
 def bad_instant(expr: str) -> str:
+    """Present but not an ISO instant."""
     return f"({expr} IS NOT NULL AND {parse_instant(expr)} IS NULL)"
 
 
 def location(city: str, region: str) -> str:
+    """'city, region'; the city alone; NULL without a city."""
     return f"(CASE WHEN {city} IS NOT NULL THEN CASE WHEN {region} IS NOT NULL THEN {city} || ', ' || {region} ELSE {city} END END)"
 
 
 def iso_utc(ts: str) -> str:
+    """UTC ISO text with six fraction digits only when they are not all zero."""
     return (f"(strftime(timezone('UTC', {ts}), '%Y-%m-%dT%H:%M:%S') || "
             f"CASE WHEN epoch_us({ts}) % 1000000 = 0 THEN '' ELSE strftime(timezone('UTC', {ts}), '.%f') END || '+00:00')")
 
 
 def iso_local(ts: str, zone: str = "America/Santiago") -> str:
+    """Local ISO text with the zone's offset, fraction dropped."""
     off = f"date_diff('second', timezone('UTC', {ts}), timezone('{zone}', {ts}))"
     return (f"(strftime(timezone('{zone}', {ts}), '%Y-%m-%dT%H:%M:%S') || "
             f"CASE WHEN {off} < 0 THEN '-' ELSE '+' END || "

@@ -21,6 +21,7 @@ def _dirs(spark, purpose, work_dir):
 
 
 def latest_version_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Newest version per order, kept by a stream over the order log."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "latest-versions", work_dir)
     versions.start_latest_version_stream(spark, table_path(root, "orders_enriched"), out, ckpt)
@@ -28,6 +29,7 @@ def latest_version_stream(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def tracking_sync_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Each order's current tracking event, kept by a stream over the order log."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "tracking-sync", work_dir)
     tracking_stream.start_tracking_sync_stream(spark, table_path(root, "orders_enriched"),
@@ -38,6 +40,7 @@ def tracking_sync_stream(spark: SparkSession, root: str, work_dir: str | None =
 
 def order_sync_stream(spark: SparkSession, root: str, work_dir: str | None = None,
                       walm_tenant: str | None = None) -> DataFrame:
+    """Each order's current document, kept by a stream over both order logs."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "order-sync", work_dir)
     order_stream.start_order_sync_stream(spark, table_path(root, "orders_enriched"), table_path(root, "raw_orders"),
@@ -46,6 +49,7 @@ def order_sync_stream(spark: SparkSession, root: str, work_dir: str | None = Non
 
 
 def receiver_ingest_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The stored tracking table after a stream applied every inbound request once."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "receiver-ingest", work_dir)
     base = read_table(spark, root, "shipment_tracking")
@@ -56,6 +60,7 @@ def receiver_ingest_stream(spark: SparkSession, root: str, work_dir: str | None
 
 def drop_replayed_events(spark: SparkSession, root: str, work_dir: str | None = None,
                          delay_minutes: int = 20) -> DataFrame:
+    """Inbound events kept by a stream that drops replays within the delay."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "drop-replays", work_dir)
     replays.start_drop_replayed_events(spark, table_path(root, "inbound_events"), out, ckpt, delay_minutes)
@@ -63,6 +68,7 @@ def drop_replayed_events(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def status_counts_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Running event and distinct-order counts per status and received date."""
     use_utc(spark)
     out, ckpt = _dirs(spark, "status-counts", work_dir)
     status_counts.start_status_counts_stream(spark, table_path(root, "shipment_tracking"), out, ckpt)

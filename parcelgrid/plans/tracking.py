@@ -25,47 +25,57 @@ def _log(spark, root):
 
 
 def meli_tracking_rows(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """Raw MELI tracking rows of the window."""
     return tr.public(tr.meli_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes)))
 
 
 def fala_tracking_rows(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """Raw FALA tracking rows of the window."""
     return tr.public(tr.fala_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes)))
 
 
 def walm_tracking_rows(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """Raw WALM tracking rows of the window."""
     return tr.public(tr.walm_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes)))
 
 
 def cenc_tracking_rows(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """Raw CENC tracking rows of the window."""
     return tr.public(tr.cenc_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes)))
 
 
 def all_tracking_rows(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                       marketplaces=None) -> DataFrame:
+    """Raw tracking rows of the chosen marketplaces under one 9-column schema."""
     return tr.all_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes), marketplaces)
 
 
 def normalized_statuses(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                         marketplaces=None) -> DataFrame:
+    """Canonical status of every raw tracking status, with the rule level that matched."""
     rows = all_tracking_rows(spark, root, as_of, lookback_minutes, marketplaces)
     return st.normalized_statuses(rows, read_table(spark, root, "status_rules"))
 
 
 def unmapped_statuses(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                       marketplaces=None) -> DataFrame:
+    """Raw tracking statuses that matched no rule, per marketplace, with their count."""
     return st.unmapped_statuses(normalized_statuses(spark, root, as_of, lookback_minutes, marketplaces))
 
 
 def status_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+    """Raw statuses known per marketplace and for the general rules, with their statuses."""
     return st.status_vocabulary(read_table(spark, root, "status_rules"))
 
 
 def status_rule_check(spark: SparkSession, root: str) -> DataFrame:
+    """Status rules pointing outside the nine canonical statuses."""
     return st.status_rule_check(read_table(spark, root, "status_rules"))
 
 
 def tracking_outcomes(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                       marketplaces=None) -> DataFrame:
+    """Every raw tracking row with its event columns and first failing reason."""
     rows = tr.all_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes), marketplaces,
                                 keep_helpers=True)
     return ev.tracking_outcomes(rows, read_table(spark, root, "tenants"), read_table(spark, root, "status_rules"))
@@ -79,21 +89,25 @@ def tracking_sync_run(spark: SparkSession, root: str, as_of=None, lookback_minut
 
 def tracking_rejects(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                      marketplaces=None) -> DataFrame:
+    """Tracking rows the tracking job skips, with the first reason."""
     return ev.tracking_rejects(tracking_outcomes(spark, root, as_of, lookback_minutes, marketplaces))
 
 
 def transform_counts(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                      marketplaces=None) -> DataFrame:
+    """Rows in, valid events out and rows skipped by the tracking job."""
     return ev.transform_counts(tracking_outcomes(spark, root, as_of, lookback_minutes, marketplaces))
 
 
 def tracking_number_fallback(spark: SparkSession, root: str, as_of=None, lookback_minutes=None,
                              marketplaces=None) -> DataFrame:
+    """Tracking numbers filled from the shipping id, the sub-order number or N/A."""
     return ev.tracking_number_fallback(tracking_outcomes(spark, root, as_of, lookback_minutes, marketplaces))
 
 
 def event_batches(spark: SparkSession, root: str, as_of=None, lookback_minutes=None, marketplaces=None,
                   batch_size: int = ev.DEFAULT_BATCH_SIZE) -> DataFrame:
+    """The tracking job's events cut into requests of at most ``batch_size``, newest first."""
     return ev.event_batches(tracking_sync_run(spark, root, as_of, lookback_minutes, marketplaces), batch_size)
 
 
@@ -106,6 +120,7 @@ def tracking_backfill(spark: SparkSession, root: str, cadence_minutes: int = 15,
 
 
 def facility_couriers(spark: SparkSession, root: str, as_of=None, lookback_minutes=None) -> DataFrame:
+    """Courier of each CENC tracking row from its first item's facility id."""
     rows = tr.cenc_tracking_rows(_log(spark, root), as_of, _lookback(as_of, lookback_minutes))
     return ev.facility_couriers(rows, read_table(spark, root, "facilities"))
 
