@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from parcelgrid.session import checkpoint_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """``df`` with ``_rank`` (1-based) in the order given by ``order`` (a total order)."""
+    checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))

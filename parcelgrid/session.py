@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,27 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory (``spark.checkpoint.dir``).
+
+    On a cluster it must be set to a shared, fault-tolerant folder. Only a local
+    session without one gets a fresh local folder, as tests do.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelgrid-checkpoints-"))
+    return sc.getCheckpointDir()
+
+
 def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the cluster's checkpoint directory for one job run.
 
     The checkpoint directory is the shared, fault-tolerant folder of the cluster;
     jobs write their snapshots, quarantines and stream checkpoints below it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    root = checkpoint_dir(spark)
     return f"{root.rstrip('/')}/parcelgrid/{purpose}-{uuid.uuid4().hex[:12]}"
