@@ -27,3 +27,37 @@ def test_latest_version_stream_resumes_and_late_versions_never_win(spark, data_d
     log.where("processed_at < timestamp'2026-03-01' OR processed_at IS NULL").write.mode("append").parquet(f"{src}/part=1")
     versions.start_latest_version_stream(spark, f"{src}/part=1", out, ckpt)
     assert _rows(versions.read_latest_versions(spark, out)) == _rows(latest_order_versions(log))
+
+
+
+def test_tracking_stream_resumes_and_equals_the_batch_job(spark, data_dir):
+    from parcelgrid.operators import events as ev
+    from parcelgrid.operators import tracking_rows as tr
+    from parcelgrid.streaming import tracking_stream
+
+    root = os.path.join(data_dir, "sf0.001")
+    log, tenants, rules = (read_table(spark, root, n) for n in ("orders_enriched", "tenants", "status_rules"))
+    work = tempfile.mkdtemp(prefix="tstream-")
+    log.where("processed_at >= timestamp'2026-03-01'").write.parquet(f"{work}/in")
+    tracking_stream.start_tracking_sync_stream(spark, f"{work}/in", tenants, rules, f"{work}/out", f"{work}/ckpt")
+    log.where("processed_at < timestamp'2026-03-01' OR processed_at IS NULL").write.mode("append").parquet(f"{work}/in")
+    tracking_stream.start_tracking_sync_stream(spark, f"{work}/in", tenants, rules, f"{work}/out", f"{work}/ckpt")
+    batch = ev.tracking_events(ev.tracking_outcomes(tr.all_tracking_rows(log, None, None, keep_helpers=True), tenants, rules))
+    assert _rows(tracking_stream.read_tracking_events(spark, f"{work}/out")) == _rows(batch)
+    rejects = ev.tracking_rejects(ev.tracking_outcomes(tr.all_tracking_rows(log, None, None, keep_helpers=True), tenants, rules))
+    assert _rows(tracking_stream.read_tracking_rejects(spark, f"{work}/out")) == _rows(rejects)
+
+
+def test_status_counts_stream_resumes_without_double_counting(spark, data_dir):
+    from parcelgrid.operators.stored import daily_status_counts
+    from parcelgrid.streaming import status_counts
+
+    root = os.path.join(data_dir, "sf0.001")
+    tracking = read_table(spark, root, "shipment_tracking")
+    work = tempfile.mkdtemp(prefix="cstream-")
+    tracking.where("received_at < timestamp'2026-03-01'").write.parquet(f"{work}/in")
+    status_counts.start_status_counts_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
+    status_counts.start_status_counts_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
+    tracking.where("received_at >= timestamp'2026-03-01'").write.mode("append").parquet(f"{work}/in")
+    status_counts.start_status_counts_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
+    assert _rows(status_counts.read_status_counts(spark, f"{work}/out")) == _rows(daily_status_counts(tracking))
