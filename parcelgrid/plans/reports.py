@@ -402,8 +402,8 @@ ev2 AS (
                          substr(coalesce(f_body, ''), 1, 200)
                     WHEN f_error = 'timeout' THEN 'Timeout after 30s' ELSE 'Connection error' END] END AS msgs
   FROM ev),
-esum AS (SELECT run_id, min(run_started_at) AS run_started_at, sum(n) AS total_events, sum(s) AS successful,
-                sum(f) AS failed FROM ev2 GROUP BY run_id),
+esum AS (SELECT run_id, min(run_started_at) AS run_started_at, CAST(sum(n) AS BIGINT) AS total_events,
+                CAST(sum(s) AS BIGINT) AS successful, CAST(sum(f) AS BIGINT) AS failed FROM ev2 GROUP BY run_id),
 emsg AS (
   SELECT run_id, list(message ORDER BY TRY_CAST(request_key AS BIGINT) NULLS LAST, request_key, pos) AS msgs FROM (
     SELECT run_id, request_key, unnest(msgs) AS message, generate_subscripts(msgs, 1) AS pos FROM ev2)

@@ -28,7 +28,10 @@ def _suppress(delay_minutes: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "batch_id", "position"])
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values(["received_at", "batch_id", "position"])
         last = pd.Timestamp(state.get[0]) if state.exists else None
         keep = []
         for t in pdf["received_at"]:
