@@ -16,6 +16,10 @@ from parcelgrid.functions.time import minus_minutes
 from parcelgrid.operators.params import instant
 
 
+# Partition column of an order log laid out by the UTC date of processed_at.
+PROCESSED_DATE = "processed_date"
+
+
 def latest_version(df: DataFrame, key="marketplace_order_id", order_by: str = "processed_at",
                    as_of=None, since=None, tie_break: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by``; NULL ranks lowest.
@@ -60,5 +64,8 @@ def recent_latest_versions(log: DataFrame, as_of, lookback_minutes: int | None)
     cutoff = None
     if as_of is not None and lookback_minutes is not None:
         cutoff = minus_minutes(instant(as_of), lookback_minutes)
+        if PROCESSED_DATE in log.columns:
+            # A log partitioned by processing date: prune whole folders, not only row groups.
+            log = log.where(F.col(PROCESSED_DATE).between(F.to_date(cutoff), F.to_date(instant(as_of))))
     return latest_version(log, "marketplace_order_id", "processed_at", as_of=as_of, since=cutoff,
                           tie_break=["loaded_at"])

@@ -22,3 +22,22 @@ def test_dimensions_broadcast_and_no_python(spark, data_dir):
     docs = _plan(orders.order_sync_run(spark, root))
     for plan in (events, docs):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_log_partitioned_by_processing_date_prunes_folders(spark, data_dir):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from parcelgrid.operators.tracking_rows import all_tracking_rows
+    from parcelgrid.sources.tables import read_order_log, read_table
+
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "orders_enriched")
+    path = tempfile.mkdtemp(prefix="log-by-date-") + "/orders_enriched"
+    log.withColumn("processed_date", F.to_date("processed_at")).write.partitionBy("processed_date").parquet(path)
+    partitioned = read_order_log(spark, path)
+    as_of = "2026-03-01T00:10:00Z"
+    df = all_tracking_rows(partitioned, as_of, 20)
+    plan = _plan(df)
+    assert "PartitionFilters: [" in plan and "processed_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, all_tracking_rows(log, as_of, 20).collect()))
