@@ -116,7 +116,7 @@ def order_crosswalk(latest: DataFrame, nested_latest: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the plans above with their default parameters
+# Check SQL (DuckDB) for the plans above with their default parameters
 # (whole history). Tests compare each plan with its statement.
 # ---------------------------------------------------------------------------
 

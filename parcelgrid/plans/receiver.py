@@ -72,7 +72,7 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the plans above.
+# Check SQL (DuckDB) for the plans above.
 # ---------------------------------------------------------------------------
 _UUID_RE = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _INGEST_CTES = f"""ev AS (SELECT DISTINCT * FROM inbound_events),

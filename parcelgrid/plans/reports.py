@@ -183,7 +183,7 @@ def delivery_error_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the plans above with their default parameters.
+# Check SQL (DuckDB) for the plans above with their default parameters.
 # ---------------------------------------------------------------------------
 _DATE = "CAST(timezone('UTC', {}) AS DATE)"
 _TRACK_COLS = ("id, order_id, company_id, event_status, event_timestamp, event_location, courier_name, "

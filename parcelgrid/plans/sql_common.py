@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries that test the plans.
+"""Shared DuckDB SQL fragments for the check queries that test the plans.
 
 Each plan module keeps, beside its code, a SQL statement stating what the plan
 returns over whole tables registered as views under their names. These

@@ -76,7 +76,7 @@ def status_counts_stream(spark: SparkSession, root: str, work_dir: str | None =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): after all input is consumed, each stream's state
+# Check SQL (DuckDB): after all input is consumed, each stream's state
 # equals a batch query over the whole tables.
 # ---------------------------------------------------------------------------
 LATEST_VERSION_STREAM_SQL = _orders.LATEST_ORDER_VERSIONS_SQL

@@ -126,7 +126,7 @@ def facility_couriers(spark: SparkSession, root: str, as_of=None, lookback_minut
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the plans above with their default parameters
+# Check SQL (DuckDB) for the plans above with their default parameters
 # (whole history). Tests compare each plan with its statement.
 # ---------------------------------------------------------------------------
 

@@ -1 +1 @@
-"""Helpers to compare a Spark plan with its reference SQL run by DuckDB."""
+"""Helpers to compare a Spark plan with its check SQL run by DuckDB."""

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over Parquet tables and compare with a Spark DataFrame.
+"""Run check SQL in DuckDB over Parquet tables and compare with a Spark DataFrame.
 
 Rows are compared as multisets after normalizing values: timestamps to UTC
 microseconds, maps to sorted key/value lists, floats rounded.

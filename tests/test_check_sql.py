@@ -1,4 +1,4 @@
-"""Each plan equals its reference SQL (run by DuckDB) over whole tables."""
+"""Each plan equals its check SQL (run by DuckDB) over whole tables."""
 
 import os
 
