@@ -6,6 +6,10 @@ a status of 500 or more, or a timeout, is retried after 1, 2 and 4 seconds (4
 attempts in all); connection errors and other statuses are final. Receipts
 have the ``delivery_attempts`` schema, so the run summaries read them directly.
 Headers (which carry credentials) are never logged or stored.
+
+Delivery is at least once: a task that is retried after a lost executor sends
+its requests again. Every attempt carries the same ``Idempotency-Key`` (run id
+and request key), so the receiver can recognise repeats.
 """
 
 from __future__ import annotations
@@ -32,9 +36,11 @@ class HttpTransport:
     def __init__(self, url: str, headers: dict | None = None, timeout_s: float = TIMEOUT_S):
         self.url, self.headers, self.timeout_s = url, dict(headers or {}), timeout_s
 
-    def post(self, body: str) -> tuple[int, str]:
-        req = urllib.request.Request(self.url, data=body.encode("utf-8"), method="POST",
-                                     headers={"Content-Type": "application/json", **self.headers})
+    def post(self, body: str, key: str | None = None) -> tuple[int, str]:
+        headers = {"Content-Type": "application/json", **self.headers}
+        if key is not None:
+            headers["Idempotency-Key"] = key
+        req = urllib.request.Request(self.url, data=body.encode("utf-8"), method="POST", headers=headers)
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
@@ -51,7 +57,7 @@ class HttpTransport:
 class AcceptAllTransport:
     """Offline transport that accepts every request with 200 and an empty body (dry runs)."""
 
-    def post(self, body: str) -> tuple[int, str]:
+    def post(self, body: str, key: str | None = None) -> tuple[int, str]:
         return 200, ""
 
 
@@ -61,14 +67,14 @@ def _attempt_id(run_id: int, key: str, attempt: int) -> int:
 
 
 def send_with_retries(transport, body: str, success: set[int], sleep: Callable[[float], None],
-                      clock: Callable[[], dt.datetime]) -> list[dict]:
+                      clock: Callable[[], dt.datetime], key: str | None = None) -> list[dict]:
     """Send one request; return one receipt dict per attempt."""
     receipts = []
     for attempt in range(1, len(RETRY_DELAYS_S) + 2):
         sent_at = clock()
         status, reply, error = None, None, None
         try:
-            status, reply = transport.post(body)
+            status, reply = transport.post(body, key)
         except TimeoutError:
             error = "timeout"
         except ConnectionError:
@@ -100,7 +106,8 @@ def deliver(requests: DataFrame, transport_factory: Callable[[], object], run_id
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                for r in send_with_retries(transport, rec.body, success, sleep, clock):
+                key = f"{run_id}:{rec.request_key}"
+                for r in send_with_retries(transport, rec.body, success, sleep, clock, key):
                     rows.append({"attempt_id": _attempt_id(run_id, rec.request_key, r["attempt"]), "run_id": run_id,
                                  "run_kind": run_kind, "run_started_at": started, "request_key": rec.request_key,
                                  "marketplace": rec.marketplace, "event_count": rec.event_count, **r})

@@ -11,8 +11,10 @@ from parcelgrid.sources.http_sink import send_with_retries, deliver
 class Scripted:
     def __init__(self, replies):
         self.replies = list(replies)
+        self.keys = []
 
-    def post(self, body):
+    def post(self, body, key=None):
+        self.keys.append(key)
         r = self.replies.pop(0)
         if isinstance(r, Exception):
             raise r
@@ -25,8 +27,10 @@ def _clock():
 
 def test_retry_rule():
     sleeps = []
-    ok = send_with_retries(Scripted([(500, "x"), (500, "x"), (200, "")]), "{}", {200}, sleeps.append, _clock)
+    transport = Scripted([(500, "x"), (500, "x"), (200, "")])
+    ok = send_with_retries(transport, "{}", {200}, sleeps.append, _clock, key="7:o1")
     assert [r["http_status"] for r in ok] == [500, 500, 200] and sleeps == [1, 2]
+    assert transport.keys == ["7:o1"] * 3
     fail = send_with_retries(Scripted([(500, "x")] * 4), "{}", {200}, lambda s: None, _clock)
     assert len(fail) == 4
     final = send_with_retries(Scripted([(429, "slow")]), "{}", {200}, lambda s: None, _clock)
