@@ -116,3 +116,24 @@ def test_batches_by_tenant_and_marketplace(spark):
     assert [b.event_count for b in batches] == [100, 30, 50]
     assert [{e.company_id for e in b.events} for b in batches] == [{"t1"}, {"t1"}, {"t2"}]
     assert batches[0].events[0].marketplace_order_id == "O129"
+
+
+def test_unmapped_tenant_rejects_event_but_keeps_document(spark, data_dir):
+    from parcelgrid.operators import documents as docs
+    from parcelgrid.operators import order_lines as ol
+
+    rows = [log_row("U", company="shop_without_uuid", items=[{"seller_sku": "A", "quantity": 1}],
+                    shipping={"shipping_id": "S", "status": "shipped"})]
+    out = _events(spark, data_dir, rows)
+    assert [(r.marketplace_order_id, r.reason) for r in ev.tracking_rejects(out).collect()] == [("U", "unmapped_tenant")]
+    documents = docs.order_documents(docs.order_outcomes(ol.meli_order_lines(order_log(spark, rows), AS_OF))).collect()
+    assert [(d.order, d.client_id) for d in documents] == [("U", "shop_without_uuid")]
+
+
+def test_empty_items_give_no_lines_but_meli_tracking_is_unaffected(spark, data_dir):
+    from parcelgrid.operators import order_lines as ol
+
+    rows = [log_row("E", items=[], shipping={"shipping_id": "S", "status": "delivered"})]
+    assert ol.meli_order_lines(order_log(spark, rows), AS_OF).count() == 0
+    got = [(r.marketplace_order_id, r.event_status) for r in ev.tracking_events(_events(spark, data_dir, rows)).collect()]
+    assert got == [("E", "delivered")]
