@@ -133,3 +133,16 @@ def tracking_latency(tracking: DataFrame, lookback_minutes: int = 20) -> DataFra
             .agg(F.count(F.lit(1)).alias("events"), F.avg(delay).alias("mean_delay_minutes"),
                  F.max(delay).alias("max_delay_minutes"),
                  F.count_if(delay > F.lit(float(lookback_minutes))).alias("late_events")))
+
+
+def delivered_without_dispatch(tracking: DataFrame) -> DataFrame:
+    """Orders whose first delivered event has no earlier on-the-way event (dispatched, in transit or
+    out for delivery): the steps between were never stored, as when tracking runs missed them."""
+    ts = F.col("event_timestamp")
+    per_order = tracking.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_status") == "delivered", ts)).alias("first_delivered_at"),
+        F.min(F.when(F.col("event_status").isin(ON_THE_WAY_STATUSES), ts)).alias("_first_moving"),
+        F.min("company_id").alias("company_id"))
+    gap = F.col("first_delivered_at").isNotNull() & (
+        F.col("_first_moving").isNull() | (F.col("_first_moving") >= F.col("first_delivered_at")))
+    return per_order.where(gap).select("order_id", "company_id", "first_delivered_at")

@@ -90,6 +90,11 @@ def tracking_latency(spark: SparkSession, root: str, lookback_minutes: int = 20)
     return sr.tracking_latency(_t(spark, root, "shipment_tracking"), lookback_minutes)
 
 
+def delivered_without_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered with no stored on-the-way event before the first delivery."""
+    return sr.delivered_without_dispatch(_t(spark, root, "shipment_tracking"))
+
+
 # --- order log ----------------------------------------------------------------
 
 def status_change_log(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +252,12 @@ TRACKING_LATENCY_SQL = f"""SELECT company_id, {_DATE.format('received_at')} AS d
   max((epoch_us(received_at) - epoch_us(event_timestamp)) / 60000000.0) AS max_delay_minutes,
   count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(event_timestamp)) / 60000000.0 > 20) AS late_events
 FROM shipment_tracking GROUP BY 1, 2"""
+DELIVERED_WITHOUT_DISPATCH_SQL = """SELECT order_id, company_id, first_delivered_at FROM (
+  SELECT order_id, min(company_id) AS company_id,
+    min(event_timestamp) FILTER (WHERE event_status = 'delivered') AS first_delivered_at,
+    min(event_timestamp) FILTER (WHERE event_status IN ('dispatched', 'in_transit', 'out_for_delivery')) AS moving
+  FROM shipment_tracking GROUP BY order_id)
+WHERE first_delivered_at IS NOT NULL AND (moving IS NULL OR moving >= first_delivered_at)"""
 STATUS_CHANGE_LOG_SQL = """WITH d AS (SELECT DISTINCT * FROM orders_enriched
                                       WHERE marketplace_order_id IS NOT NULL AND processed_at IS NOT NULL),
 s AS (SELECT marketplace_order_id, processed_at, order_status,
