@@ -74,8 +74,3 @@ def event_delivery_run(spark: SparkSession, root: str, url: str | None = None, h
     started = dt.datetime.now(dt.timezone.utc)
     return send_events(batches, out_path, run_id, started, url, headers)
 
-
-def delivery_summary(receipts: DataFrame) -> DataFrame:
-    """Order or event run summaries of stored receipts, by their run kind."""
-    return dl.order_delivery_summary(receipts).unionByName(
-        dl.event_delivery_summary(receipts).withColumnRenamed("total_events", "total_orders"))
