@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelgrid.operators import delivery as dl
 from parcelgrid.operators.events import batch_bodies
 from parcelgrid.plans import orders as order_plans, tracking as tracking_plans
 from parcelgrid.session import shared_work_dir, use_utc
