@@ -10,14 +10,14 @@ tombstone when the order is now rejected or has no lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from parcelgrid.functions.json import parse_object, text_struct
 from parcelgrid.operators import documents as docs
 from parcelgrid.operators import order_lines as ol
 from parcelgrid.operators.versions import latest_version
 from parcelgrid.sources.schemas import NESTED_ORDERS, ORDER_LOG
-from parcelgrid.streaming.common import append_epoch, read_epochs, read_stream, run
+from parcelgrid.streaming.common import append_epoch, read_epochs, read_stream, run, with_epoch
 
 _LOG_RANK = ["processed_at", "loaded_at"] + [f.name for f in ORDER_LOG.fields
                                               if f.name not in ("processed_at", "loaded_at")]
@@ -25,6 +25,9 @@ _NESTED_RANK = ["created_at", "customerOrderId", "orderDate"] + [f.name for f in
                                                                   if f.name not in ("created_at", "customerOrderId", "orderDate")]
 _LOG_COLS = [f.name for f in ORDER_LOG.fields]
 _NESTED_COLS = [f.name for f in NESTED_ORDERS.fields]
+# Schemas of the stream's own version tables (declared, so reading them needs no inference).
+_LOG_VERSIONS = with_epoch(T.StructType(list(ORDER_LOG.fields) + [T.StructField("_doc_id", T.StringType())]))
+_NESTED_VERSIONS = with_epoch(T.StructType(list(NESTED_ORDERS.fields) + [T.StructField("_doc_id", T.StringType())]))
 
 
 def _envelope(log: DataFrame, nested: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
         changed_log = log_document_id(batch.where(F.col("_src") == "log").select("log.*").select(*_LOG_COLS))
         changed_nested = (batch.where(F.col("_src") == "nested").select("nested.*").select(*_NESTED_COLS)
                           .withColumn("_doc_id", F.col("customerOrderId")))
-        before_log = read_epochs(spark, log_dir, before=epoch)
-        before_nested = read_epochs(spark, nested_dir, before=epoch)
+        before_log = read_epochs(spark, log_dir, _LOG_VERSIONS, before=epoch)
+        before_nested = read_epochs(spark, nested_dir, _NESTED_VERSIONS, before=epoch)
         affected = changed_log.select("_doc_id").unionByName(changed_nested.select("_doc_id"))
         if before_log is not None:
             ch = changed_log.select(F.col("marketplace_order_id").alias("_k"))
@@ -74,9 +77,9 @@ def start_order_sync_stream(spark: SparkSession, log_location: str, nested_locat
         affected = affected.where(F.col("_doc_id").isNotNull()).distinct().cache()
         append_epoch(changed_log, log_dir, epoch)
         append_epoch(changed_nested, nested_dir, epoch)
-        cur_log = _current(read_epochs(spark, log_dir, before=epoch + 1), affected, "marketplace_order_id",
+        cur_log = _current(read_epochs(spark, log_dir, _LOG_VERSIONS, before=epoch + 1), affected, "marketplace_order_id",
                            "processed_at", ["loaded_at"])
-        cur_nested = _current(read_epochs(spark, nested_dir, before=epoch + 1), affected, "purchaseOrderId",
+        cur_nested = _current(read_epochs(spark, nested_dir, _NESTED_VERSIONS, before=epoch + 1), affected, "purchaseOrderId",
                               "created_at", ["customerOrderId", "orderDate"])
         lines = ol.all_order_lines(cur_log, cur_nested, None, None, walm_tenant, marks=True)
         outcome = docs.order_outcomes(lines).join(affected, F.col("order_id") == F.col("_doc_id"), "left_semi")
