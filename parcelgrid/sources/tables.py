@@ -26,7 +26,11 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def read_order_log(spark: SparkSession, location: str) -> DataFrame:
-    """Scan the enriched order log (``orders_enriched``) at a Parquet location."""
+    """Scan the enriched order log (``orders_enriched``) at a Parquet location.
+
+    A log laid out in ``processed_date=YYYY-MM-DD`` folders (the UTC date of
+    ``processed_at``) gains that partition column, and windowed runs prune to it.
+    """
     return spark.read.schema(SCHEMAS["orders_enriched"]).parquet(location)
 
 

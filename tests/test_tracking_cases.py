@@ -137,3 +137,11 @@ def test_empty_items_give_no_lines_but_meli_tracking_is_unaffected(spark, data_d
     assert ol.meli_order_lines(order_log(spark, rows), AS_OF).count() == 0
     got = [(r.marketplace_order_id, r.event_status) for r in ev.tracking_events(_events(spark, data_dir, rows)).collect()]
     assert got == [("E", "delivered")]
+
+
+def test_zero_lookback_keeps_only_versions_at_the_run_time(spark):
+    ship = {"shipping_id": "S", "status": "shipped"}
+    rows = [log_row("AT", processed_at="2026-01-27T15:00:00Z", shipping=ship),
+            log_row("BEFORE", processed_at="2026-01-27T14:59:59.999999Z", shipping=ship)]
+    got = [r.marketplace_order_id for r in tr.meli_tracking_rows(order_log(spark, rows), AS_OF, 0).collect()]
+    assert got == ["AT"]
