@@ -38,14 +38,17 @@ def run_order_job(spark: SparkSession, root: str, out_dir: str, as_of=None, look
 
 
 def run_tracking_job(spark: SparkSession, root: str, out_dir: str, as_of=None, lookback_minutes=None,
-                     marketplaces=None, batch_size: int = ev.DEFAULT_BATCH_SIZE) -> dict:
-    """Events, rejects with reasons, requests of at most ``batch_size`` events with JSON bodies, counts."""
+                     marketplaces=None, batch_size: int = ev.DEFAULT_BATCH_SIZE, batch_by: list[str] | None = None) -> dict:
+    """Events, rejects with reasons, requests of at most ``batch_size`` events with JSON bodies, counts.
+
+    ``batch_by`` (for example ``["company_id", "marketplace"]``) keeps each request to one group.
+    """
     outcomes = tracking_plans.tracking_outcomes(spark, root, as_of, lookback_minutes, marketplaces)
     write_table(outcomes, f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     write_table(ev.tracking_events(stored), f"{out_dir}/events")
     write_table(ev.tracking_rejects(stored), f"{out_dir}/rejects")
-    batches = ev.event_batches(spark.read.parquet(f"{out_dir}/events"), batch_size)
+    batches = ev.event_batches(spark.read.parquet(f"{out_dir}/events"), batch_size, batch_by)
     write_table(ev.batch_bodies(batches), f"{out_dir}/requests")
     return ev.transform_counts(stored).first().asDict()
 
