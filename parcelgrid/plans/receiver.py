@@ -16,8 +16,9 @@ def _events(spark, root):
 
 
 def latest_receipt(spark: SparkSession, root: str):
-    """Default run time of receiver plans: the latest request's ``received_at`` (one value)."""
-    return read_table(spark, root, "inbound_events").agg(F.max("received_at")).first()[0]
+    """Default run time of receiver plans: the latest request's ``received_at``, as a scalar
+    subquery evaluated inside the plan (no separate job, nothing collected)."""
+    return read_table(spark, root, "inbound_events").select(F.max("received_at")).scalar()
 
 
 def inbound_event_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -71,7 +71,7 @@ def stuck_orders(spark: SparkSession, root: str, as_of=None, threshold_hours: fl
     """Without ``as_of``, measure against the latest stored event time."""
     tracking = _t(spark, root, "shipment_tracking")
     if as_of is None:
-        as_of = tracking.agg(F.max("event_timestamp")).first()[0]
+        as_of = tracking.select(F.max("event_timestamp")).scalar()
     return sr.stuck_orders(tracking, as_of, threshold_hours)
 
 
