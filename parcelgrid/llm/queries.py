@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, packing, quality_rules, token_files, warc)
+from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, packing, quality_rules, token_files, vector_dedup, warc)
 from parcelgrid.session import shared_work_dir
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -56,10 +57,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("refers_to").cast(kind).alias("refers_to"))
 
 
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and component by cosine."""
+    return vector_dedup.similar_vectors(_table(spark, root, "embeddings"))
+
+
 def token_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents to Arrow files, read them back and list where each document stands."""
     folder = shared_work_dir(spark, "tokens")
-    index = token_files.write_token_files(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), folder)
+    index = token_files.write_token_files(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
     return token_files.read_token_files(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -70,7 +76,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The pieces of all documents in packed token sequences."""
-    packed = packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    packed = packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
