@@ -152,7 +152,8 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     labelled = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, sample_rows / max(1, labelled.count()))
     labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    statistics = with_statistics(docs.join(labelled.select("doc_id"), "doc_id", "left_semi"))
+    # The sample is bounded, so its ids go to the texts and no text is shuffled.
+    statistics = with_statistics(docs.join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_semi"))
     sample = (statistics.where(~fails_limits()).join(labelled, "doc_id")
               .select("doc_id", (F.col("quality") == 0).alias("bad"), *[F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()])
               .toPandas().sort_values(["doc_id", *FEATURES]))
