@@ -188,8 +188,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host", "element").agg(F.count("page").alias("n")))
     seen = stored(seen.where(F.col("element").isNull() | (F.col("n") >= LEAST_PAGES)), "elements")
     of_host = seen.where("element is null").select("host", F.col("n").alias("pages"))
-    return (seen.where("element is not null").join(of_host, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("element").alias("template")))
+    return stored(seen.where("element is not null").join(of_host, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+                  .groupBy("host").agg(F.collect_list("element").alias("template")), "templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
