@@ -277,13 +277,14 @@ def spanning_roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _exact_links(docs: DataFrame, members: DataFrame, threshold: float, width: int) -> DataFrame:
     """(key, n_links, root) for each class and block pair of its group, from the full shingle sets."""
+    # Merge joins at every size: both sides grow with the documents.
     texts = docs.select("doc_id", "text").join(
-        members.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")), F.col("doc_id").eqNullSafe(F.col("_id")))
+        members.select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = texts.select("text", F.col("_key").alias("key")).mapInArrow(_member_sets(width), "key long, shingles binary")
     sizes = members.groupBy("component").agg(F.count("key").alias("count"))
     grouped = _block_pairs(members.select("key", "component", "copies").join(sizes, "component"),
                            F.when(F.col("count") <= 2 * BLOCK, F.lit(1)).otherwise(F.col("count") / BLOCK), "key")
-    return (grouped.join(sets, "key").repartition("component", "block").sortWithinPartitions("component", "block", "key")
+    return (grouped.hint("merge").join(sets, "key").repartition("component", "block").sortWithinPartitions("component", "block", "key")
             .mapInArrow(_exact(threshold), "key long, n_links long, root long"))
 
 
