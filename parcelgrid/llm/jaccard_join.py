@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.llm.components import connected_components
 from parcelgrid.llm.shingles import mixed, shingle_sets
-from parcelgrid.llm.storage import stored
+from parcelgrid.llm.storage import numbered, renamed, stored
 
 #: Min-hash tokens of a set.
 COORDINATES = 64
@@ -93,14 +93,15 @@ def without_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5,
     found = stored(similar_documents(docs, threshold, width, recall), "kept")
     heads = found.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_head")).distinct()
     ids = found.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept"))
-    rows = docs.join(ids.where("_kept"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id", "_kept")
+    own, (doc_id, text) = numbered(docs, "doc_id", "text")
+    rows = own.join(ids.where("_kept"), F.col(doc_id).eqNullSafe(F.col("_id"))).drop("_id", "_kept")
     # The texts of a repeated doc_id are told apart by their keys.
     again = rows.where("_rows > 1")
-    again = (again.mapInArrow(_with_keys(width), f"{_schema_of(again)}, _key long")
-             .join(heads, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_head"))))
-    return (rows.where("_rows = 1").select(docs.columns)
-            .unionByName(again.where("_key is not null").dropDuplicates(["_key"]).select(docs.columns))
-            .unionByName(again.where("_key is null").select(docs.columns)))
+    again = (again.mapInArrow(_with_keys(width, text), f"{_schema_of(again)}, _key long")
+             .join(heads, F.col(doc_id).eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_head"))))
+    return (renamed(rows.where("_rows = 1"), docs)
+            .unionAll(renamed(again.where("_key is not null").dropDuplicates(["_key"]), docs))
+            .unionAll(renamed(again.where("_key is null"), docs)))
 
 
 def _schema_of(df: DataFrame) -> str:
@@ -113,10 +114,10 @@ def _key(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _with_keys(width: int) -> Callable:
+def _with_keys(width: int, text: str) -> Callable:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [_key(s) for s in shingle_sets(batch.column("text").to_pylist(), width)]
+            keys = [_key(s) for s in shingle_sets(batch.column(text).to_pylist(), width)]
             yield batch.append_column("_key", pa.array(keys, pa.int64()))
     return add
 

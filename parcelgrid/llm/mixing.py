@@ -15,7 +15,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from parcelgrid.llm.storage import stored
+from parcelgrid.llm.storage import numbered, renamed, stored
 
 BLOCK_WORDS = 256
 #: Slots of an output shard.
@@ -155,8 +155,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         F.min(F.struct("number", "place")).alias("_first"),
         F.collect_list(F.struct("number", "place", "_taken", "_pieces")).alias("_rounds"))
     of_text = of_text.withColumn("_rounds", F.filter("_rounds", lambda r: (r["number"] == F.col("_first.number")) & (r["place"] == F.col("_first.place"))))
-    rows = docs.join(of_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    own, (doc_id, text) = numbered(docs, "doc_id", "text")
+    rows = own.join(of_text, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
+    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.transform("_round._pieces", lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")), "")
-    text = F.when(F.col("_round._taken") == n_words(F.col("text")), F.col("text")).otherwise(part)
-    return rows.withColumn("text", text).select(docs.columns)
+    whole = F.col("_round._taken") == n_words(F.col(text))
+    return renamed(rows.withColumn(text, F.when(whole, F.col(text)).otherwise(part)), docs)

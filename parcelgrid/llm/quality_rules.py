@@ -17,6 +17,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 from parcelgrid.llm.shingles import windows
+from parcelgrid.llm.storage import numbered, renamed
 
 #: Words of the windows whose repetition counts.
 WINDOW = 5
@@ -188,14 +189,14 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     rules = rules_from_labels(docs, labels)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    own, (text,) = numbered(docs, "text")
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema.fields)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [dict(zip(_STATISTICS, text_statistics(t), strict=True)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            yield batch.append_column("_s", pa.array(rows, pa.struct({s: pa.int64() for s in _STATISTICS})))
+            rows = np.array([text_statistics(t) for t in batch.column(text).cast(pa.binary()).to_pylist()], np.int64)
+            columns = rows.reshape(-1, len(_STATISTICS)).T
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *_STATISTICS])
 
-    measured = docs.mapInArrow(measure, f"{fields}, _s struct<{', '.join(f'{s}: bigint' for s in _STATISTICS)}>")
-    own = [F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(docs.columns)]
-    good = measured.select(*own, "_s.*").where(~fails_limits() & verdict(rules).isNull())
-    return good.select(*[F.col(f"_{k}").alias(c) for k, c in enumerate(docs.columns)])
+    measured = own.mapInArrow(measure, f"{fields}, " + ", ".join(f"{s} long" for s in _STATISTICS))
+    return renamed(measured.where(~fails_limits() & verdict(rules).isNull()), docs)

@@ -20,6 +20,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, *used: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with columns named c0, c1 and so on, which clash with no helper column, and the new names of ``used``."""
+    names = df.columns
+    return df.toDF(*[f"c{k}" for k in range(len(names))]), [f"c{names.index(u)}" for u in used]
+
+
+def renamed(df: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns c0, c1 and so on of ``df`` under the names of ``like``; other columns go."""
+    return df.select([f"c{k}" for k in range(len(like.columns))]).toDF(*like.columns)
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path on it for a URI that tasks open directly.
 
