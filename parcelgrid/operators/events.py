@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from parcelgrid.functions.text import clean_optional, is_blank
 from parcelgrid.functions.time import iso_utc
-from parcelgrid.operators.params import dimension
 from parcelgrid.operators.statuses import normalize_status
 from parcelgrid.operators.tracking_rows import TRACKING_COLUMNS
 
@@ -22,7 +21,7 @@ DEFAULT_BATCH_SIZE = 100
 
 def resolve_tenant(df: DataFrame, tenants: DataFrame, name: str = "company_id") -> DataFrame:
     """Add ``_tenant_uuid``: exact, case- and space-sensitive tenant name → UUID."""
-    dim = dimension(tenants.select(F.col("company_name").alias("_tn"), F.col("company_uuid").alias("_tenant_uuid")))
+    dim = tenants.select(F.col("company_name").alias("_tn"), F.col("company_uuid").alias("_tenant_uuid"))
     return df.join(dim, F.col(name) == F.col("_tn"), "left").drop("_tn")
 
 
@@ -127,7 +126,7 @@ def facility_couriers(cenc_rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """Courier of each CENC row's first item facility id (opt-in; courier_name is unchanged)."""
     from parcelgrid.functions.text import integer_or_null
 
-    dim = dimension(facilities.select(F.col("facility_id").alias("_fid"), F.col("courier_name").alias("facility_courier")))
+    dim = facilities.select(F.col("facility_id").alias("_fid"), F.col("courier_name").alias("facility_courier"))
     rows = cenc_rows.select("marketplace_order_id", integer_or_null(F.col("_facility_text")).alias("facility_id"))
     return rows.join(dim, F.col("facility_id") == F.col("_fid"), "left").select(
         "marketplace_order_id", "facility_id", "facility_courier")

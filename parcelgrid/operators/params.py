@@ -1,4 +1,4 @@
-"""Parameter helpers: instants as literal columns, marketplace selection, dimension joins."""
+"""Parameter helpers: instants as literal columns, marketplace selection."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 log = logging.getLogger("parcelgrid")
 
-# Largest dimension (tenants, status rules, facilities) that is broadcast to
-# every task; a larger one falls back to a shuffled join.
-DIMENSION_ROW_LIMIT = 100_000
-
 
 def instant(value) -> Column:
     """A timestamp literal from ISO text or a datetime (naive datetimes are UTC)."""
@@ -42,27 +38,3 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def dimension(df: DataFrame) -> DataFrame:
-    """Mark a small dimension table for a join.
-
-    No hint is forced: Spark broadcasts it only when its size (file statistics
-    at planning, actual bytes under adaptive execution) is below
-    ``spark.sql.autoBroadcastJoinThreshold``, and plans a sort-merge join
-    otherwise. Checking costs nothing at run time.
-    """
-    return df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Force a broadcast only after checking the table holds at most ``max_rows`` rows.
-
-    For inputs without size statistics. The check is a small Spark job.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
-    DataFrame is returned and Spark plans a shuffled join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.functions.recode import CANONICAL_STATUSES
 from parcelgrid.functions.text import trim_ws
-from parcelgrid.operators.params import dimension
 
 DEFAULT_STATUS = "pending"
 
@@ -26,10 +25,10 @@ def normalize_status(df: DataFrame, rules: DataFrame, raw: str = "event_status",
                      marketplace: str = "marketplace") -> DataFrame:
     """Add ``status`` and ``match_level`` ('marketplace', 'general' or 'default')."""
     win = winning_rules(rules)
-    by_market = dimension(win.where(F.col("marketplace").isNotNull()).select(
-        F.col("marketplace").alias("_rm"), F.col("raw_status").alias("_rr"), F.col("status").alias("_ms")))
-    general = dimension(win.where(F.col("marketplace").isNull()).select(
-        F.col("raw_status").alias("_gr"), F.col("status").alias("_gs")))
+    by_market = win.where(F.col("marketplace").isNotNull()).select(
+        F.col("marketplace").alias("_rm"), F.col("raw_status").alias("_rr"), F.col("status").alias("_ms"))
+    general = win.where(F.col("marketplace").isNull()).select(
+        F.col("raw_status").alias("_gr"), F.col("status").alias("_gs"))
     keyed = df.withColumn("_lookup", F.lower(trim_ws(F.col(raw))))
     joined = (keyed.join(by_market, (F.col(marketplace) == F.col("_rm")) & (F.col("_lookup") == F.col("_rr")), "left")
               .join(general, F.col("_lookup") == F.col("_gr"), "left"))

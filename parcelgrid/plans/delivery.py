@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from parcelgrid.operators.events import batch_bodies
 from parcelgrid.plans import orders as order_plans, tracking as tracking_plans
 from parcelgrid.session import shared_work_dir, use_utc
-from parcelgrid.sources.http_sink import AcceptAllTransport, HttpTransport, deliver
+from parcelgrid.sources.http_sink import DryRunTransport, HttpTransport, deliver
 from parcelgrid.sources.sinks import write_table
 
 ORDER_SUCCESS = {200, 201}
@@ -22,7 +22,7 @@ EVENT_SUCCESS = {200}
 
 def _transport_factory(url: str | None, headers: dict | None):
     if url is None:
-        return AcceptAllTransport
+        return DryRunTransport
     return lambda: HttpTransport(url, headers)
 
 
@@ -50,26 +50,36 @@ def send_events(batches: DataFrame, out_path: str, run_id: int, run_started_at:
     return batches.sparkSession.read.parquet(out_path)
 
 
+def _new_run(run_id: int | None) -> tuple[int, dt.datetime]:
+    """The run's id and start. Without an id, the start in microseconds, so no two runs share an idempotency key."""
+    started = dt.datetime.now(dt.timezone.utc)
+    return (int(started.timestamp() * 1_000_000) if run_id is None else run_id), started
+
+
 def order_delivery_run(spark: SparkSession, root: str, url: str | None = None, headers: dict | None = None,
-                       run_id: int = 1, as_of=None, lookback_minutes=None, walm_tenant: str | None = None,
-                       out_path: str | None = None) -> DataFrame:
+                       run_id: int | None = None, as_of=None, lookback_minutes=None, walm_tenant: str | None = None,
+                       out_path: str | None = None, concurrency: int = 8) -> DataFrame:
     """Send every order document of the window; return one receipt per attempt.
 
-    Without ``url`` the run is a dry run: an offline transport accepts every request.
+    Without ``url`` the run is a dry run, whose receipts never count as deliveries.
+    ``concurrency`` is the number of tasks that send at once.
     """
     use_utc(spark)
     payloads = order_plans.order_payloads(spark, root, as_of, lookback_minutes, walm_tenant)
     out_path = out_path or shared_work_dir(spark, "order-receipts")
-    started = dt.datetime.now(dt.timezone.utc)
-    return send_orders(payloads, out_path, run_id, started, url, headers)
+    run_id, started = _new_run(run_id)
+    return send_orders(payloads, out_path, run_id, started, url, headers, concurrency)
 
 
 def event_delivery_run(spark: SparkSession, root: str, url: str | None = None, headers: dict | None = None,
-                       run_id: int = 1, as_of=None, lookback_minutes=None, out_path: str | None = None) -> DataFrame:
-    """Send the tracking job's events in requests of at most 100; return one receipt per attempt."""
+                       run_id: int | None = None, as_of=None, lookback_minutes=None, out_path: str | None = None, concurrency: int = 8) -> DataFrame:
+    """Send the tracking job's events in requests of at most 100; return one receipt per attempt.
+
+    ``url`` and ``concurrency`` as for ``order_delivery_run``.
+    """
     use_utc(spark)
     batches = tracking_plans.event_batches(spark, root, as_of, lookback_minutes)
     out_path = out_path or shared_work_dir(spark, "event-receipts")
-    started = dt.datetime.now(dt.timezone.utc)
-    return send_events(batches, out_path, run_id, started, url, headers)
+    run_id, started = _new_run(run_id)
+    return send_events(batches, out_path, run_id, started, url, headers, concurrency)
 

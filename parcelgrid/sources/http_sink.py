@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -52,13 +53,15 @@ class HttpTransport:
             if isinstance(err.reason, TimeoutError):
                 raise TimeoutError(str(err.reason)) from err
             raise ConnectionError(str(err.reason)) from err
+        except (http.client.HTTPException, OSError) as err:  # a malformed or cut-off reply
+            raise ConnectionError(repr(err)) from err
 
 
-class AcceptAllTransport:
-    """Offline transport that accepts every request with 200 and an empty body (dry runs)."""
+class DryRunTransport:
+    """Sends nothing: every receipt has no status and the error kind ``dry_run``, so no summary counts it as delivered."""
 
-    def post(self, body: str, key: str | None = None) -> tuple[int, str]:
-        return 200, ""
+    def post(self, body: str, key: str | None = None) -> tuple[None, None]:
+        return None, None
 
 
 def _attempt_id(run_id: int, key: str, attempt: int) -> int:
@@ -75,6 +78,7 @@ def send_with_retries(transport, body: str, success: set[int], sleep: Callable[[
         status, reply, error = None, None, None
         try:
             status, reply = transport.post(body, key)
+            error = "dry_run" if status is None else None
         except TimeoutError:
             error = "timeout"
         except ConnectionError:
