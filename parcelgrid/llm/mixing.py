@@ -124,7 +124,8 @@ def mixed_pieces(placed: DataFrame, seed: int = 1) -> DataFrame:
               .withColumn("block", F.explode(F.expr(f"sequence(place div {BLOCK_WORDS}, (place + size - 1) div {BLOCK_WORDS})")))
               .withColumn("start", F.greatest(F.col("block") * BLOCK_WORDS - F.col("place"), F.lit(0)))
               .withColumn("length", F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("place"), F.col("size")) - F.col("start")))
-    return blocks.join(mix_slots(sources, seed), ["number", "block"]).select(
+    # Spark takes the slots for as small as the few sources that they unfold from; they grow with the documents.
+    return blocks.join(mix_slots(sources, seed).hint("merge"), ["number", "block"]).select(
         "shard", "slot", "round", "doc_id", "text_hash", "number", "place", "start", "length")
 
 
@@ -137,7 +138,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     """
     placed = stored(placed_documents(docs, weights, share, most), "placed")
     taken = mixed_pieces(placed, seed).groupBy("number", "place").agg(F.sum("length").alias("taken"))
-    return (placed.join(taken.withColumn("_full", F.lit(True)), (placed["number"] == taken["number"]) & (placed["place"] == taken["place"])
+    return (placed.join(taken.hint("merge"), (placed["number"] == taken["number"]) & (placed["place"] == taken["place"])
                         & (placed["size"] > 0), "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
@@ -156,7 +157,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         F.collect_list(F.struct("number", "place", "_taken", "_pieces")).alias("_rounds"))
     of_text = of_text.withColumn("_rounds", F.filter("_rounds", lambda r: (r["number"] == F.col("_first.number")) & (r["place"] == F.col("_first.place"))))
     own, (doc_id, text) = numbered(docs, "doc_id", "text")
-    rows = own.join(of_text, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
+    rows = own.join(of_text.hint("merge"), F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.transform("_round._pieces", lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")), "")
     whole = F.col("_round._taken") == n_words(F.col(text))
