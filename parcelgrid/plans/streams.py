@@ -64,7 +64,7 @@ def drop_replayed_events(spark: SparkSession, root: str, work_dir: str | None =
     use_utc(spark)
     out, ckpt = _dirs(spark, "drop-replays", work_dir)
     replays.start_drop_replayed_events(spark, table_path(root, "inbound_events"), out, ckpt, delay_minutes)
-    return replays.read_kept_events(spark, out)
+    return replays.read_kept_events(spark, out, delay_minutes)
 
 
 def status_counts_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

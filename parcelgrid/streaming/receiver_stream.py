@@ -1,13 +1,13 @@
-"""Apply inbound event requests to the stored tracking table continuously and idempotently.
-
-The stored table is a base snapshot plus an append-only change log
-(partitioned by event date): each micro-batch appends the rows it updated or
-created. The current table is the latest row per id over base and changes.
-Per micro-batch only the event dates the batch touches are read. A replayed
-micro-batch sees only changes of earlier micro-batches, so it recomputes the
-same rows; identical requests seen in earlier micro-batches are skipped.
-The micro-batch time used for ``received_at`` is the latest ``received_at`` of
-its requests.
+"""Apply inbound event requests to the stored tracking table continuously, in whatever order they arrive.
+
+Every micro-batch first stores its events in an inbox. It then settles, from all that
+the inbox holds, the requests it touched and the event keys of those requests: a request
+that turns out invalid loses what it had created or changed, and an older event that
+arrives late never overwrites a newer one. The result is appended to a change log with
+the micro-batch's id. The current table is the base snapshot with the latest change per
+row, so a repeated micro-batch changes nothing. Inbox and change log are partitioned by
+date, and a micro-batch reads only the dates between its earliest and latest event. The
+time of a micro-batch is the latest ``received_at`` of its requests.
 """
 
 from __future__ import annotations
@@ -16,59 +16,97 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelgrid.functions.time import parse_instant
 from parcelgrid.operators import inbound as ib
-from parcelgrid.sources.schemas import TRACKING_TABLE_COLUMNS
+from parcelgrid.sources.schemas import INBOUND_EVENTS, TRACKING_TABLE_COLUMNS
 from parcelgrid.streaming.common import append_epoch, read_epochs, read_stream, run
 
+_COLUMNS = [f.name for f in INBOUND_EVENTS.fields]
+_KEY = ["marketplace_order_id", "company_id", "event_status", "_event_at"]
+
+
+def current_table(base: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """The base snapshot with the latest change of each row; withdrawn changes leave the base row or none."""
+    base = base.select(*TRACKING_TABLE_COLUMNS)
+    if changes is None:
+        return base
+    values = [c for c in TRACKING_TABLE_COLUMNS if c not in ("id", "created_at")]
+    rows = (base.withColumn("_epoch", F.lit(-1).cast("bigint")).withColumn("_withdrawn", F.lit(False))
+            .unionByName(changes.select(*TRACKING_TABLE_COLUMNS, "_epoch", "_withdrawn")))
+    row = F.struct("_epoch", "_withdrawn", *values)
+    merged = rows.groupBy("id").agg(F.max(row).alias("_last"), F.max(F.when(F.col("_epoch") == -1, row)).alias("_base"),
+                                    F.min("created_at").alias("created_at"))
+    return (merged.withColumn("_row", F.when(F.col("_last._withdrawn"), F.col("_base")).otherwise(F.col("_last")))
+            .where(F.col("_row").isNotNull())
+            .select("id", "created_at", *[f"_row.{c}" for c in values]).select(*TRACKING_TABLE_COLUMNS))
+
 
-def current_table(base: DataFrame, changes: DataFrame | None, dates: DataFrame | None = None) -> DataFrame:
-    """Latest row per id over the base snapshot and the change log (optionally only some event dates)."""
-    rows = base.select(*TRACKING_TABLE_COLUMNS).withColumn("_epoch", F.lit(-1).cast("bigint"))
-    if changes is not None:
-        rows = rows.unionByName(changes.select(*TRACKING_TABLE_COLUMNS, "_epoch"))
-    if dates is not None:
-        rows = rows.join(dates, F.to_date("event_timestamp") == F.col("_d"), "left_semi")
-    pick = F.max(F.struct("_epoch", *[c for c in TRACKING_TABLE_COLUMNS if c != "id"])).alias("_r")
-    return rows.groupBy("id").agg(pick).select("id", *[f"_r.{c}" for c in TRACKING_TABLE_COLUMNS if c != "id"])
+def _between_dates(rows: DataFrame, column: str, of: DataFrame) -> DataFrame:
+    """``rows`` whose date lies in the range of dates of ``of``; the two bounds become a partition filter."""
+    low, high = of.agg(F.min(column), F.max(column)).first()
+    return rows.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
+def _settle(inbox: DataFrame, epoch: int) -> DataFrame:
+    """Whole requests that share an event key with the micro-batch's requests; ``_settled`` marks
+    the events whose key or request is complete here."""
+    batch = inbox.where(F.col("_epoch") == epoch)
+    inbox = inbox.drop("_epoch")
+    asked = batch.select("batch_id").distinct()
+    touched = _between_dates(inbox, "received_date", batch).join(asked, "batch_id", "left_semi")
+    keys = touched.select(*_KEY).dropna().distinct()
+    related = _between_dates(inbox, "event_date", touched).join(keys, _KEY, "left_semi")
+    requests = related.select("batch_id", "received_date").unionByName(touched.select("batch_id", "received_date")).distinct()
+    whole = ib.distinct_events(_between_dates(inbox, "received_date", requests)
+                               .join(requests.select("batch_id").distinct(), "batch_id", "left_semi"))
+    return (whole.join(asked.withColumn("_asked", F.lit(True)), "batch_id", "left")
+            .join(keys.withColumn("_keyed", F.lit(True)), _KEY, "left")
+            .withColumn("_settled", F.coalesce("_asked", "_keyed", F.lit(False)))
+            .select(*_COLUMNS, "_event_at", "_settled"))
 
 
 def start_receiver_ingest_stream(spark: SparkSession, inbound_location: str, orders: DataFrame, base: DataFrame,
                                  out_dir: str, checkpoint: str, trigger: str = "availableNow",
                                  max_files_per_trigger: int | None = None):
     stream = read_stream(spark, inbound_location, "inbound_events", max_files_per_trigger)
-    change_dir, seen_dir, outcome_dir = f"{out_dir}/changes", f"{out_dir}/seen", f"{out_dir}/outcomes"
+    inbox_dir, change_dir, outcome_dir = f"{out_dir}/inbox", f"{out_dir}/changes", f"{out_dir}/outcomes"
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        events = ib.distinct_events(batch).withColumn("_rd", F.to_date("received_at"))
-        seen = read_epochs(spark, seen_dir, before=epoch)
-        if seen is not None:
-            dates = events.select(F.col("_rd").alias("_sd")).distinct()
-            seen = seen.join(dates, F.col("_rd") == F.col("_sd"), "left_semi").select("batch_id", "position")
-            events = events.join(seen, ["batch_id", "position"], "left_anti")
-        events = events.drop("_rd").cache()
-        run_at = events.agg(F.max("received_at")).first()[0]
+        stamped = batch.withColumn("_event_at", parse_instant(F.col("event_timestamp")))
+        append_epoch(stamped.withColumn("received_date", F.to_date("received_at")).withColumn("event_date", F.to_date("_event_at")),
+                     inbox_dir, epoch, partition_by=["received_date", "event_date"])
+        inbox = read_epochs(spark, inbox_dir, before=epoch + 1)
+        run_at = None if inbox is None else inbox.where(F.col("_epoch") == epoch).agg(F.max("received_at")).first()[0]
         if run_at is None:
-            events.unpersist()
             return
-        dates = (events.select(F.to_date(parse_instant(F.col("event_timestamp"))).alias("_d"))
-                 .where(F.col("_d").isNotNull()).distinct())
-        stored = current_table(base, read_epochs(spark, change_dir, before=epoch), dates)
-        outcomes = ib.ingest_outcomes(events, orders, stored)
-        _, rows = ib.tracking_changes(outcomes, stored, run_at)
-        changed = rows.where("_touched").drop("_touched", "_new")
-        append_epoch(changed.withColumn("event_date", F.to_date("event_timestamp")), change_dir, epoch,
-                     partition_by=["event_date"])
+        outcomes = ib.ingest_outcomes(_settle(inbox, epoch), orders, base).where("_settled").persist()
         append_epoch(ib.receiver_ingest_run(outcomes), outcome_dir, epoch)
-        append_epoch(events.select("batch_id", "position", F.to_date("received_at").alias("_rd")), seen_dir, epoch)
-        events.unpersist()
+        _, rows = ib.tracking_changes(outcomes, base, run_at)
+        changed = rows.where("_touched").select(*TRACKING_TABLE_COLUMNS, F.lit(False).alias("_withdrawn")).persist()
+        earlier = read_epochs(spark, change_dir, before=epoch)
+        log = changed
+        if earlier is not None:
+            keys = ib.resolve_event_orders(outcomes.drop("order_ref").select(*_KEY).dropna().distinct(), orders)
+            withdrawn = (earlier.select(*TRACKING_TABLE_COLUMNS).dropDuplicates(["id"])
+                         .join(keys.select(F.col("order_ref").alias("order_id"), "event_status",
+                                           F.col("_event_at").alias("event_timestamp")), ib.EVENT_KEY, "left_semi")
+                         .join(changed.select("id"), "id", "left_anti"))
+            log = changed.unionByName(withdrawn.withColumn("_withdrawn", F.lit(True)))
+        append_epoch(log.withColumn("event_date", F.to_date("event_timestamp")), change_dir, epoch,
+                     partition_by=["event_date"])
+        changed.unpersist()
+        outcomes.unpersist()
 
     writer = stream.writeStream.foreachBatch(sink)
     return run(writer, checkpoint, trigger)
 
 
 def read_tracking_table(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    return current_table(base, read_epochs(spark, f"{out_dir}/changes")).select(*TRACKING_TABLE_COLUMNS)
+    return current_table(base, read_epochs(spark, f"{out_dir}/changes"))
 
 
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The latest outcome of every event."""
     rows = read_epochs(spark, f"{out_dir}/outcomes")
-    return None if rows is None else rows.drop("_epoch").dropDuplicates(["batch_id", "position"])
+    if rows is None:
+        return None
+    return (rows.groupBy("batch_id", "position").agg(F.max(F.struct("_epoch", "outcome", "order_ref")).alias("_r"))
+            .select("batch_id", "position", "_r.outcome", "_r.order_ref"))
