@@ -24,6 +24,8 @@ SHARD_BLOCKS = 4096
 BUCKET_ROWS = 20_000
 #: Slots that one row unfolds to.
 RUN = 65_536
+#: Such rows that a task unfolds on average.
+TASK_RUNS = 2
 
 WORD = r"[^\x20\x09-\x0D]+"
 _ROUNDS = (11, 23, 37, 41)
@@ -109,7 +111,9 @@ def mix_slots(sources: DataFrame, seed: int) -> DataFrame:
               .withColumn("_slots", F.round(F.col("target") * F.col("_blocks") / F.col("source_size")).cast("long"))
               .withColumn("_before", F.coalesce(F.sum("_slots").over(before), F.lit(0)))
               .withColumn("_all", F.sum("_slots").over(Window.partitionBy(F.lit(0)))).where("_slots > 0"))
-    runs = ranges.withColumn("_run", F.explode(F.expr(f"sequence(0L, (_slots - 1) div {RUN})"))).repartition("number", "_run")
+    runs = ranges.withColumn("_run", F.explode(F.expr(f"sequence(0L, (_slots - 1) div {RUN})")))
+    # A number of partitions of our own: by their few bytes, Spark would put all runs into one task.
+    runs = runs.repartition(math.ceil(runs.count() / TASK_RUNS) or 1, "number", "_run")
     slots = runs.withColumn("_slot", F.explode(F.expr(f"sequence(_run * {RUN}, least(_slots, (_run + 1) * {RUN}) - 1)")))
     return (slots.withColumn("_at", permuted(F.col("_before") + F.col("_slot"), F.col("_all"), F.lit(seed)))
             .select("number", permuted(F.col("_slot") % F.col("_blocks"), F.col("_blocks"), F.lit(seed + 1) + F.col("number")).alias("block"),
