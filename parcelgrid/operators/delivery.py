@@ -138,3 +138,22 @@ def delivery_error_rate(order_runs: DataFrame, event_runs: DataFrame) -> DataFra
     rate = F.when(F.col("total") > 0, F.col("failed") / F.col("total")).cast("double")
     return per.select("day", "run_kind", "total", "failed", rate.alias("error_rate"),
                       (rate < 0.01).alias("meets_target"))
+
+
+def tenant_daily_report(items: DataFrame, attempts: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Per UTC day and tenant: documents and events sent, failures of both, and the one-percent target.
+
+    Items of one request share its outcome; an event also fails when the receiver answered it with an
+    error. Events carry the tenant's UUID, which is turned into the tenant's name where one is known.
+    """
+    requests = request_outcomes(attempts).select("run_id", "request_key", "succeeded", F.to_date("run_started_at").alias("day"),
+                                                 (F.col("run_kind") == "orders").alias("_document"))
+    names = tenants.groupBy(F.col("company_uuid").alias("_uuid")).agg(F.min("company_name").alias("_name"))
+    rows = items.join(requests, ["run_id", "request_key"]).join(names, ~F.col("_document") & (F.col("company_id") == F.col("_uuid")), "left")
+    document, refused = F.col("_document"), F.coalesce(F.col("result") == "error", F.lit(False))
+    per = rows.groupBy("day", F.coalesce("_name", "company_id").alias("tenant")).agg(
+        F.count_if(document).alias("documents_sent"), F.count_if(~document).alias("events_sent"),
+        F.count_if(document & ~F.col("succeeded")).alias("documents_failed"),
+        F.count_if(~document & (~F.col("succeeded") | refused)).alias("events_failed"))
+    rate = (F.col("documents_failed") + F.col("events_failed")) / (F.col("documents_sent") + F.col("events_sent"))
+    return per.withColumn("failure_rate", rate.cast("double")).withColumn("meets_target", F.col("failure_rate") < 0.01)

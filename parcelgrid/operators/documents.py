@@ -125,3 +125,17 @@ def order_payloads(documents: DataFrame) -> DataFrame:
     """The JSON request body of each document; a NULL promise stays as JSON null."""
     body = F.to_json(F.struct(*DOCUMENT_COLUMNS), {"ignoreNullFields": "false"})
     return documents.select("order", body.alias("body"))
+
+
+def document_changes(current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Current documents that are new or differ from the previous one of their order, with ``change``.
+
+    Text compares exactly, NULL equals NULL, and the order of a SKU map's entries does not matter.
+    """
+    def content(sku):
+        return F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS if c not in ("order", "sku")], F.array_sort(F.map_entries(sku)).alias("sku"))
+
+    before = previous.select(F.col("order").alias("_order"), content(F.col("sku")).alias("_before"))
+    both = current.withColumn("_now", content(F.col("sku"))).join(before, F.col("order") == F.col("_order"), "left")
+    change = F.when(F.col("_order").isNull(), "new").when(~F.col("_now").eqNullSafe(F.col("_before")), "changed")
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(*current.columns, "change")

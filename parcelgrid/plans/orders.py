@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelgrid.operators import documents as docs
+from parcelgrid.functions.time import minus_minutes
 from parcelgrid.operators import order_lines as ol
+from parcelgrid.operators.params import instant
 from parcelgrid.operators.versions import latest_nested_versions, latest_order_versions as _latest
 from parcelgrid.plans.sql_common import (
     LATEST_CTE, LATEST_NESTED_CTE, bad_instant, bad_integer, el, integer_or_null, iso_local, items_of, js,
@@ -89,6 +91,25 @@ def order_payloads(spark: SparkSession, root: str, as_of=None, lookback_minutes=
     return docs.order_payloads(order_sync_run(spark, root, as_of, lookback_minutes, walm_tenant, marketplaces))
 
 
+def order_document_changes(spark: SparkSession, root: str, as_of=None, previous_as_of=None, lookback_minutes=None,
+                           walm_tenant: str | None = None, marketplaces=None) -> DataFrame:
+    """Documents that are new or changed since the previous run, so that only these are sent again.
+
+    The previous run is 60 minutes before ``as_of`` unless given. Without ``as_of``, both runs take the whole
+    history up to their time, the current one at the log's latest ``processed_at``.
+    """
+    use_utc(spark)
+    log, nested = read_table(spark, root, "orders_enriched"), read_table(spark, root, "raw_orders")
+    lookback = _lookback(as_of, lookback_minutes)
+    now = log.select(F.max("processed_at")).scalar() if as_of is None else instant(as_of)
+    before = minus_minutes(now, 60) if previous_as_of is None else instant(previous_as_of)
+
+    def documents(at):
+        return docs.order_documents(docs.order_outcomes(
+            ol.all_order_lines(log, nested, at, lookback, walm_tenant, marketplaces, marks=True)))
+    return docs.document_changes(documents(now), documents(before))
+
+
 def order_id_crosswalk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Tracking id (marketplace_order_id) → the order id its document uses."""
     use_utc(spark)

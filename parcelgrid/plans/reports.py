@@ -187,6 +187,11 @@ def delivery_error_rate(spark: SparkSession, root: str) -> DataFrame:
     return dl.delivery_error_rate(dl.order_delivery_summary(attempts), dl.event_delivery_summary(attempts))
 
 
+def tenant_daily_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and day: documents and events sent, failures of both, against the one-percent target."""
+    return dl.tenant_daily_report(_t(spark, root, "sent_items"), _t(spark, root, "delivery_attempts"), _t(spark, root, "tenants"))
+
+
 # ---------------------------------------------------------------------------
 # Check SQL (DuckDB) for the plans above with their default parameters.
 # ---------------------------------------------------------------------------
@@ -436,3 +441,15 @@ SELECT day, run_kind, CAST(total AS BIGINT) AS total, CAST(failed AS BIGINT) AS
   CASE WHEN total > 0 THEN failed::DOUBLE / total END AS error_rate,
   CASE WHEN total > 0 THEN failed::DOUBLE / total < 0.01 END AS meets_target
 FROM g"""
+TENANT_DAILY_DELIVERY_REPORT_SQL = f"""WITH o AS ({DELIVERY_REQUEST_OUTCOMES_SQL}),
+d AS (SELECT run_id, request_key, {_DATE.format('min(run_started_at)')} AS day FROM delivery_attempts GROUP BY ALL),
+i AS (SELECT d.day, s.result, o.succeeded, o.run_kind = 'orders' AS document,
+  CASE WHEN o.run_kind = 'orders' THEN s.company_id
+       ELSE coalesce((SELECT min(company_name) FROM tenants WHERE company_uuid = s.company_id), s.company_id) END AS tenant
+  FROM sent_items s JOIN o USING (run_id, request_key) JOIN d USING (run_id, request_key)),
+c AS (SELECT day, tenant, count(*) FILTER (document) AS documents_sent, count(*) FILTER (NOT document) AS events_sent,
+  count(*) FILTER (document AND NOT succeeded) AS documents_failed,
+  count(*) FILTER (NOT document AND (NOT succeeded OR result IS NOT DISTINCT FROM 'error')) AS events_failed
+  FROM i GROUP BY day, tenant)
+SELECT *, (documents_failed + events_failed) / (documents_sent + events_sent)::DOUBLE AS failure_rate,
+  (documents_failed + events_failed) / (documents_sent + events_sent)::DOUBLE < 0.01 AS meets_target FROM c"""

@@ -48,6 +48,11 @@ DELIVERY_ATTEMPTS = _struct(
     ("event_count", I), ("body", S),
 )
 
+SENT_ITEMS = _struct(
+    ("item_id", L), ("run_id", L), ("request_key", S), ("position", I), ("marketplace_order_id", S),
+    ("company_id", S), ("event_status", S), ("event_timestamp", TS), ("result", S),
+)
+
 SCHEMAS = {
     "orders_enriched": ORDER_LOG,
     "raw_orders": NESTED_ORDERS,
@@ -58,6 +63,7 @@ SCHEMAS = {
     "shipment_tracking": SHIPMENT_TRACKING,
     "inbound_events": INBOUND_EVENTS,
     "delivery_attempts": DELIVERY_ATTEMPTS,
+    "sent_items": SENT_ITEMS,
 }
 
 TRACKING_TABLE_COLUMNS = [f.name for f in SHIPMENT_TRACKING.fields]

@@ -11,7 +11,7 @@ import datetime as dt
 import os
 
 TABLES = ["orders_enriched", "raw_orders", "tenants", "status_rules", "facilities", "receiver_orders",
-          "shipment_tracking", "inbound_events", "delivery_attempts"]
+          "shipment_tracking", "inbound_events", "delivery_attempts", "sent_items"]
 
 
 def duckdb_rows(sql: str, root: str):
