@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers; then it starts anew.
+#: Words, and parts of words, that a worker remembers; then it starts anew.
 REMEMBERED = 1_000_000
 #: Bytes of text that are encoded together.
 TOGETHER = 8_000_000
@@ -54,11 +54,13 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
         alone = [i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         self.spaced = self.tokenizer.encode("a b", add_special_tokens=False).ids != alone
+        self.parts: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.words: dict[str, int] = {}
-        self.parts: dict[str, np.ndarray] = {}
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
         self.odd = np.zeros(0, bool)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
         self.starts = self.sizes
@@ -75,7 +77,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         texts = [w[1:] if w[:1] == " " else f" {w}" for w in words] if self.spaced else words
-        cut = [[t] if _WHOLE.search(t) else _PARTS.findall(t) for t in texts]
+        cut = [[t] if t.isalpha() or _WHOLE.search(t) else _PARTS.findall(t) for t in texts]
         if self.spaced:  # the space belongs to the letters after it
             cut = [[" " + c[1], *c[2:]] if len(c) > 1 and c[0] == " " else c for c in cut]
         new = [p for p in dict.fromkeys(p for c in cut for p in c) if p not in self.parts]
@@ -116,8 +118,8 @@ class WordEncoder:
         counts = words.value_lengths().to_numpy(zero_copy_only=False)
         firsts = np.cumsum(counts) - counts
         own = flat.dictionary_encode()
-        known = own.dictionary.to_pylist()
-        openers = [f" {w}" for w in flat.take(pa.array(firsts)).to_pylist()] if self.spaced else []
+        known = own.dictionary.to_numpy(zero_copy_only=False).tolist()
+        openers = [f" {w}" for w in flat.take(pa.array(firsts)).to_numpy(zero_copy_only=False)] if self.spaced else []
         codes = self._codes(known + openers)
         found = codes[: len(known)][own.indices.to_numpy()]
         if self.spaced:
