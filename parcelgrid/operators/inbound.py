@@ -106,16 +106,29 @@ def _apply_order() -> Column:
     return F.struct("received_at", "batch_id", "position")
 
 
+def _with_event_date(tracking: DataFrame) -> DataFrame:
+    """``tracking`` with ``_event_date``: its partition column ``event_date`` where the table has one."""
+    return tracking.withColumn("_event_date", F.col("event_date") if "event_date" in tracking.columns else F.to_date("event_timestamp"))
+
+
+def _stored_on(tracking: DataFrame, dates: DataFrame) -> DataFrame:
+    """Stored rows of the event dates in ``dates`` (``_d``).
+
+    A table partitioned by ``event_date`` is read only between the first and the last of them.
+    """
+    stored = _with_event_date(tracking)
+    if "event_date" in tracking.columns:
+        stored = stored.where(F.col("_event_date").between(dates.select(F.min("_d")).scalar(), dates.select(F.max("_d")).scalar()))
+    return stored.join(dates, F.col("_event_date") == F.col("_d"), "left_semi")
+
+
 def stored_keys(tracking: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Distinct event keys of the stored table, with their event date.
 
     With ``dates`` (a small frame of ``_d`` event dates), only stored rows of those
-    dates are read: on a table partitioned by event date the semi join prunes the
-    scan to the touched partitions.
+    dates count.
     """
-    stored = tracking.withColumn("_event_date", F.to_date("event_timestamp"))
-    if dates is not None:
-        stored = stored.join(dates, F.col("_event_date") == F.col("_d"), "left_semi")
+    stored = _with_event_date(tracking) if dates is None else _stored_on(tracking, dates)
     return stored.select(*EVENT_KEY, "_event_date").distinct().withColumn("_stored", F.lit(True))
 
 
@@ -197,11 +210,11 @@ def tracking_changes(outcomes: DataFrame, tracking: DataFrame, as_of):
                     F.min(F.struct(F.col("_order").alias("o"), F.col("company_id").alias("v"))).alias("_creator"),
                     *last)
                .withColumn("_k_date", F.to_date("_k_ts")))
+    # Always small enough to broadcast: there are fewer than four million dates.
     touched = F.broadcast(outcomes.where(F.col("outcome").isin("created", "updated"))
                           .select(F.to_date(parse_instant(F.col("event_timestamp"))).alias("_d")).distinct())
-    stored = tracking.withColumn("_event_date", F.to_date("event_timestamp"))
-    untouched = stored.join(touched, F.col("_event_date") == F.col("_d"), "left_anti")
-    hit = stored.join(touched, F.col("_event_date") == F.col("_d"), "left_semi")
+    untouched = _with_event_date(tracking).join(touched, F.col("_event_date") == F.col("_d"), "left_anti")
+    hit = _stored_on(tracking, touched)
     j = hit.join(per_key, (F.col("order_id") == F.col("_k_ref")) & (F.col("event_status") == F.col("_k_status"))
                  & (F.col("event_timestamp") == F.col("_k_ts")) & (F.col("_event_date") == F.col("_k_date")), "full_outer")
     is_new = F.col("id").isNull()

@@ -17,21 +17,28 @@ from parcelgrid.session import checkpoint_dir
 _LOW_BITS = (1 << 33) - 1
 
 
+def _in_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted over range partitions and kept so, with ``_part`` and ``_mid`` (ascending over all rows)."""
+    checkpoint_dir(df.sparkSession)
+    return (df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+            .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+
+
+def _earlier(window_function: Column) -> Column:
+    """A window function over all earlier partitions, for frames with one row per partition."""
+    return window_function.over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _rank() -> Column:
+    return F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1
+
+
 def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     """``df`` with ``_rank`` (1-based) in the order given by ``order`` (a total order)."""
-    checkpoint_dir(df.sparkSession)
-    tagged = (df.orderBy(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset")))
-    return (tagged.join(offsets, part == F.col("_part"))
-            .withColumn("_rank", F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
-            .drop("_mid", "_part", "_offset"))
+    tagged = _in_order(df, order)
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = F.broadcast(counts.select("_part", F.coalesce(_earlier(F.sum("_n")), F.lit(0)).alias("_offset")))
+    return tagged.join(offsets, "_part").withColumn("_rank", _rank()).drop("_mid", "_part", "_offset")
 
 
 def sequence_within(df: DataFrame, key, order: list[Column], carry: list[str]) -> DataFrame:
@@ -39,20 +46,28 @@ def sequence_within(df: DataFrame, key, order: list[Column], carry: list[str]) -
     attach the previous row's ``carry`` columns.
 
     Adds ``_seq`` (1-based within the key) and ``_prev_<c>`` (NULL for the first
-    row of a key). Built on ``global_rank`` and equi joins on the unique rank, so
-    a key holding a large share of all rows is still spread over many tasks,
-    unlike a window partitioned by the key.
+    row of a key). Windows run over the range partitions, never over a key: what
+    a partition needs from earlier ones (the row before it, and where its first
+    key began) is one row per partition. A key holding a large share of all rows
+    is therefore spread over many tasks.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranked = global_rank(df, [*[F.col(k).asc_nulls_first() for k in keys], *order])
-    firsts = ranked.groupBy(*[F.col(k).alias(f"_fk{i}") for i, k in enumerate(keys)]).agg(F.min("_rank").alias("_first"))
-    cond = None
+    tagged = _in_order(df, [*[F.col(k).asc_nulls_first() for k in keys], *order])
+    own = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(keys)], *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
+    parts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.max_by(own, "_mid").alias("_end"))
+    parts = F.broadcast(parts.select("_part", F.coalesce(_earlier(F.sum("_n")), F.lit(0)).alias("_offset"),
+                                     F.lag("_end").over(Window.orderBy("_part")).alias("_before")))
+    here = Window.partitionBy("_part").orderBy("_mid")
+    rows = (tagged.join(parts, "_part").withColumn("_rank", _rank())
+            .withColumn("_prev", F.coalesce(F.lag(own).over(here), F.col("_before"))))
+    same_key = F.col("_prev").isNotNull()
     for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_fk{i}"))
-        cond = c if cond is None else cond & c
-    prev = ranked.select((F.col("_rank") + 1).alias("_rank"), *[F.col(c).alias(f"_prev_{c}") for c in carry])
-    joined = ranked.join(firsts, cond).drop(*[f"_fk{i}" for i in range(len(keys))]).join(prev, "_rank", "left")
-    out = joined.withColumn("_seq", F.col("_rank") - F.col("_first") + 1)
-    for c in carry:
-        out = out.withColumn(f"_prev_{c}", F.when(F.col("_seq") > 1, F.col(f"_prev_{c}")))
-    return out.drop("_first")
+        same_key &= F.col(k).eqNullSafe(F.col(f"_prev.k{i}"))
+    rows = rows.withColumn("_start", F.when(~same_key, F.col("_rank")))
+    begun = rows.groupBy("_part").agg(F.max("_start").alias("_s"))
+    begun = F.broadcast(begun.select("_part", _earlier(F.max("_s")).alias("_begun")))
+    first = F.coalesce(F.max("_start").over(here), F.col("_begun"))
+    out = rows.join(begun, "_part").withColumn("_seq", F.col("_rank") - first + 1)
+    for i, c in enumerate(carry):
+        out = out.withColumn(f"_prev_{c}", F.when(F.col("_start").isNull(), F.col(f"_prev.c{i}")))
+    return out.drop("_mid", "_part", "_offset", "_before", "_prev", "_start", "_begun")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession, functions as F
 
+from parcelgrid.operators import delivery as dl
 from parcelgrid.operators import documents as docs
 from parcelgrid.operators import events as ev
 from parcelgrid.operators import inbound as ib
 from parcelgrid.operators import log_reports as lr
 from parcelgrid.operators import stored as sr
-from parcelgrid.plans import orders as order_plans, receiver as receiver_plans, tracking as tracking_plans
+from parcelgrid.plans import delivery, orders as order_plans, receiver as receiver_plans, tracking as tracking_plans
 from parcelgrid.session import use_utc
 from parcelgrid.sources.sinks import write_snapshot, write_table
 from parcelgrid.sources.tables import read_table
@@ -53,6 +54,29 @@ def run_tracking_job(spark: SparkSession, root: str, out_dir: str, as_of=None, l
     return ev.transform_counts(stored).first().asDict()
 
 
+def run_order_delivery(spark: SparkSession, root: str, out_dir: str, url: str | None = None, headers: dict | None = None,
+                       **options) -> dict:
+    """Send the window's documents, keep a receipt of every attempt, and write and return the run's summary.
+
+    ``options`` go to ``delivery.order_delivery_run``. A run without documents has an empty summary.
+    """
+    receipts = delivery.order_delivery_run(spark, root, url, headers, out_path=f"{out_dir}/receipts", **options)
+    return _keep_summary(spark, dl.order_delivery_summary(receipts), out_dir)
+
+
+def run_event_delivery(spark: SparkSession, root: str, out_dir: str, url: str | None = None, headers: dict | None = None,
+                       **options) -> dict:
+    """The same for the window's tracking events, in requests of at most 100."""
+    receipts = delivery.event_delivery_run(spark, root, url, headers, out_path=f"{out_dir}/receipts", **options)
+    return _keep_summary(spark, dl.event_delivery_summary(receipts), out_dir)
+
+
+def _keep_summary(spark: SparkSession, summary, out_dir: str) -> dict:
+    write_table(summary, f"{out_dir}/summary")
+    run = spark.read.parquet(f"{out_dir}/summary").first()
+    return run.asDict() if run else {}
+
+
 def run_receiver_job(spark: SparkSession, root: str, out_dir: str, as_of=None) -> dict:
     """Validate requests before any write, quarantine invalid ones, write the new tracking snapshot
     (partitioned by event date) and the per-request responses."""

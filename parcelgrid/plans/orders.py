@@ -113,15 +113,15 @@ def order_document_changes(spark: SparkSession, root: str, as_of=None, previous_
 def order_id_crosswalk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Tracking id (marketplace_order_id) → the order id its document uses."""
     use_utc(spark)
-    latest = _latest(read_table(spark, root, "orders_enriched"), as_of)
-    nested = latest_nested_versions(read_table(spark, root, "raw_orders"), as_of)
-    return order_crosswalk(latest, nested)
+    return order_crosswalk(read_table(spark, root, "orders_enriched"), read_table(spark, root, "raw_orders"), as_of)
 
 
-def order_crosswalk(latest: DataFrame, nested_latest: DataFrame) -> DataFrame:
+def order_crosswalk(log: DataFrame, nested: DataFrame, as_of=None) -> DataFrame:
     """Tracking id (marketplace_order_id) → the order id its document uses, from newest versions."""
     from parcelgrid.functions.json import parse_object, text_struct
 
+    latest = _latest(log, as_of, ["marketplace_order_id", "marketplace", "custom_fields"])
+    nested_latest = latest_nested_versions(nested, as_of, ["purchaseOrderId", "customerOrderId"])
     rows = latest.where(F.col("marketplace_order_id").isNotNull()
                         & F.col("marketplace").isin("MELI", "FALA", "WALM", "CENC"))
     cf = parse_object(F.col("custom_fields"), text_struct("pack_id", "order_number"))

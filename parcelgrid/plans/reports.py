@@ -12,7 +12,6 @@ from parcelgrid.operators import stored as sr
 from parcelgrid.operators.order_lines import all_order_lines
 from parcelgrid.operators.versions import latest_order_versions
 from parcelgrid.plans.orders import order_crosswalk
-from parcelgrid.operators.versions import latest_nested_versions
 from parcelgrid.plans.sql_common import LATEST_CTE, ws_trim
 from parcelgrid.session import use_utc
 from parcelgrid.sources.tables import read_table
@@ -124,13 +123,14 @@ def order_log_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def unmapped_tenants(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Tenant names of the log without a UUID, with their order count and a likely match."""
-    return lr.unmapped_tenants(latest_order_versions(_t(spark, root, "orders_enriched"), as_of), _t(spark, root, "tenants"))
+    return lr.unmapped_tenants(latest_order_versions(_t(spark, root, "orders_enriched"), as_of, ["marketplace_order_id", "company_id"]),
+                               _t(spark, root, "tenants"))
 
 
 def order_tracking_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each newest order version: unmapped tenant, not registered, no events, or tracked."""
-    return lr.order_tracking_reconciliation(latest_order_versions(_t(spark, root, "orders_enriched"), as_of),
-                                            _t(spark, root, "tenants"), _t(spark, root, "receiver_orders"),
+    latest = latest_order_versions(_t(spark, root, "orders_enriched"), as_of, ["marketplace_order_id", "marketplace", "company_id"])
+    return lr.order_tracking_reconciliation(latest, _t(spark, root, "tenants"), _t(spark, root, "receiver_orders"),
                                             _t(spark, root, "shipment_tracking"))
 
 
@@ -145,7 +145,7 @@ def delivery_facts(spark: SparkSession, root: str, as_of=None, walm_tenant: str
     """Per delivered marketplace order: marketplace, courier, delivery time, promise and creation."""
     log, nested = _t(spark, root, "orders_enriched"), _t(spark, root, "raw_orders")
     lines = all_order_lines(log, nested, as_of, None, walm_tenant)
-    cross = order_crosswalk(latest_order_versions(log, as_of), latest_nested_versions(nested, as_of))
+    cross = order_crosswalk(log, nested, as_of)
     return dm.delivered_vs_promise(cross, lines, _t(spark, root, "receiver_orders"), _t(spark, root, "shipment_tracking"))
 
 

@@ -59,3 +59,14 @@ def test_receiver_job_writes_a_snapshot_by_event_date(spark, data_dir):
     snapshot = spark.read.parquet(f"{out}/shipment_tracking")
     assert "event_date" in snapshot.columns
     assert snapshot.where(F.col("event_date") != F.to_date("event_timestamp")).count() == 0
+
+
+def test_delivery_jobs_send_and_report(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="delivery-job-")
+    sent = jobs.run_order_delivery(spark, root, f"{out}/orders")  # without a URL, nothing counts as delivered
+    assert sent["total_orders"] > 0 and sent["successful"] == 0 and sent["failed"] == sent["total_orders"]
+    assert spark.read.parquet(f"{out}/orders/summary").count() == 1
+    events = jobs.run_event_delivery(spark, root, f"{out}/events")
+    assert events["total_events"] > 0 and events["successful"] == 0
+    assert jobs.run_order_delivery(spark, root, f"{out}/none", as_of="2020-01-01T00:00:00Z") == {}

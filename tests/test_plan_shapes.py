@@ -41,3 +41,29 @@ def test_log_partitioned_by_processing_date_prunes_folders(spark, data_dir):
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "processed_date" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, all_tracking_rows(log, as_of, 20).collect()))
+
+
+def test_crosswalk_reads_no_item_lists(spark, data_dir):
+    plan = _plan(orders.order_id_crosswalk(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema" in plan and "items:" not in plan and "shipping_info" not in plan
+
+
+def test_ingest_prunes_a_stored_table_partitioned_by_event_date(spark, data_dir):
+    import tempfile
+
+    from parcelgrid.operators import inbound as ib
+    from parcelgrid.sources.sinks import write_snapshot
+    from parcelgrid.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    stored = read_table(spark, root, "shipment_tracking")
+    lake = tempfile.mkdtemp(prefix="tracking-by-date-")
+    write_snapshot(stored, f"{lake}/shipment_tracking.parquet", date_of="event_timestamp")
+    by_date = read_table(spark, lake, "shipment_tracking")
+    events = ib.distinct_events(read_table(spark, root, "inbound_events"))
+    register = read_table(spark, root, "receiver_orders")
+    pruned = ib.ingest_outcomes(events, register, by_date)
+    filters = [part.split("]", 1)[0] for part in _plan(pruned).split("PartitionFilters: [")[1:]]
+    assert any("event_date" in f and "ubquery" in f for f in filters)
+    tables = [ib.tracking_upsert(ib.ingest_outcomes(events, register, t), t, "2026-05-01T00:00:00Z") for t in (stored, by_date)]
+    assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()
