@@ -13,7 +13,7 @@ from parcelgrid.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language; fill in missing languages."""
+    """Give each document the main language of its text; drop documents that are in no language."""
     return language_id.with_known_language(docs, language_id.learn_languages(docs))
 
 

@@ -121,9 +121,9 @@ def _identify(model) -> Callable:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without texts that have no letter, which are in no language.
+    """``docs`` with the main language of each text's mixture in ``lang``, whatever stood there before.
 
-    Where ``lang`` is null, the main language found takes its place. All columns are kept.
+    Texts that have no letter are in no language and are dropped. All columns are kept. A model without languages leaves ``lang`` null.
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -131,8 +131,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            langs = [lang or next(iter(shared.value.mixture(text)), None)
-                     for text, lang in zip(texts, batch.column("lang").to_pylist(), strict=True)]
+            langs = [next(iter(shared.value.mixture(text)), None) for text in texts]
             at = batch.schema.get_field_index("lang")
             yield batch.set_column(at, batch.schema.field(at), pa.array(langs, batch.schema.field(at).type)).filter(
                 pa.array([bool(_LETTER.search(t or "")) for t in texts], pa.bool_()))

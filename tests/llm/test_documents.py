@@ -107,6 +107,16 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.with_known_language(frame, model).count() == 40
 
 
+def test_wrong_and_missing_languages_are_replaced(spark):
+    english, german = "the house and the river with that stone".split(), "der hund und die katze nicht schön auf".split()
+    texts = [" ".join(some_words(k, 40, english if k % 2 else german)) for k in range(40)]
+    frame = spark.createDataFrame(rows(*texts, langs=("de", "en")), SCHEMA)
+    odd = spark.createDataFrame(rows(texts[1], texts[2], texts[3], "12 !", None, langs=("de", "en", None)), SCHEMA)
+    kept = language_id.with_known_language(odd, language_id.learn_languages(frame))
+    assert kept.columns == odd.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {0: "en", 1: "de", 2: "en"}
+
+
 def test_text_statistics_and_rules(spark):
     assert quality_rules.text_statistics("a b c d e f a b c d e\n x é#\n x é#".encode())[:5] == (15, 17, 2, 1, 10)
     assert set(quality_rules.text_statistics(None)) == {0}
