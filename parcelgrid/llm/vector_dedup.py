@@ -102,15 +102,19 @@ def _query(folder: str, dimensions: int, floor: float) -> Callable:
         """(key, links, root) of all classes that the batch's links touch."""
         own = batch.column("key").to_numpy()
         queries = _unit(_matrix(batch.column("embedding"), dimensions))
-        q, at = graph.within(queries.astype(np.float32), floor - 1e-5)
-        near = np.concatenate([np.einsum("ij,ij->i", queries[q[i: i + 50_000]], exact[at[i: i + 50_000]]) for i in range(0, len(q), 50_000)] or [np.zeros(0)])
-        true = (near >= floor) & (own[q] != keys[at])
-        q, at = q[true], at[true]
-        touched, place = np.unique(np.concatenate([own[q], keys[at]]), return_inverse=True)
-        roots = touched[spanning_roots(len(touched), place[: len(q)], place[len(q):])]
-        counts = np.zeros(len(touched), np.int64)
-        np.add.at(counts, place[: len(q)], copies[at])
-        return touched, counts, roots
+        counts = np.zeros(len(own), np.int64)
+        touched = roots = np.zeros(0, np.int64)
+        for q, at in graph.within(queries.astype(np.float32), floor - 1e-5):
+            near = np.concatenate([np.einsum("ij,ij->i", queries[q[i: i + 50_000]], exact[at[i: i + 50_000]]) for i in range(0, len(q), 50_000)])
+            true = (near >= floor) & (own[q] != keys[at])
+            q, at = q[true], at[true]
+            np.add.at(counts, q, copies[at])
+            ends, place = np.unique(np.concatenate([touched, own[q], roots, keys[at]]), return_inverse=True)
+            touched, roots = ends, ends[spanning_roots(len(ends), *np.split(place, 2))]
+        linked = counts > 0
+        totals = np.zeros(len(touched), np.int64)
+        totals[np.searchsorted(touched, own[linked])] = counts[linked]
+        return touched, totals, roots
 
     def query(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = file_system(folder)

@@ -7,6 +7,7 @@ to it. Searches run in lockstep over arrays, one row per query.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from io import BytesIO
 
 import numpy as np
@@ -17,6 +18,8 @@ LINKS, LAYER = 24, 16
 TOGETHER = 1024
 #: Beam while building, and at the first audit.
 BEAM = 48
+#: Links that a walk follows at a time.
+WALK = 1 << 21
 
 
 class VectorGraph:
@@ -135,23 +138,30 @@ class VectorGraph:
                 places = np.where(sims > -2, places, 0)
         return places, sims, seen
 
-    def within(self, queries: np.ndarray, floor: float, slack: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, queries: np.ndarray, floor: float, slack: float = 0.05) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs (query, place) with a similarity of at least ``floor``: the beam's finds, and all that links lead to from there.
 
-        However many vectors are that near, the walk goes on until no link leads to another one.
+        However many vectors are that near, the walk goes on until no link leads to another one. It follows about ``WALK`` links
+        at a time, always from its latest finds. These are in the order of the queries, so a walk that grows goes on with few
+        queries while the others wait, and what waits stays small. Each pair comes once.
         """
         places, sims, seen = self._search(queries, 0, self.beam, len(self.vectors))
         q, c = np.nonzero(sims >= floor - slack)
-        at, value = places[q, c], sims[q, c]
-        found = []
+        waiting = [(q, places[q, c], sims[q, c])]
         seen[:, :-1] = False
-        seen[q, at] = True
-        while len(q):
-            hit = value >= floor
-            found.append((q[hit], at[hit]))
+        seen[q, places[q, c]] = True
+        while waiting:
+            q, at, value = waiting.pop()
             sizes = self.starts[at + 1] - self.starts[at]
+            cut = max(1, int(np.searchsorted(np.cumsum(sizes), WALK, side="right")))
+            if cut < len(q):
+                waiting.append((q[cut:], at[cut:], value[cut:]))
+                q, at, value, sizes = q[:cut], at[:cut], value[:cut], sizes[:cut]
+            hit = value >= floor
+            if hit.any():
+                yield q[hit], at[hit]
             ends = np.cumsum(sizes)
-            at = self.around[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+            at = self.around[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(sizes.sum())]
             q = np.repeat(q, sizes)
             fresh = ~seen[q, at]
             pairs = np.unique(q[fresh].astype(np.int64) * len(self.vectors) + at[fresh])
@@ -160,17 +170,15 @@ class VectorGraph:
             value = np.concatenate([np.einsum("ij,ij->i", self.vectors[at[i: i + 100_000]], queries[q[i: i + 100_000]])
                                     for i in range(0, len(q), 100_000)] or [np.zeros(0)])
             near_enough = value >= floor - slack
-            q, at, value = q[near_enough], at[near_enough], value[near_enough]
-        if not found:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            if near_enough.any():
+                waiting.append((q[near_enough], at[near_enough], value[near_enough]))
 
     def widen(self, floor: float, recall: float, sample: int = 1024) -> float:
         """Double the beam until the graph finds this share of the pairs that brute force finds for a sample of its vectors."""
         queries = self.vectors[:: max(1, len(self.vectors) // sample)]
         true = sum(int((queries[i: i + 256] @ self.vectors.T >= floor).sum()) for i in range(0, len(queries), 256))
         while True:
-            found = sum(len(self.within(queries[i: i + TOGETHER], floor)[0]) for i in range(0, len(queries), TOGETHER))
+            found = sum(len(q) for i in range(0, len(queries), TOGETHER) for q, _ in self.within(queries[i: i + TOGETHER], floor))
             if found >= recall * true or self.beam >= len(self.vectors):
                 return found / max(1, true)
             self.beam *= 2

@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import numpy as np
 
-from parcelgrid.llm import html_extraction, vector_dedup, warc
+from parcelgrid.llm import html_extraction, vector_dedup, vector_graph, warc
 from parcelgrid.session import shared_work_dir
 
 PAGES = "page_id long, url string, html string, extra int"
@@ -56,3 +56,17 @@ def test_vector_links_equal_brute_force(spark):
     reach = np.linalg.matrix_power(near.astype(float), 8) > 0
     assert [found[i].component_id for i in range(400)] == reach.argmax(axis=1).tolist()
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(400, 406))
+
+
+def test_large_group_is_walked_in_small_steps(monkeypatch):
+    monkeypatch.setattr(vector_graph, "WALK", 2000)
+    draw = np.random.default_rng(5)
+    vectors = np.vstack([draw.normal(size=16) + draw.normal(size=(1500, 16)) * 0.05, draw.normal(size=(500, 16))])
+    vectors = draw.permutation(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    steps = list(vector_graph.VectorGraph(vectors).within(vectors[:300], 0.95))
+    assert max(len(q) for q, _ in steps) <= 2000
+    found = np.zeros((300, 2000), int)
+    for q, at in steps:
+        np.add.at(found, (q, at), 1)
+    sims = vectors[:300] @ vectors.T
+    assert found.max() == 1 and (found[sims >= 0.95 + 1e-5] == 1).all() and not found[sims < 0.95 - 1e-5].any()
