@@ -14,6 +14,7 @@ from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.llm.components import connected_components
@@ -26,8 +27,10 @@ from parcelgrid.session import shared_work_dir
 SHARD_ROWS, LEAST_SHARDS = 200_000, 8
 #: Vectors that query a shard in one task.
 BLOCK_ROWS = 50_000
-#: Share of brute-force pairs that each graph must find on its sample.
+#: Share of its brute-force links that a query must find in each graph, on average over a sample.
 RECALL = 0.995
+#: About how many vectors of all shards test the graphs of the other shards.
+GUESTS = 1024
 
 
 def similar_vectors(vectors: DataFrame, floor: float = 0.95) -> DataFrame:
@@ -46,7 +49,10 @@ def similar_vectors(vectors: DataFrame, floor: float = 0.95) -> DataFrame:
     shards = max(LEAST_SHARDS, math.ceil(size[0] / SHARD_ROWS))
     blocks = max(1, math.ceil(size[0] / BLOCK_ROWS))
     folder = shared_work_dir(vectors.sparkSession, "graphs")
-    files = stored(classes.withColumn("shard", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(shards)).cast("int"))
+    homes = classes.withColumn("home", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(shards)).cast("int"))
+    guests = (homes.where(F.pmod(F.xxhash64("key", F.lit(3)), F.lit(math.ceil(size[0] / GUESTS) or 1)) == 0)
+              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where("shard <> home"))
+    files = stored(homes.withColumn("shard", F.col("home")).unionByName(guests)
                    .groupBy("shard").applyInArrow(_build(folder, size[1] or 0, floor), "shard int, file string"), "shards")
     graphs = F.explode(F.array(*[F.lit(r.file) for r in files.orderBy("shard").select("file").toLocalIterator()] or [F.lit("")]))
     queries = (classes.select("key", "copies", "embedding", F.pmod(F.xxhash64("key", F.lit(2)), F.lit(blocks)).alias("block"), graphs.alias("file"))
@@ -78,13 +84,20 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _build(folder: str, dimensions: int, floor: float) -> Callable:
-    """Build the graph of a shard, widen its beam until it finds enough, and write it with its keys and copies."""
+    """Build the graph of a shard, widen its beam until it finds enough, and write it with its keys and copies.
+
+    Vectors whose home is another shard only test the graph.
+    """
     def build(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        at_home = pc.equal(table.column("home"), table.column("shard"))
+        guests, table = table.filter(pc.invert(at_home)).combine_chunks(), table.filter(at_home).combine_chunks()
+        if not len(table):
+            return pa.table({"shard": pa.array([], pa.int32()), "file": pa.array([], pa.string())})
         order = np.random.default_rng(1).permutation(np.argsort(table.column("key").to_numpy()))
         exact = _unit(_matrix(table.column("embedding").combine_chunks(), dimensions))[order]
         graph = VectorGraph(exact.astype(np.float32))
-        graph.widen(floor, RECALL)
+        others = _unit(_matrix(guests.column("embedding").combine_chunks(), dimensions)).astype(np.float32) if len(guests) else None
+        graph.widen(floor, RECALL, others)
         store, path = file_system(folder)
         store.create_dir(path)
         name = uuid.uuid4().hex

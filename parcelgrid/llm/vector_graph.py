@@ -18,6 +18,8 @@ LINKS, LAYER = 24, 16
 TOGETHER = 1024
 #: Beam while building, and at the first audit.
 BEAM = 48
+#: Places in the beams of all queries that are searched together.
+BEAMS = 1 << 20
 #: Links that a walk follows at a time.
 WALK = 1 << 21
 
@@ -145,6 +147,11 @@ class VectorGraph:
         at a time, always from its latest finds. These are in the order of the queries, so a walk that grows goes on with few
         queries while the others wait, and what waits stays small. Each pair comes once.
         """
+        together = max(1, BEAMS // self.beam)
+        if len(queries) > together:
+            for i in range(0, len(queries), together):
+                yield from ((q + i, at) for q, at in self.within(queries[i: i + together], floor, slack))
+            return
         places, sims, seen = self._search(queries, 0, self.beam, len(self.vectors))
         q, c = np.nonzero(sims >= floor - slack)
         waiting = [(q, places[q, c], sims[q, c])]
@@ -173,12 +180,42 @@ class VectorGraph:
             if near_enough.any():
                 waiting.append((q[near_enough], at[near_enough], value[near_enough]))
 
-    def widen(self, floor: float, recall: float, sample: int = 1024) -> float:
-        """Double the beam until the graph finds this share of the pairs that brute force finds for a sample of its vectors."""
-        queries = self.vectors[:: max(1, len(self.vectors) // sample)]
-        true = sum(int((queries[i: i + 256] @ self.vectors.T >= floor).sum()) for i in range(0, len(queries), 256))
+    def widen(self, floor: float, recall: float, others: np.ndarray | None = None, sample: int = 1024) -> float:
+        """Double the beam until queries of every kind find, on average, this share of the vectors that brute force finds for them.
+
+        The kinds are vectors of the graph, ``others`` that are not in it, and near copies of its vectors, made by small changes.
+        """
+        own = np.arange(0, len(self.vectors), max(1, len(self.vectors) // sample))
+        kinds = [(self.vectors[own], own), (self._near_copies(own, floor), None)]
+        if others is not None:
+            kinds.append((others, None))
         while True:
-            found = sum(len(q) for i in range(0, len(queries), TOGETHER) for q, _ in self.within(queries[i: i + TOGETHER], floor))
-            if found >= recall * true or self.beam >= len(self.vectors):
-                return found / max(1, true)
+            found = min(self._recall(queries, itself, floor) for queries, itself in kinds)
+            if found >= recall or self.beam >= len(self.vectors):
+                return found
             self.beam *= 2
+
+    def _near_copies(self, places: np.ndarray, floor: float) -> np.ndarray:
+        """A vector for each place, turned away from the one there in a random direction, to a similarity between ``floor`` and 1."""
+        draw, vectors = np.random.default_rng(2), self.vectors[places]
+        aside = draw.normal(size=vectors.shape)
+        aside -= np.einsum("ij,ij->i", aside, vectors)[:, None] * vectors
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-30)
+        near = draw.uniform(floor, 1, (len(places), 1))
+        copies = near * vectors + np.sqrt(1 - near ** 2) * aside
+        return (copies / np.linalg.norm(copies, axis=1, keepdims=True)).astype(np.float32)
+
+    def _recall(self, queries: np.ndarray, itself: np.ndarray | None, floor: float) -> float:
+        """Mean share found per query. Queries without a match do not count, nor do matches of a vector with ``itself``."""
+        shares = []
+        for i in range(0, len(queries), 256):
+            true = queries[i: i + 256] @ self.vectors.T >= floor
+            if itself is not None:
+                true[np.arange(len(true)), itself[i: i + 256]] = False
+            matched = np.flatnonzero(true.any(axis=1))
+            if len(matched):
+                true, found = true[matched], np.zeros(len(matched), np.int64)
+                for q, at in self.within(queries[i + matched], floor - 1e-5):
+                    found += np.bincount(q[true[q, at]], minlength=len(matched))
+                shares.append(found / true.sum(axis=1))
+        return float(np.concatenate(shares).mean()) if shares else 1.0

@@ -70,3 +70,31 @@ def test_large_group_is_walked_in_small_steps(monkeypatch):
         np.add.at(found, (q, at), 1)
     sims = vectors[:300] @ vectors.T
     assert found.max() == 1 and (found[sims >= 0.95 + 1e-5] == 1).all() and not found[sims < 0.95 - 1e-5].any()
+
+
+def test_beam_widens_when_only_small_groups_or_other_vectors_are_missed():
+    draw = np.random.default_rng(6)
+    large = draw.normal(size=16) + draw.normal(size=(600, 16)) * 0.02
+    pairs = np.repeat(draw.normal(size=(150, 16)), 2, axis=0) + draw.normal(size=(300, 16)) * 0.02
+    vectors = np.vstack([large, pairs])
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    own = {v.tobytes() for v in vectors}
+
+    class Narrow(vector_graph.VectorGraph):
+        """Misses some matches until its beam is wide."""
+
+        def within(self, queries, floor, slack=0.05):
+            for q, at in super().within(queries, floor, slack):
+                kept = (self.beam > vector_graph.BEAM) | ~self.missed(queries[q], at)
+                yield q[kept], at[kept]
+
+    for missed in (lambda queries, at: (at >= 600) & (similarities(queries, vectors[at]) < 1 - 1e-6),
+                   lambda queries, at: np.array([v.tobytes() not in own for v in queries], bool)):
+        graph = Narrow(vectors)
+        graph.missed = missed
+        assert graph.widen(0.95, 0.995) >= 0.995
+        assert graph.beam > vector_graph.BEAM
+
+
+def similarities(a, b):
+    return np.einsum("ij,ij->i", a, b)
