@@ -4,7 +4,7 @@ Every element below the body is hashed with all that it holds. Spark counts per
 hash occurs; elements that recur on many of them are the site's template and are deleted. Elements that HTML or their
 class name mark as menus, notices, adverts, forms or comments go on any page.
 
-Paragraphs and headings inside the article are never taken for template: sites do repeat sentences there.
+Sites do repeat sentences inside articles. Paragraphs and headings there are template only if nearly all pages of the host have them.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from parcelgrid.llm.storage import stored
 #: An element is template if it occurs on at least this many different pages of a host, and this share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
+#: The same for running text of an article, where a wrong deletion costs real text.
+TEXT_PAGES = 20
+TEXT_SHARE = 0.95
 
 #: Elements whose content is never text of the page.
 RAW = ["script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "title", "select"]
@@ -51,10 +54,11 @@ _CLOSED_BY = {"p": {*PROSE, "div", "article", "section", "ul", "ol", "dl", "tabl
 
 @dataclass(eq=False)
 class Element:
-    """An element with its children: elements and pieces of text in page order."""
+    """An element with its children: elements and pieces of text in page order. ``running``: it is, or lies in, running text."""
 
     name: str
     marked: bool = False
+    running: bool = False
     inner: list = field(default_factory=list)
     digest: int = 0
 
@@ -85,7 +89,7 @@ def parse(page: str) -> Element:
         while len(stack) > 1 and name in _CLOSED_BY.get(stack[-1].name, ()):
             stack.pop()
         names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[3]))
-        element = Element(name, bool(names and MARKED.search(names)) or bool(_HIDDEN.search(found[3])))
+        element = Element(name, bool(names and MARKED.search(names)) or bool(_HIDDEN.search(found[3])), name in PROSE or stack[-1].running)
         stack[-1].inner.append(element)
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
@@ -107,15 +111,15 @@ def hash_elements(root: Element) -> None:
         element.digest = int.from_bytes(held.digest(), "little", signed=True)
 
 
-def _main(root: Element) -> tuple[list[Element], bool]:
-    """The article elements (else main, else the whole body), and whether the page marks its article."""
+def _main(root: Element, template: frozenset[int]) -> tuple[list[Element], bool]:
+    """The article elements outside the template (else main, else the whole body), and whether the page marks its article."""
     for name in ("article", "main"):
         found, order = [], [root]
         while order:
             element = order.pop()
             if element.name == name:
                 found.append(element)
-            elif not element.marked and element.name not in ASIDE:
+            elif not (element.marked or element.name in ASIDE or element is not root and element.digest in template):
                 order.extend(x for x in reversed(element.inner) if isinstance(x, Element))
         if found:
             return found, True
@@ -123,22 +127,22 @@ def _main(root: Element) -> tuple[list[Element], bool]:
 
 
 def repeatable(root: Element) -> list[int]:
-    """Hashes of the elements that may be template, each once: no running text of a marked article, and no inline elements."""
-    tops, marked = _main(root)
-    found, order = set(), list(tops)
+    """Hashes of all elements of the page that hold something, each once; no inline elements."""
+    found, order = set(), [root]
     while order:
         element = order.pop()
-        inside = [x for x in element.inner if isinstance(x, Element)]
-        if element not in tops and element.name not in INLINE and element.inner and not (marked and element.name in PROSE):
+        if element is not root and element.name not in INLINE and element.inner:
             found.add(element.digest)
-        if not (marked and element.name in PROSE):
-            order.extend(inside)
+        order.extend(x for x in element.inner if isinstance(x, Element))
     return sorted(found)
 
 
-def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """Blocks of text of the page's main part, joined by an empty line. ``template`` holds hashes of elements to leave out."""
-    tops, marked = _main(root)
+def main_text(root: Element, template: frozenset[int] = frozenset(), everywhere: frozenset[int] = frozenset()) -> str:
+    """Blocks of text of the page's main part, joined by an empty line.
+
+    ``template`` holds hashes of elements to leave out, ``everywhere`` those to leave out of an article's running text too.
+    """
+    tops, marked = _main(root, template)
     blocks, block = [], []
 
     def close() -> None:
@@ -156,7 +160,7 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
             block.append(x)
         elif x.name == "br":
             block.append(" ")
-        elif x in tops or not (x.marked or x.name in ASIDE or x.name in RAW or x.digest in template and not (marked and x.name in PROSE)):
+        elif x in tops or not (x.marked or x.name in ASIDE or x.name in RAW or x.digest in (everywhere if marked and x.running else template)):
             inline = x.name in INLINE
             if not inline:
                 close()
@@ -166,7 +170,7 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, html) -> (host, template): the hashes of elements that recur on many different pages of the host.
+    """(host, html) -> (host, template, everywhere): the hashes of elements on many, and on nearly all, different pages of the host.
 
     Pages with the same main text count once, so copies of a page do not make its text a template.
     """
@@ -188,8 +192,10 @@ def site_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host", "element").agg(F.count("page").alias("n")))
     seen = stored(seen.where(F.col("element").isNull() | (F.col("n") >= LEAST_PAGES)), "elements")
     of_host = seen.where("element is null").select("host", F.col("n").alias("pages"))
+    nearly_all = (F.col("n") >= TEXT_PAGES) & (F.col("n") >= TEXT_SHARE * F.col("pages"))
     return stored(seen.where("element is not null").join(of_host, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-                  .groupBy("host").agg(F.collect_list("element").alias("template")), "templates")
+                  .groupBy("host").agg(F.collect_list("element").alias("template"), F.collect_list(F.when(nearly_all, F.col("element"))).alias("everywhere")),
+                  "templates")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -201,11 +207,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
+            for page, template, everywhere in zip(*(batch.column(c).to_pylist() for c in ("html", "template", "everywhere")), strict=True):
                 root = parse(page or "")
                 if template:
                     hash_elements(root)
-                texts.append(main_text(root, frozenset(template or ())))
+                texts.append(main_text(root, frozenset(template or ()), frozenset(everywhere or ())))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
@@ -213,4 +219,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     templates = site_templates(rows)
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(extract, schema)
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template", "everywhere").mapInArrow(extract, schema)

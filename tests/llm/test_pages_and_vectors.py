@@ -27,6 +27,13 @@ def test_site_template_goes_and_repeated_sentences_stay(spark):
     assert found[21] == found[22] == "" and found[23] == "plain < text"
 
 
+def test_notice_in_every_article_goes_and_shared_passages_stay(spark):
+    body = "<nav>Menu</nav><article><p>All rights with us.</p>{}<p>Text {}</p></article><div><article>Read next</article></div>"
+    rows = [(i, f"https://site.example/{i}", body.format("<p>Shared passage.</p>" * (i % 3 > 0), i), 1) for i in range(30)]
+    found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: "Shared passage.\n\n" * (i % 3 > 0) + f"Text {i}" for i in range(30)}
+
+
 def test_archives_return_every_record_in_chunks(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 200
     rows = [(5, "http://a/ b", long, 1), (3, "http://a/c", long, 1), (4, None, "short", 1), (6, "u", "short", 1), (7, "u", None, 1), (None, "u", "", 1)]
