@@ -1,7 +1,8 @@
 """Main text of web pages, without the parts that a site repeats on its pages.
 
 Every element below the body is hashed with all that it holds. Spark counts per host on how many different pages each
-hash occurs; elements that recur on many of them are the site's template and are deleted. Elements that HTML or their
+hash occurs; elements that recur on many of them are the site's template and are deleted. Each section of a host (the first
+part of the path) is counted by itself too, so that its own template shows on a host of any size. Elements that HTML or their
 class name mark as menus, notices, adverts, forms or comments go on any page.
 
 Sites do repeat sentences inside articles. Paragraphs and headings there are template only if nearly all pages of the host have them.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.llm.storage import stored
 
-#: An element is template if it occurs on at least this many different pages of a host, and this share of them.
+#: An element is template if it occurs on at least this many different pages of a host or of one of its sections, and this share of them.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.2
 #: The same for running text of an article, where a wrong deletion costs real text.
@@ -170,32 +171,41 @@ def main_text(root: Element, template: frozenset[int] = frozenset(), everywhere:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, html) -> (host, template, everywhere): the hashes of elements on many, and on nearly all, different pages of the host.
+    """(host, section, html) -> (host, section, template, everywhere), one row per section.
+
+    ``template``: hashes of elements on many different pages of the host or the section; ``everywhere``: on nearly all of the host.
 
     Pages with the same main text count once, so copies of a page do not make its text a template.
     """
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, texts, hashes = [], [], []
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            sites, texts, hashes = [], [], []
+            for host, section, page in zip(*(batch.column(c).to_pylist() for c in ("host", "section", "html")), strict=True):
                 root = parse(page or "")
                 hash_elements(root)
                 own = [root.digest, *repeatable(root)]  # the page itself, to count the host's pages
                 text = int.from_bytes(blake2b(main_text(root).encode(errors="replace"), digest_size=8).digest(), "little", signed=True)
-                hosts += [host] * len(own)
-                texts += [text] * len(own)
-                hashes += [None, *own[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(texts, pa.int64()), pa.array(hashes, pa.int64())],
-                                             names=["host", "page", "element"])
-
-    seen = (pages.select("host", "html").mapInArrow(elements, "host string, page long, element long").distinct()
-            .groupBy("host", "element").agg(F.count("page").alias("n")))
+                for site in [host, f"{host}/{section}"] if section else [host]:
+                    sites += [site] * len(own)
+                    texts += [text] * len(own)
+                    hashes += [None, *own[1:]]
+            yield pa.RecordBatch.from_arrays([pa.array(sites, pa.string()), pa.array(texts, pa.int64()), pa.array(hashes, pa.int64())],
+                                             names=["site", "page", "element"])
+
+    seen = (pages.select("host", "section", "html").mapInArrow(elements, "site string, page long, element long").distinct()
+            .groupBy("site", "element").agg(F.count("page").alias("n")))
     seen = stored(seen.where(F.col("element").isNull() | (F.col("n") >= LEAST_PAGES)), "elements")
-    of_host = seen.where("element is null").select("host", F.col("n").alias("pages"))
+    of_site = seen.where("element is null").select("site", F.col("n").alias("pages"))
     nearly_all = (F.col("n") >= TEXT_PAGES) & (F.col("n") >= TEXT_SHARE * F.col("pages"))
-    return stored(seen.where("element is not null").join(of_host, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-                  .groupBy("host").agg(F.collect_list("element").alias("template"), F.collect_list(F.when(nearly_all, F.col("element"))).alias("everywhere")),
-                  "templates")
+    found = stored(seen.where("element is not null").join(of_site, "site").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+                   .groupBy("site").agg(F.collect_list("element").alias("template"), F.collect_list(F.when(nearly_all, F.col("element"))).alias("everywhere")),
+                   "templates")
+    of_section = found.select(F.col("site").alias("part"), F.col("template").alias("more"))
+    none = F.array().cast("array<long>")
+    return stored(pages.select("host", "section").distinct().withColumn("site", F.col("host")).withColumn("part", F.concat_ws("/", "host", "section"))
+                  .join(found, "site", "left").join(of_section, "part", "left")
+                  .select("host", "section", F.array_union(F.coalesce("template", none), F.coalesce("more", none)).alias("template"), "everywhere"),
+                  "sections")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -216,7 +226,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                                               pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    section = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*/([^/?#]+)/", 1), F.lit(""))
+    rows = pages.select("page_id", "url", "html", host.alias("host"), section.alias("section"))
     templates = site_templates(rows)
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long"
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "template", "everywhere").mapInArrow(extract, schema)
+    return rows.join(templates, ["host", "section"], "left").select("page_id", "url", "html", "template", "everywhere").mapInArrow(extract, schema)

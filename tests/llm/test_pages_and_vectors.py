@@ -34,6 +34,13 @@ def test_notice_in_every_article_goes_and_shared_passages_stay(spark):
     assert found == {i: "Shared passage.\n\n" * (i % 3 > 0) + f"Text {i}" for i in range(30)}
 
 
+def test_template_of_a_small_section_goes_on_a_large_host(spark):
+    body = "<article>{}<p>Text {}</p></article>"
+    rows = [(i, f"https://site.example/{'sport' if i < 8 else 'news'}/{i}", body.format("<div>All scores</div>" * (i < 9), i), 1) for i in range(100)]
+    found = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {i: "All scores\n\n" * (i == 8) + f"Text {i}" for i in range(100)}
+
+
 def test_archives_return_every_record_in_chunks(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 200
     rows = [(5, "http://a/ b", long, 1), (3, "http://a/c", long, 1), (4, None, "short", 1), (6, "u", "short", 1), (7, "u", None, 1), (None, "u", "", 1)]
