@@ -169,3 +169,22 @@ def test_packed_and_stored_ids_come_back(spark, docs):
     assert [r.doc_id for r in found] == [None, *sorted(i for i in true if i is not None)]
     assert [r.start for r in found] == list(np.cumsum([0, *[r.n_tokens for r in found]])[:-1])
     assert zlib.crc32(found[0].ids) == zlib.crc32(true[None])
+
+
+def test_only_the_end_of_a_task_is_cut_up(spark):
+    frame = spark.createDataFrame(rows(*(" ".join(some_words(k, 300 + 7 * k)) for k in range(60))), SCHEMA).coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = packing.pack_documents(frame, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    sizes, joined = {}, {}
+    for r in found:
+        assert r.offset == sizes.get(r.sequence_id, 0) and r.start == joined.get(r.doc_id, 0)
+        sizes[r.sequence_id] = r.offset + r.length
+        joined[r.doc_id] = r.start + r.length
+    assert joined == {r.doc_id: r.doc_tokens for r in found} and len(joined) == 60
+    short = [k for k, size in enumerate(sizes.values()) if size < packing.LENGTH - packing.STRIDE - packing.INSIDE_CUT]
+    assert len(sizes) > 10 and short == list(range(len(sizes) - len(short), len(sizes)))
+    assert len({sizes[k] for k in list(sizes)[short[0]:]}) == len(short)
