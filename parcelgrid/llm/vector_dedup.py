@@ -15,7 +15,7 @@ from io import BytesIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from parcelgrid.llm.components import connected_components
 from parcelgrid.llm.jaccard_join import spanning_roots
@@ -41,7 +41,7 @@ def similar_vectors(vectors: DataFrame, floor: float = 0.95) -> DataFrame:
     non-finite number, link with nothing. A shorter vector counts as filled up with zeros. Repeated rows are vectors of their own;
     a null vec_id sorts last. Other columns are ignored.
     """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    usable = all_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", "embedding", F.when(usable, F.xxhash64("embedding")).alias("key"))
     classes = stored(rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("vec_id"), F.count("key").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
@@ -70,7 +70,12 @@ def similar_vectors(vectors: DataFrame, floor: float = 0.95) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _matrix(lists: pa.Array, dimensions: int) -> np.ndarray:
+def all_finite(vector: str) -> Column:
+    """Whether a vector holds neither null nor a non-finite number. Null for null."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def padded_rows(lists: pa.Array, dimensions: int) -> np.ndarray:
     """A column of lists of numbers as rows of doubles, filled up with zeros."""
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
     out = np.zeros((len(lists), dimensions))
@@ -94,9 +99,9 @@ def _build(folder: str, dimensions: int, floor: float) -> Callable:
         if not len(table):
             return pa.table({"shard": pa.array([], pa.int32()), "file": pa.array([], pa.string())})
         order = np.random.default_rng(1).permutation(np.argsort(table.column("key").to_numpy()))
-        exact = _unit(_matrix(table.column("embedding").combine_chunks(), dimensions))[order]
+        exact = _unit(padded_rows(table.column("embedding").combine_chunks(), dimensions))[order]
         graph = VectorGraph(exact.astype(np.float32))
-        others = _unit(_matrix(guests.column("embedding").combine_chunks(), dimensions)).astype(np.float32) if len(guests) else None
+        others = _unit(padded_rows(guests.column("embedding").combine_chunks(), dimensions)).astype(np.float32) if len(guests) else None
         graph.widen(floor, RECALL, others)
         store, path = file_system(folder)
         store.create_dir(path)
@@ -114,7 +119,7 @@ def _query(folder: str, dimensions: int, floor: float) -> Callable:
     def links(batch: pa.RecordBatch, keys: np.ndarray, copies: np.ndarray, exact: np.ndarray, graph: VectorGraph) -> tuple[np.ndarray, ...]:
         """(key, links, root) of all classes that the batch's links touch."""
         own = batch.column("key").to_numpy()
-        queries = _unit(_matrix(batch.column("embedding"), dimensions))
+        queries = _unit(padded_rows(batch.column("embedding"), dimensions))
         counts = np.zeros(len(own), np.int64)
         touched = roots = np.zeros(0, np.int64)
         for q, at in graph.within(queries.astype(np.float32), floor - 1e-5):
