@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, packing, quality_rules, token_files, vector_dedup, warc)
+from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, packing, phrases, quality_rules, token_files, vector_dedup, warc)
 from parcelgrid.session import shared_work_dir
 
 
@@ -83,3 +83,8 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return html_extraction.extract_text(_table(spark, root, "pages"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return phrases.find_phrases(_table(spark, root, "documents"))
