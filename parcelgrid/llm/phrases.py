@@ -23,7 +23,7 @@ from parcelgrid.llm.tokens import text_runs
 LONGEST = 5
 #: Windows of a range partition, and phrases of one.
 WINDOWS, PHRASES = 2_000_000, 500_000
-#: Stands between the words of a phrase while it is counted.
+#: Stands between the words of a phrase while it is counted. Its language comes first, like a word.
 GAP = "\n"
 
 # Letters A to Z become small, so they are free to stand for the control characters 0 to 8; GAP then sorts below all that words hold.
@@ -48,12 +48,13 @@ def find_phrases(docs: DataFrame, least: int = 100, top: int = 2000, absorbed: i
     a null text is empty. Repeated rows count as often as they come. An empty table gives no row. Other columns are ignored.
     """
     counts = count_phrases(docs, least)
-    totals = counts.where("size = 0").select("lang", F.col("count").alias("n"))
-    phrases = counts.where("size > 0").select("lang", "key", "count")
+    totals = counts.where(~F.contains("key", F.lit(GAP))).select(F.url_decode("key").alias("lang"), F.col("count").alias("n"))
+    phrases = counts.where(F.contains("key", F.lit(GAP))).select(F.substring_index("key", GAP, 1).alias("lang"), _after_first("key").alias("key"), "count")
     by_start = _neighbours(phrases)
     by_end = _neighbours(phrases.withColumn("key", _backwards("key"))).withColumn("key", _backwards("key"))
     both = (by_start.select("lang", "key", F.col("count").alias("a"), F.col("parts").alias("heads"), F.col("longer").alias("right"))
             .join(by_end.select("lang", "key", F.col("parts").alias("tails"), F.col("longer").alias("left")).hint("merge"), ["lang", "key"])
+            .withColumn("lang", F.url_decode("lang"))
             .where((F.size("heads") > 0) & (100 * F.greatest("left", "right") < absorbed * F.col("a"))))
     cuts = """array_min(transform(sequence(1, size(heads)), k -> struct(
         (1000 * cast(a as decimal(18)) * cast(n as decimal(16))) div (cast(heads[k - 1] as decimal(19)) * cast(tails[size(tails) - k] as decimal(19))) as score,
@@ -67,17 +68,16 @@ def find_phrases(docs: DataFrame, least: int = 100, top: int = 2000, absorbed: i
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """Phrases of up to five words that occur ``least`` times: lang, key (words with ``GAP`` between them), size (words) and count.
+    """Phrases of up to five words that occur ``least`` times: key (the URL-encoded language and the words, with ``GAP`` between them) and count.
 
-    The empty phrase, of size 0, has the number of all words.
+    A language alone has the number of all its words.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
+    texts = docs.select(F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit("und"))).alias("lang"), "text")
     parts = max(8, round(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // 6 // WINDOWS)
-    windows = texts.mapInArrow(_windows, "lang string, key string, count long")
-    ordered = windows.repartitionByRange(parts, "lang", "key").sortWithinPartitions("lang", "key")
-    found = ordered.mapInArrow(_prefixes(least), "lang string, key string, size int, count long")
-    whole = found.groupBy("lang", "key", "size").agg(F.sum("count").alias("count"))
-    return stored(whole.where((F.col("count") >= least) | (F.col("size") == 0)), "phrases")
+    windows = texts.mapInArrow(_windows, "key string, count long")
+    found = windows.repartitionByRange(parts, "key").sortWithinPartitions("key").mapInArrow(_prefixes(least), "key string, count long")
+    whole = found.groupBy("key").agg(F.sum("count").alias("count"))
+    return stored(whole.where((F.col("count") >= least) | ~F.contains("key", F.lit(GAP))), "phrases")
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,14 +89,13 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(texts)
             ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1]
             letters = _LETTER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]: ends[-1]]]
-            words, begins, sizes = _words(letters, ends - ends[0])
+            words, left, sizes = _words(letters, ends - ends[0])
             if len(words):
-                of_lang = np.repeat(langs.indices.to_numpy(), sizes)
-                yield _counted(words, begins, of_lang, langs.dictionary)
+                yield _counted(words, left, np.repeat(langs.indices.to_numpy(), sizes), langs.dictionary)
 
 
 def _words(letters: np.ndarray, ends: np.ndarray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-    """All words, where a piece begins among them (its end included), and the number of words of each text."""
+    """All words, how many are left in its piece of text from each on, and the number of words of each text."""
     kind = _KIND[letters]
     inside = np.zeros(len(letters) + 1, bool)
     inside[1:] = kind == _WORD
@@ -108,29 +107,32 @@ def _words(letters: np.ndarray, ends: np.ndarray) -> tuple[pa.StringArray, np.nd
     held = np.append(np.int32(0), np.cumsum(lengths, dtype=np.int32))
     words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(held), pa.py_buffer(letters[inside[1:]])])
     texts = np.searchsorted(starts, ends)
-    begins = np.union1d(np.searchsorted(starts, np.flatnonzero(kind == _BREAK)), texts)
-    return words, np.union1d(begins, [0, len(starts)]), np.diff(texts)
+    new = np.zeros(len(starts) + 1, bool)
+    new[np.searchsorted(starts, np.flatnonzero(kind == _BREAK))] = True
+    new[texts] = new[0] = new[-1] = True
+    pieces = np.flatnonzero(new)
+    return words, np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(starts)), np.diff(texts)
 
 
-def _counted(words: pa.StringArray, begins: np.ndarray, of_lang: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
+def _counted(words: pa.StringArray, left: np.ndarray, of_lang: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
     own = words.dictionary_encode()
     order = pc.array_sort_indices(own.dictionary)
-    codes = np.empty(len(order) + 1, np.int64)
+    codes = np.empty(len(order), np.int64)
     codes[order.to_numpy()] = np.arange(1, len(order) + 1)
     codes = np.append(codes[own.indices.to_numpy()], np.zeros(LONGEST, np.int64))
-    left = np.repeat(begins[1:], np.diff(begins)) - np.arange(len(words))  # words to the end of the piece
-    window = [np.where(left > k, codes[k: k + len(words)], 0) for k in range(LONGEST)]
-    wide = len(order) + 1
-    keys = [of_lang * wide + window[0], window[1] * wide + window[2], window[3] * wide + window[4]]
-    ranked = np.lexsort(keys[::-1])
+    window = [of_lang, *(np.where(left > k, codes[k: k + len(words)], 0) for k in range(LONGEST))]
+    # Brings equal windows together, nearly in order. Others between them would cost a row, not a count.
+    mixed = window[3] * 0x1E3779B97F4A7C15 + window[4] * 0x42B2AE3D27D4EB4F + window[5] * 0x165667B19E3779F9 & (1 << 63) - 1
+    place = (of_lang * (len(order) + 1) + window[1]) * (len(order) + 1) + window[2]
+    spare = 63 - int(place.max()).bit_length()
+    ranked = np.argsort((place << spare) + (mixed >> 63 - spare))
+    window = [w[ranked] for w in window]
     new = np.ones(len(words), bool)
-    new[1:] = np.logical_or.reduce([np.diff(k[ranked]) != 0 for k in keys])
+    new[1:] = np.logical_or.reduce([w[1:] != w[:-1] for w in window])
     starts = np.flatnonzero(new)
-    ranked = ranked[starts]
     vocabulary = pa.concat_arrays([pa.nulls(1, pa.string()), own.dictionary.take(order)])
-    key = pc.binary_join_element_wise(*[vocabulary.take(pa.array(w[ranked])) for w in window], GAP, null_handling="skip")
-    return pa.RecordBatch.from_arrays([langs.take(pa.array(of_lang[ranked])), key, pa.array(np.diff(np.append(starts, len(words))))],
-                                      names=["lang", "key", "count"])
+    key = pc.binary_join_element_wise(langs.take(pa.array(window[0][starts])), *[vocabulary.take(pa.array(w[starts])) for w in window[1:]], GAP, null_handling="skip")
+    return pa.RecordBatch.from_arrays([key, pa.array(np.diff(np.append(starts, len(words))))], names=["key", "count"])
 
 
 def _prefixes(least: int) -> Callable:
@@ -139,29 +141,27 @@ def _prefixes(least: int) -> Callable:
         for batch in batches:
             lists = pc.split_pattern(batch.column("key"), GAP)
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-            words = np.zeros((len(batch), LONGEST), np.int64)
-            words[np.arange(LONGEST) < sizes[:, None]] = lists.flatten().dictionary_encode().indices.to_numpy() + 1
-            new = np.ones(len(batch), bool)
-            new[1:] = np.diff(batch.column("lang").dictionary_encode().indices.to_numpy()) != 0
-            counts, rows, totals, depths = batch.column("count").to_numpy(), [], [], []
-            for depth in range(LONGEST + 1):
-                if depth:
-                    new[1:] |= np.diff(words[:, depth - 1]) != 0
+            words = np.zeros((LONGEST + 1, len(batch)), np.int32)
+            words.T[np.arange(LONGEST + 1) < sizes[:, None]] = lists.flatten().dictionary_encode().indices.to_numpy() + 1
+            counts, keys, totals = batch.column("count").to_numpy(), [], []
+            new = np.arange(len(batch)) == 0
+            for depth, column in enumerate(words, 1):
+                new[1:] |= column[1:] != column[:-1]
                 starts = np.flatnonzero(new)
                 total = np.add.reduceat(counts, starts)
-                kept = total >= least
+                kept = (total >= least) | (depth == 1)
                 kept[[0, -1]] = True
-                kept |= depth == 0
                 kept &= sizes[starts] >= depth
-                rows.append(starts[kept])
+                keys.append(pc.binary_join(pc.list_slice(lists.take(pa.array(starts[kept])), 0, depth), GAP))
                 totals.append(total[kept])
-                depths.append(np.full(kept.sum(), depth, np.int32))
-            keys = [pc.binary_join(pc.list_slice(lists.take(pa.array(r)), 0, d), GAP) if d else pa.array([""] * len(r)) for d, r in enumerate(rows)]
-            yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(np.concatenate(rows))), pa.concat_arrays(keys),
-                                              pa.array(np.concatenate(depths)), pa.array(np.concatenate(totals))], names=["lang", "key", "size", "count"])
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(keys), pa.array(np.concatenate(totals))], names=["key", "count"])
     return count
 
 
+def _after_first(key: str) -> Column:
+    return F.substring(key, F.instr(key, GAP) + 1, F.length(key))
+
+
 def _plain(key: str) -> Column:
     """The phrase as it stands in lower-cased texts, with spaces between its words."""
     control = F.translate(key, GAP + "BCDEFGHI", " " + "".join(map(chr, range(1, 9))))
