@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, packing, phrases, quality_rules, token_files, vector_dedup, warc)
+from parcelgrid.llm import (html_extraction, jaccard_join, language_id, licenses, mixing, nearest, packing, phrases, quality_rules, token_files, vector_dedup, warc)
 from parcelgrid.session import shared_work_dir
 
 
@@ -88,3 +88,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of each language whose words stand together more often than by chance."""
     return phrases.find_phrases(_table(spark, root, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, the 20 nearest ones of all."""
+    return nearest.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
