@@ -23,13 +23,13 @@ from parcelgrid.llm.vector_dedup import all_finite, padded_rows
 from parcelgrid.session import shared_work_dir
 
 #: Numbers in a shard's vectors, vectors that one task improves at a time, and queries that search a shard in one task.
-SHARD, PART, BLOCK = 1 << 23, 8192, 4096
+SHARD, PART, BLOCK = 1 << 23, 8192, 512
 #: Neighbours of a vector, and how many of those that chose it a search follows too.
 NEIGHBOURS, CHOSEN_BY = 20, 24
 #: Random splits at the start, and vectors of their smallest parts.
 SPLITS, LEAF = 4, 64
-#: Turns end when fewer than this share of all neighbours change.
-SETTLED, TURNS = 0.02, 12
+#: Turns end when fewer than this share of all neighbours change, or after so many: a wider beam then costs less than better lists.
+SETTLED, TURNS = 0.05, 3
 #: Share of the true nearest vectors that searches must find in each shard, on average over a sample of this size.
 RECALL, SAMPLE = 0.97, 256
 #: Pairs that are scored at a time, and queries searched together.
@@ -65,11 +65,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         lists, before = stored(_turn(lists, folder, parts), "neighbours"), lists
         if _changed(before, lists) < SETTLED:
             break
-    files = stored(lists.withColumn("shard", F.expr(f"part div {parts}").cast("int")).groupBy("shard").applyInArrow(_finish(folder, k), "shard int, file string"), "graphs")
+    files = stored(lists.withColumn("shard", F.expr(f"part div {parts}").cast("int")).groupBy("shard").applyInArrow(_finish(folder, k), "file string"), "graphs")
 
     blocks = max(1, math.ceil(rows.where("is_query").count() / BLOCK))
-    queries = rows.where("is_query").select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).crossJoin(F.broadcast(files))
-    queries = queries.repartition(shards * blocks, "shard", "block").sortWithinPartitions("shard").select("vec_id", "embedding", "file")
+    graphs = F.explode(F.array(*[F.lit(r.file) for r in files.toLocalIterator()] or [F.lit("")])).alias("file")
+    queries = rows.where("is_query").select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), graphs)
+    queries = queries.repartition(shards * blocks, "file", "block").sortWithinPartitions("file")
     found = queries.mapInArrow(_search(folder, size, k), f"query_id {kind}, vec_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
@@ -187,27 +188,26 @@ def _improve(folder: str, parts: int) -> Callable:
         chooser, chosen = np.repeat(np.arange(len(nodes)), held.value_lengths().to_numpy(zero_copy_only=False)), held.flatten().to_numpy()
         by_row, by_node = row_of[near], np.repeat(known, sizes)
         rows, through = np.concatenate([chooser, by_row[by_row >= 0]]), np.concatenate([chosen, by_node[by_row >= 0]])
-        order = np.argsort(rows, kind="stable")
-        rows, through = rows[order], through[order]
-        out_near, out_sims = np.full((len(nodes), NEIGHBOURS), -1, np.int32), np.full((len(nodes), NEIGHBOURS), -2, np.float32)
-        reach = np.cumsum(sizes[list_of[through]] + 1)
-        first, begins = 0, np.searchsorted(rows, np.arange(len(nodes) + 1))
-        while first < len(nodes):  # some vectors at a time, with about PAIRS candidates
-            before = reach[begins[first] - 1] if begins[first] else 0
-            last = min(len(nodes), max(first + 1, int(np.searchsorted(begins, np.searchsorted(reach, before + PAIRS), side="right")) - 1))
-            r, t = rows[begins[first]: begins[last]], through[begins[first]: begins[last]]
-            of = list_of[t]
-            pairs = np.unique(np.concatenate([r * len(flat) + t, np.repeat(r, sizes[of]) * len(flat) + near[_spread(starts[of], sizes[of])]]))
-            r, u = np.divmod(pairs, len(flat))
-            r, u = r[nodes[r] != u], u[nodes[r] != u]
+        place = _spread(np.zeros(len(nodes), np.int64), held.value_lengths().to_numpy(zero_copy_only=False))
+        near_now, sims_now = np.full((len(nodes), NEIGHBOURS), -1, np.int32), np.full((len(nodes), NEIGHBOURS), -2, np.float32)
+        near_now[chooser, place], sims_now[chooser, place] = chosen, own.column("sims").combine_chunks().flatten().to_numpy()
+        worst = sims_now.min(axis=1)
+        reach = np.cumsum(sizes[list_of[through]])
+        cuts = [0, *(np.searchsorted(reach, np.arange(PAIRS, reach[-1] if len(reach) else 0, PAIRS)) + 1), len(rows)]
+        better = [np.zeros((3, 0))]
+        for a, b in zip(cuts, cuts[1:], strict=False):  # about PAIRS candidates at a time
+            of = list_of[through[a: b]]
+            r = np.concatenate([rows[a: b], np.repeat(rows[a: b], sizes[of])])
+            u = np.concatenate([through[a: b], near[_spread(starts[of], sizes[of])]])
             value = np.einsum("ij,ij->i", flat[nodes[r]], flat[u])
-            order = np.lexsort((-value, r))
-            r, u, value = r[order], u[order], value[order]
-            rank = np.arange(len(r)) - np.searchsorted(r, r)
-            kept = rank < NEIGHBOURS
-            out_near[r[kept], rank[kept]], out_sims[r[kept], rank[kept]] = u[kept], value[kept]
-            first = last
-        return _as_lists(nodes, out_near, out_sims, shard, parts)
+            kept = (value > worst[r]) & (nodes[r] != u)
+            better.append(np.unique(np.stack([r[kept], -value[kept], u[kept]]), axis=1))
+        r, value, u = np.unique(np.hstack([np.stack([chooser, -sims_now[chooser, place], chosen]), *better]), axis=1)
+        r = r.astype(np.int64)
+        rank = np.arange(len(r)) - np.searchsorted(r, r)
+        kept = rank < NEIGHBOURS
+        near_now[r[kept], rank[kept]], sims_now[r[kept], rank[kept]] = u[kept], -value[kept]
+        return _as_lists(nodes, near_now, sims_now, shard, parts)
     return improve
 
 
@@ -239,7 +239,7 @@ def _finish(folder: str, k: int) -> Callable:
         name = f"graph-{uuid.uuid4().hex}"
         exact = _read(folder, f"exact-{shard}", 3)
         _write(folder, name, flat, links, np.array(beam), *exact)
-        return pa.table({"shard": pa.array([shard], pa.int32()), "file": [name]})
+        return pa.table({"file": [name]})
     return finish
 
 
