@@ -17,15 +17,15 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Words, and parts of words, that a worker remembers; then it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of words, and of parts of words, that a worker remembers, with what Python needs for each; then it forgets the rare ones.
+REMEMBERED, EACH = 160_000_000, 180
 #: Bytes of text that are encoded together.
-TOGETHER = 8_000_000
+TOGETHER = 4_000_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _PARTS = regex.compile(r"\p{L}+|\P{L}+")
-#: Contractions, combining marks and runs of white space are left to the tokenizer as they stand.
-_WHOLE = regex.compile(r"(?<!^) |\s\s|['\p{M}]")
+#: Contractions, runs of white space, and characters that normalising may join with others are left to the tokenizer as they stand.
+_WHOLE = re.compile(r"(?<!^) |\s\s|['İ]|[^\x00-\u024f]")
 
 
 def text_runs(texts: pa.Array) -> Iterator[pa.Array]:
@@ -51,26 +51,33 @@ class WordEncoder:
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         alone = [i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         self.spaced = self.tokenizer.encode("a b", add_special_tokens=False).ids != alone
         self.parts: dict[str, bytes] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         self.words: dict[str, int] = {}
-        if len(self.parts) > REMEMBERED:
-            self.parts = {}
-        self.odd = np.zeros(0, bool)
+        self.odd, self.uses = np.zeros(0, bool), np.zeros(0, np.int64)
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
         self.starts = self.sizes
+        self.held = 0
+
+    def _forget(self) -> None:
+        """Keep only the words that came most often, and more than once, in a quarter of the room."""
+        often = np.argsort(-self.uses, kind="stable")[: REMEMBERED // (4 * EACH)]
+        often = np.sort(often[self.uses[often] > 1])
+        words = list(self.words)
+        self.parts, self.words = {}, {words[k]: i for i, k in enumerate(often.tolist())}
+        self.ids = _gathered(self.ids, self.starts[often], self.sizes[often])
+        self.odd, self.sizes, self.uses = self.odd[often], self.sizes[often], np.zeros(len(often), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.held = sum(map(len, self.words)) + EACH * len(often)
 
     def _codes(self, words: list[str]) -> np.ndarray:
         """Places of words in the tables. A leading space marks a text's first word, which has none before it."""
         new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED:
+        if new and self.held > REMEMBERED:
             self._forget()
-            new = list(dict.fromkeys(words))
+            new = [w for w in words if w not in self.words]
         if new:
             self._learn(list(dict.fromkeys(new)))
         return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
@@ -86,16 +93,34 @@ class WordEncoder:
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
             ids = np.array(found.ids, np.uint32).tobytes()
+            self.held += sum(map(len, some)) + len(ids) + EACH * len(some)
             self.parts.update((p, ids[4 * a: 4 * b]) for p, a, b in zip(some, [0, *ends.tolist()], ends.tolist(), strict=False))
         own = [self.parts[c[0]] if len(c) == 1 else b"".join(map(self.parts.__getitem__, c)) for c in cut]
+        self.held += sum(map(len, words)) + sum(map(len, own)) + EACH * len(words)
         self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
         self.odd = np.append(self.odd, [self.spaced and (not w or w[-1:].isspace() and w != " " or w.lstrip(" ")[:1].isspace()) for w in words])
         self.sizes = np.append(self.sizes, [len(x) // 4 for x in own])
         self.ids = np.append(self.ids, np.frombuffer(b"".join(own), np.uint32))
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, each text followed by the id ``end``, and the number of ids of each text."""
+        """Ids of all texts in one array, each text followed by the id ``end``, and the number of ids of each text.
+
+        Texts that hold a special token are left to the tokenizer as they are.
+        """
+        if not self.special or not (special := pc.match_substring_regex(texts, self.special).to_numpy(zero_copy_only=False)).any():
+            return self._by_words(texts, end)
+        cuts = np.flatnonzero(np.diff(special)) + 1
+        ids, counts = zip(*(self._whole(part, end) if special[a] else self._by_words(part, end)
+                            for a, part in ((a, texts.slice(a, b - a)) for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True))), strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _whole(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        found = [[*self.tokenizer.encode(t, add_special_tokens=False).ids, end] for t in texts.to_pylist()]
+        return np.concatenate(found).astype(np.uint32), np.array([len(x) for x in found])
+
+    def _by_words(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         words = pc.split_pattern(texts, " ")
         codes, firsts = self._places(words)
         if self.odd[codes].any():  # white space beside a space: cut only between words
@@ -103,6 +128,7 @@ class WordEncoder:
             words = pa.array([_BETWEEN_WORDS.split(t) if o else t.split(" ") for t, o in zip(texts.to_pylist(), odd, strict=True)],
                              pa.list_(pa.string()))
             codes, firsts = self._places(words)
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         lasts = np.append(firsts[1:], len(codes)) - 1
         sizes = self.sizes[codes]
         counts = np.add.reduceat(sizes, firsts) if len(firsts) else sizes

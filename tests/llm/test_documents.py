@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from parcelgrid.llm import jaccard_join, language_id, licenses, mixing, packing, quality_rules, token_files
+from parcelgrid.llm import jaccard_join, language_id, licenses, mixing, packing, quality_rules, token_files, tokens
 from parcelgrid.llm.tokens import encoder
 from parcelgrid.session import shared_work_dir
 
@@ -135,11 +135,25 @@ ODD = ["", " ", "a  b", "  x", "x  ", "a\n b", "a \nb c", "it's  I'll", "<|endof
 def test_word_encoder_equals_tokenizer(name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     ids, counts = encoder(file).encode(pa.array(ODD), 2)
     assert [list(x) for x in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode(t, add_special_tokens=False).ids + [2] for t in ODD]
 
 
+SCRAPS = ["İ", "TARİHİ", ".", "(", " ", " ", "  ", "\n", "\t", "\xa0", "'s", "'", "é", "e\u0301", "\u0301", "ß", "Ab", "12", "<|endoftext|>", "<|end", "日本",
+          "\u1112", "\u1161", "\x1f", "\x85", "😀", "’", "Σ", "-", "_", "\r\n", "\u212a"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_scraps_in_any_order_get_the_tokenizer_s_ids(name, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 200_000)
+    file, draw = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(3)
+    plain, words = Tokenizer.from_file(file), tokens.WordEncoder(file)
+    for _ in range(10):
+        texts = ["".join(draw.choice(SCRAPS) for _ in range(draw.randrange(14))) for _ in range(1000)]
+        ids, counts = words.encode(pa.array(texts), 2)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
 def test_cuts_cost_least():
     draw = random.Random(4)
     places = np.cumsum([draw.randint(1, 7) for _ in range(12)])
