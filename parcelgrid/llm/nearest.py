@@ -22,8 +22,8 @@ from parcelgrid.llm.storage import file_system, stored
 from parcelgrid.llm.vector_dedup import all_finite, padded_rows
 from parcelgrid.session import shared_work_dir
 
-#: Numbers in a shard's vectors, vectors that one task improves at a time, and queries that search a shard in one task.
-SHARD, PART, BLOCK = 1 << 23, 8192, 512
+#: Numbers in a shard's vectors, tasks that improve its lists, and queries that search a shard in one task.
+SHARD, PARTS, BLOCK = 1 << 23, 8, 512
 #: Neighbours of a vector, and how many of those that chose it a search follows too.
 NEIGHBOURS, CHOSEN_BY = 20, 24
 #: Random splits at the start, and vectors of their smallest parts.
@@ -55,17 +55,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     count, size = rows.agg(F.count("vec_id"), F.max(F.size("embedding"))).first()
     size = size or 1
     shards = max(1, math.ceil(count * size / SHARD))
-    parts = max(1, math.ceil(count / shards / PART))
     folder = shared_work_dir(vectors.sparkSession, "graphs")
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
     lists = stored(classes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
-                   .groupBy("shard").applyInArrow(_start(folder, size, parts), _LISTS), "neighbours")
+                   .groupBy("shard").applyInArrow(_start(folder, size), _LISTS), "neighbours")
     for _ in range(TURNS):
-        lists, before = stored(_turn(lists, folder, parts), "neighbours"), lists
+        lists, before = stored(_turn(lists, folder), "neighbours"), lists
         if _changed(before, lists) < SETTLED:
             break
-    files = stored(lists.withColumn("shard", F.expr(f"part div {parts}").cast("int")).groupBy("shard").applyInArrow(_finish(folder, k), "file string"), "graphs")
+    files = stored(lists.withColumn("shard", F.expr(f"part div {PARTS}").cast("int")).groupBy("shard").applyInArrow(_finish(folder, k), "file string"), "graphs")
 
     blocks = max(1, math.ceil(rows.where("is_query").count() / BLOCK))
     graphs = F.explode(F.array(*[F.lit(r.file) for r in files.toLocalIterator()] or [F.lit("")])).alias("file")
@@ -76,14 +75,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
-def _turn(lists: DataFrame, folder: str, parts: int) -> DataFrame:
+def _turn(lists: DataFrame, folder: str) -> DataFrame:
     """Send each vector's list to all vectors that are in it or that hold it, and let these take the nearest from what they get."""
     links = lists.select("part", "node", F.explode("near").alias("other"))
-    own_part = F.expr(f"part div {parts} * {parts} + other % {parts}").cast("int")
+    own_part = F.expr(f"part div {PARTS} * {PARTS} + other % {PARTS}").cast("int")
     wanted = links.select(F.col("part").alias("to"), own_part.alias("part"), F.col("other").alias("node"))
     offered = links.select(own_part.alias("to"), "part", "node")
     sent = wanted.unionByName(offered).distinct().join(lists.select("part", "node", "near"), ["part", "node"]).select("to", F.col("node").alias("known"), F.col("near").alias("list"))
-    return lists.groupBy("part").cogroup(sent.groupBy("to")).applyInArrow(_improve(folder, parts), _LISTS)
+    return lists.groupBy("part").cogroup(sent.groupBy("to")).applyInArrow(_improve(folder), _LISTS)
 
 
 def _changed(before: DataFrame, after: DataFrame) -> float:
@@ -115,7 +114,7 @@ def _flat(vectors: np.ndarray) -> np.ndarray:
     return (np.column_stack([vectors, np.sqrt(square.max() - square)]) / np.sqrt(square.max())).astype(np.float32)
 
 
-def _start(folder: str, size: int, parts: int) -> Callable:
+def _start(folder: str, size: int) -> Callable:
     """Write a shard's vectors and ids, and give each vector its nearest ones in small parts of random splits."""
     def start(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -133,7 +132,7 @@ def _start(folder: str, size: int, parts: int) -> Callable:
                 found = flat[leaf] @ flat[leaf].T
                 np.fill_diagonal(found, -2)
                 near[leaf], sims[leaf] = _nearest(np.hstack([near[leaf], np.broadcast_to(leaf, found.shape)]), np.hstack([sims[leaf], found]))
-        return _as_lists(np.arange(len(flat)), near, sims, shard, parts)
+        return _as_lists(np.arange(len(flat)), near, sims, shard)
     return start
 
 
@@ -156,10 +155,10 @@ def _nearest(places: np.ndarray, sims: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.take_along_axis(places, order, 1), np.where(np.take_along_axis(again, order, 1), -2, np.take_along_axis(sims, order, 1))
 
 
-def _as_lists(nodes: np.ndarray, near: np.ndarray, sims: np.ndarray, shard: int, parts: int) -> pa.Table:
+def _as_lists(nodes: np.ndarray, near: np.ndarray, sims: np.ndarray, shard: int) -> pa.Table:
     real = sims > -2
     ends = pa.array(np.append(0, np.cumsum(real.sum(axis=1))).astype(np.int32))
-    return pa.table({"part": (shard * parts + nodes % parts).astype(np.int32), "node": nodes.astype(np.int32),
+    return pa.table({"part": (shard * PARTS + nodes % PARTS).astype(np.int32), "node": nodes.astype(np.int32),
                      "near": pa.ListArray.from_arrays(ends, pa.array(near[real].astype(np.int32))),
                      "sims": pa.ListArray.from_arrays(ends, pa.array(sims[real].astype(np.float32)))})
 
@@ -170,12 +169,12 @@ def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _improve(folder: str, parts: int) -> Callable:
+def _improve(folder: str) -> Callable:
     def improve(own: pa.Table, sent: pa.Table) -> pa.Table:
         if not len(own):
             return own
         own, sent = own.combine_chunks(), sent.combine_chunks()
-        shard = own.column("part")[0].as_py() // parts
+        shard = own.column("part")[0].as_py() // PARTS
         flat, = _read(folder, f"vectors-{shard}", 1)
         nodes = own.column("node").to_numpy()
         known, lists = sent.column("known").to_numpy(), sent.column("list").combine_chunks()
@@ -207,7 +206,7 @@ def _improve(folder: str, parts: int) -> Callable:
         rank = np.arange(len(r)) - np.searchsorted(r, r)
         kept = rank < NEIGHBOURS
         near_now[r[kept], rank[kept]], sims_now[r[kept], rank[kept]] = u[kept], -value[kept]
-        return _as_lists(nodes, near_now, sims_now, shard, parts)
+        return _as_lists(nodes, near_now, sims_now, shard)
     return improve
 
 

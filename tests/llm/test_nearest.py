@@ -34,7 +34,6 @@ def compared(frame, vectors, k=20):
 
 def test_vectors_of_any_length_in_several_shards(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD", 24 * 1500)
-    monkeypatch.setattr(nearest, "PART", 500)
     draw = np.random.default_rng(3)
     matrix = draw.normal(size=(3000, 24)) * draw.uniform(0.5, 2, (3000, 1))
     matrix[1000:1040] = draw.normal(size=24) * 3 + draw.normal(size=(40, 24)) * 0.01  # a small, tight group
