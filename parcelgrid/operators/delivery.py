@@ -5,13 +5,17 @@ a status of 500 or more, or a timeout, is retried, at most 4 attempts in all;
 connection errors and other statuses are final. Orders succeed on 200 or 201,
 event requests on 200 only. Every summary is an aggregate; the "first ten
 errors" of a run use a row-number limit, which Spark applies per partition
-before the shuffle.
+before the shuffle. Requests that were recorded but never handed to a receiver
+are neither delivered nor failed: summaries leave them out, and a run's own
+report counts them apart.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
+from parcelgrid.sources.schemas import NOT_SENT, SENT_ITEMS
+
 MAX_ATTEMPTS = 4
 ORDER_BODY_CHARS = 100
 EVENT_BODY_CHARS = 200
@@ -64,9 +68,13 @@ def _first_errors(messages: DataFrame, order: list[Column]) -> DataFrame:
               .select("run_id", F.transform("_m", lambda x: x["message"]).alias("errors"))
 
 
+def _handed_over(attempts: DataFrame, run_kind: str) -> DataFrame:
+    return attempts.where((F.col("run_kind") == run_kind) & ~F.col("error_kind").eqNullSafe(NOT_SENT))
+
+
 def order_delivery_summary(attempts: DataFrame) -> DataFrame:
     """Per order run: orders sent, delivered and failed, and the first ten error messages."""
-    req = request_outcomes(attempts.where(F.col("run_kind") == "orders"))
+    req = request_outcomes(_handed_over(attempts, "orders"))
     fin = F.col("_final")
     detail = (F.when(fin["http_status"].isNotNull(),
                      F.concat(F.lit("Failed: "), fin["http_status"].cast("string"), F.lit(" - "),
@@ -96,7 +104,7 @@ _REPLY = T.StructType([
 
 def event_delivery_summary(attempts: DataFrame) -> DataFrame:
     """Per event run: events sent, accepted and failed by the receiver's replies, first ten errors."""
-    req = request_outcomes(attempts.where(F.col("run_kind") == "events"))
+    req = request_outcomes(_handed_over(attempts, "events"))
     fin = F.col("_final")
     n = F.coalesce(fin["event_count"].cast("bigint"), F.lit(0).cast("bigint"))
     keys = F.json_object_keys(fin["body"])
@@ -128,6 +136,73 @@ def event_delivery_summary(attempts: DataFrame) -> DataFrame:
                     F.coalesce("errors", F.array().cast("array<string>")).alias("errors")))
 
 
+def _run_report(attempts: DataFrame, summary: DataFrame, size: Column, total: str) -> DataFrame:
+    requests = attempts.groupBy("run_id", "request_key").agg(
+        F.max(size).cast("bigint").alias("_n"), F.every(F.col("error_kind").eqNullSafe(NOT_SENT)).alias("_unsent"))
+    zero = F.lit(0).cast("bigint")
+    totals = requests.agg(F.coalesce(F.sum("_n"), zero).alias(total),
+                          F.coalesce(F.sum(F.when(F.col("_unsent"), F.col("_n"))), zero).alias("not_sent"))
+    counts = summary.agg(F.coalesce(F.sum("successful"), zero).alias("successful"), F.coalesce(F.sum("failed"), zero).alias("failed"),
+                         F.coalesce(F.first("errors"), F.array().cast("array<string>")).alias("errors"))
+    return totals.crossJoin(counts).select(total, "successful", "failed", "not_sent", "errors")  # one row each
+
+
+def order_run_report(attempts: DataFrame) -> DataFrame:
+    """One row for the receipts of one order run, zeros if it had no documents: total_orders, successful, failed, not_sent, errors."""
+    return _run_report(attempts, order_delivery_summary(attempts), F.lit(1), "total_orders")
+
+
+def event_run_report(attempts: DataFrame) -> DataFrame:
+    """The same for an event run, in events. Events that the receiver skipped are in the total only."""
+    return _run_report(attempts, event_delivery_summary(attempts), F.coalesce("event_count", F.lit(0)), "total_events")
+
+
+def _ledger(items: DataFrame, run_id: int) -> DataFrame:
+    number = F.shiftrightunsigned(F.xxhash64("run_id", "request_key", "position"), 1)
+    named = items.withColumn("run_id", F.lit(run_id)).withColumn("item_id", number)
+    return named.select([F.col(f.name).cast(f.dataType) for f in SENT_ITEMS.fields])
+
+
+def sent_documents(documents: DataFrame, run_id: int) -> DataFrame:
+    """What each request of an order run carried: its document, with the tenant's name."""
+    return _ledger(documents.select(
+        F.col("order").alias("request_key"), F.lit(0).alias("position"), F.col("order").alias("marketplace_order_id"),
+        F.col("client_id").alias("company_id"), F.lit(None).alias("event_status"), F.lit(None).alias("event_timestamp"), F.lit(None).alias("result")), run_id)
+
+
+_RESULTS = {"created": "created", "updated": "updated", "skipped": "skipped", "errors": "error"}
+
+
+def sent_events(batches: DataFrame, attempts: DataFrame, run_id: int) -> DataFrame:
+    """What each request of an event run carried: its events, with the receiver's result for them.
+
+    Replies count results and do not name events, so the result is known only when all events of a request share it.
+    """
+    requests = request_outcomes(attempts)
+    reply = F.from_json("_final.body", "struct<" + ", ".join(f"{c}: bigint" for c in _RESULTS) + ">")
+    shared = F.coalesce(*[F.when(reply[c] == F.col("_final.event_count"), F.lit(r)) for c, r in _RESULTS.items()])
+    results = requests.select("request_key", F.when(F.col("succeeded"), shared).alias("result"))
+    items = batches.select(F.col("batch_no").cast("string").alias("request_key"), F.posexplode("events").alias("position", "_event"))
+    return _ledger(items.join(results, "request_key", "left").select("request_key", "position", "_event.*", "result"), run_id)
+
+
+def order_resend_queue(attempts: DataFrame) -> DataFrame:
+    """Orders whose latest delivery failed: send again if ``retryable``, else correct them first.
+
+    ``failed_runs`` counts the deliveries since the last successful one.
+    """
+    fin, at = F.col("_final"), F.struct("run_started_at", "run_id")
+    deliveries = request_outcomes(_handed_over(attempts, "orders")).select(
+        F.col("request_key").alias("order_id"), at.alias("at"), "succeeded", fin["marketplace"].alias("marketplace"),
+        fin["http_status"].alias("last_status"), fin["error_kind"].alias("last_error"), fin["_retry"].alias("retryable"))
+    last = F.struct("at", "succeeded", "marketplace", "last_status", "last_error", "retryable")
+    orders = deliveries.groupBy("order_id").agg(F.max(last).alias("last"), F.max(F.when(F.col("succeeded"), F.col("at"))).alias("delivered_at"))
+    since = (deliveries.join(orders.where(~F.col("last.succeeded")).select("order_id", "delivered_at"), "order_id")
+             .where(F.col("delivered_at").isNull() | (F.col("at") > F.col("delivered_at"))).groupBy("order_id").agg(F.count("at").alias("failed_runs")))
+    return orders.join(since, "order_id").select("order_id", "last.marketplace", F.col("last.at.run_id").alias("last_run_id"), "last.last_status",
+                                                 "last.last_error", "failed_runs", "last.retryable")
+
+
 def delivery_error_rate(order_runs: DataFrame, event_runs: DataFrame) -> DataFrame:
     """Per UTC day and run kind: totals, failures, error rate and the one-percent target."""
     o = order_runs.select(F.to_date("run_started_at").alias("day"), F.lit("orders").alias("run_kind"),

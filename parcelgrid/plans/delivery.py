@@ -20,9 +20,12 @@ ORDER_SUCCESS = {200, 201}
 EVENT_SUCCESS = {200}
 
 
-def _transport_factory(url: str | None, headers: dict | None):
+def _transport_factory(url, headers: dict | None):
+    """``url`` may also be a function that makes a transport, as ``http_sink.deliver`` takes it."""
     if url is None:
         return DryRunTransport
+    if callable(url):
+        return url
     return lambda: HttpTransport(url, headers)
 
 
@@ -50,7 +53,7 @@ def send_events(batches: DataFrame, out_path: str, run_id: int, run_started_at:
     return batches.sparkSession.read.parquet(out_path)
 
 
-def _new_run(run_id: int | None) -> tuple[int, dt.datetime]:
+def new_run(run_id: int | None) -> tuple[int, dt.datetime]:
     """The run's id and start. Without an id, the start in microseconds, so no two runs share an idempotency key."""
     started = dt.datetime.now(dt.timezone.utc)
     return (int(started.timestamp() * 1_000_000) if run_id is None else run_id), started
@@ -67,7 +70,7 @@ def order_delivery_run(spark: SparkSession, root: str, url: str | None = None, h
     use_utc(spark)
     payloads = order_plans.order_payloads(spark, root, as_of, lookback_minutes, walm_tenant)
     out_path = out_path or shared_work_dir(spark, "order-receipts")
-    run_id, started = _new_run(run_id)
+    run_id, started = new_run(run_id)
     return send_orders(payloads, out_path, run_id, started, url, headers, concurrency)
 
 
@@ -80,6 +83,6 @@ def event_delivery_run(spark: SparkSession, root: str, url: str | None = None, h
     use_utc(spark)
     batches = tracking_plans.event_batches(spark, root, as_of, lookback_minutes)
     out_path = out_path or shared_work_dir(spark, "event-receipts")
-    run_id, started = _new_run(run_id)
+    run_id, started = new_run(run_id)
     return send_events(batches, out_path, run_id, started, url, headers, concurrency)
 

@@ -8,7 +8,7 @@ re-runs the upstream plan, and the counts always agree with the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from parcelgrid.operators import delivery as dl
 from parcelgrid.operators import documents as docs
@@ -16,8 +16,8 @@ from parcelgrid.operators import events as ev
 from parcelgrid.operators import inbound as ib
 from parcelgrid.operators import log_reports as lr
 from parcelgrid.operators import stored as sr
-from parcelgrid.plans import delivery, orders as order_plans, receiver as receiver_plans, tracking as tracking_plans
-from parcelgrid.session import use_utc
+from parcelgrid.plans import delivery, orders as order_plans, recovery, receiver as receiver_plans, tracking as tracking_plans
+from parcelgrid.session import shared_work_dir, use_utc
 from parcelgrid.sources.sinks import write_snapshot, write_table
 from parcelgrid.sources.tables import read_table
 
@@ -49,32 +49,60 @@ def run_tracking_job(spark: SparkSession, root: str, out_dir: str, as_of=None, l
     stored = spark.read.parquet(f"{out_dir}/outcomes")
     write_table(ev.tracking_events(stored), f"{out_dir}/events")
     write_table(ev.tracking_rejects(stored), f"{out_dir}/rejects")
-    batches = ev.event_batches(spark.read.parquet(f"{out_dir}/events"), batch_size, batch_by)
-    write_table(ev.batch_bodies(batches), f"{out_dir}/requests")
+    write_table(ev.event_batches(spark.read.parquet(f"{out_dir}/events"), batch_size, batch_by), f"{out_dir}/batches")
+    write_table(ev.batch_bodies(spark.read.parquet(f"{out_dir}/batches")), f"{out_dir}/requests")
     return ev.transform_counts(stored).first().asDict()
 
 
-def run_order_delivery(spark: SparkSession, root: str, out_dir: str, url: str | None = None, headers: dict | None = None,
-                       **options) -> dict:
-    """Send the window's documents, keep a receipt of every attempt, and write and return the run's summary.
+def order_delivery_job(spark: SparkSession, root: str, as_of=None, lookback_minutes=None, walm_tenant: str | None = None, marketplaces=None,
+                       receiver=None, headers: dict | None = None, out_dir: str | None = None, concurrency: int = 8) -> DataFrame:
+    """The hourly order job as a whole: build the window's documents, send each to ``receiver`` and report the run in one row.
 
-    ``options`` go to ``delivery.order_delivery_run``. A run without documents has an empty summary.
+    Below ``out_dir``, a fresh folder, it writes what ``run_order_job`` writes, ``receipts`` (one per attempt), ``sent_items`` (the
+    document of each request, with its tenant) and the ``summary``, which is computed from the stored receipts. Without a receiver
+    nothing is sent, and every document counts as not sent.
     """
-    receipts = delivery.order_delivery_run(spark, root, url, headers, out_path=f"{out_dir}/receipts", **options)
-    return _keep_summary(spark, dl.order_delivery_summary(receipts), out_dir)
+    out_dir = out_dir or shared_work_dir(spark, "order-delivery")
+    run_order_job(spark, root, out_dir, as_of, lookback_minutes, walm_tenant, marketplaces)
+    run_id, started = delivery.new_run(None)
+    write_table(dl.sent_documents(spark.read.parquet(f"{out_dir}/documents"), run_id), f"{out_dir}/sent_items")
+    receipts = delivery.send_orders(spark.read.parquet(f"{out_dir}/payloads"), f"{out_dir}/receipts", run_id, started, receiver, headers, concurrency)
+    write_table(dl.order_run_report(receipts), f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
 
 
-def run_event_delivery(spark: SparkSession, root: str, out_dir: str, url: str | None = None, headers: dict | None = None,
-                       **options) -> dict:
-    """The same for the window's tracking events, in requests of at most 100."""
-    receipts = delivery.event_delivery_run(spark, root, url, headers, out_path=f"{out_dir}/receipts", **options)
-    return _keep_summary(spark, dl.event_delivery_summary(receipts), out_dir)
+def tracking_delivery_job(spark: SparkSession, root: str, as_of=None, lookback_minutes=None, marketplaces=None, batch_size: int = ev.DEFAULT_BATCH_SIZE,
+                          receiver=None, headers: dict | None = None, out_dir: str | None = None, concurrency: int = 8) -> DataFrame:
+    """The fifteen-minute tracking job as a whole: build the window's events, send them in requests and report the run in one row.
+
+    It writes what ``run_tracking_job`` writes, and receipts, sent items and summary as ``order_delivery_job`` does. Sent items carry
+    the receiver's result, where its reply tells.
+    """
+    out_dir = out_dir or shared_work_dir(spark, "tracking-delivery")
+    counts = run_tracking_job(spark, root, out_dir, as_of, lookback_minutes, marketplaces, batch_size)
+    run_id, started = delivery.new_run(None)
+    batches = spark.read.parquet(f"{out_dir}/batches")
+    receipts = delivery.send_events(batches, f"{out_dir}/receipts", run_id, started, receiver, headers, concurrency)
+    write_table(dl.sent_events(batches, receipts, run_id), f"{out_dir}/sent_items")
+    report = dl.event_run_report(receipts).select(F.lit(counts["input_rows"]).cast("bigint").alias("source_rows"), "*")
+    write_table(report, f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
+
+
+def run_missed_event_replay(spark: SparkSession, root: str, out_dir: str, batch_size: int = ev.DEFAULT_BATCH_SIZE) -> int:
+    """Write the events that the receiver has missed, and the requests to send them with; return their number."""
+    write_table(recovery.missed_event_replay(spark, root), f"{out_dir}/events")
+    events = spark.read.parquet(f"{out_dir}/events")
+    write_table(ev.batch_bodies(ev.event_batches(events, batch_size)), f"{out_dir}/requests")
+    return events.count()
 
 
-def _keep_summary(spark: SparkSession, summary, out_dir: str) -> dict:
-    write_table(summary, f"{out_dir}/summary")
-    run = spark.read.parquet(f"{out_dir}/summary").first()
-    return run.asDict() if run else {}
+def run_order_log_compaction(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Rewrite the order log at ``{out_dir}/orders_enriched``, in folders by processing date; return the rows read, written and dropped."""
+    write_snapshot(recovery.order_log_compaction(spark, root), f"{out_dir}/orders_enriched", partition_by="processed_date")
+    rows_read = read_table(spark, root, "orders_enriched").count()
+    written = spark.read.parquet(f"{out_dir}/orders_enriched").count()
+    return {"rows_read": rows_read, "rows_written": written, "rows_dropped": rows_read - written}
 
 
 def run_receiver_job(spark: SparkSession, root: str, out_dir: str, as_of=None) -> dict:
@@ -111,3 +139,15 @@ def run_json_quarantine(spark: SparkSession, root: str, out_dir: str):
     flagged = lr.json_problems(log)
     write_table(flagged.where(F.size("_problems") > 0), f"{out_dir}/quarantine")
     return flagged.where(F.size("_problems") == 0).drop("_problems")
+
+
+# ---------------------------------------------------------------------------
+# Check SQL (DuckDB) for the delivery jobs without a receiver.
+# ---------------------------------------------------------------------------
+
+ORDER_DELIVERY_JOB_SQL = f"""SELECT count(*) AS total_orders, 0::BIGINT AS successful, 0::BIGINT AS failed, count(*) AS not_sent, CAST([] AS VARCHAR[]) AS errors
+FROM ({order_plans.ORDER_SYNC_RUN_SQL})"""
+
+TRACKING_DELIVERY_JOB_SQL = f"""SELECT (SELECT count(*) FROM ({tracking_plans.ALL_TRACKING_ROWS_SQL})) AS source_rows, count(*) AS total_events,
+  0::BIGINT AS successful, 0::BIGINT AS failed, count(*) AS not_sent, CAST([] AS VARCHAR[]) AS errors
+FROM ({tracking_plans.TRACKING_SYNC_RUN_SQL})"""

@@ -25,7 +25,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from parcelgrid.sources.schemas import DELIVERY_ATTEMPTS
+from parcelgrid.sources.schemas import DELIVERY_ATTEMPTS, NOT_SENT
 
 RETRY_DELAYS_S = (1, 2, 4)
 TIMEOUT_S = 30
@@ -43,10 +43,11 @@ class HttpTransport:
             headers["Idempotency-Key"] = key
         req = urllib.request.Request(self.url, data=body.encode("utf-8"), method="POST", headers=headers)
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            try:
+                with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
+                    return resp.status, resp.read().decode("utf-8", "replace")
+            except urllib.error.HTTPError as err:  # its reply may be cut off too
+                return err.code, err.read().decode("utf-8", "replace")
         except TimeoutError:
             raise
         except urllib.error.URLError as err:
@@ -58,7 +59,7 @@ class HttpTransport:
 
 
 class DryRunTransport:
-    """Sends nothing: every receipt has no status and the error kind ``dry_run``, so no summary counts it as delivered."""
+    """Sends nothing: every receipt has no status and the error kind ``not_sent``, so it counts as neither delivered nor failed."""
 
     def post(self, body: str, key: str | None = None) -> tuple[None, None]:
         return None, None
@@ -78,7 +79,7 @@ def send_with_retries(transport, body: str, success: set[int], sleep: Callable[[
         status, reply, error = None, None, None
         try:
             status, reply = transport.post(body, key)
-            error = "dry_run" if status is None else None
+            error = NOT_SENT if status is None else None
         except TimeoutError:
             error = "timeout"
         except ConnectionError:

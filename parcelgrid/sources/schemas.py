@@ -48,6 +48,9 @@ DELIVERY_ATTEMPTS = _struct(
     ("event_count", I), ("body", S),
 )
 
+#: The error kind of a request that was recorded but never handed to a receiver.
+NOT_SENT = "not_sent"
+
 SENT_ITEMS = _struct(
     ("item_id", L), ("run_id", L), ("request_key", S), ("position", I), ("marketplace_order_id", S),
     ("company_id", S), ("event_status", S), ("event_timestamp", TS), ("result", S),

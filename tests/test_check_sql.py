@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from parcelgrid.plans import orders, receiver, reports, streams, tracking
+from parcelgrid.plans import jobs, orders, receiver, recovery, reports, streams, tracking
 from parcelgrid.testing.compare import compare
 
-MODULES = [orders, tracking, receiver, reports]
+MODULES = [orders, tracking, receiver, reports, recovery, jobs]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")]
 
