@@ -92,7 +92,7 @@ def order_outcomes(lines: DataFrame, candidates: DataFrame | None = None) -> Dat
     reason = (F.when(F.col("bad"), F.lit("bad_value"))
               .when(F.col("null_qty"), F.lit("missing_quantity"))
               .when(first.isNotNull() & first["order_created_at"].isNull(), F.lit("missing_created_at")))
-    return per_order.select(
+    return per_order.where(first.isNotNull() | F.col("bad")).select(
         "order_id", "marketplace", "first", "entries",
         (first.isNotNull() & ~F.col("null_qty") & first["order_created_at"].isNotNull()).alias("documented"),
         reason.alias("reason"))

@@ -140,8 +140,7 @@ def log_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBA
     cands = log_order_candidates(log, as_of, lookback_minutes, chosen)
     bad = F.col("_bad")
     if marks:
-        cands = cands.where(~bad | (F.col("_elements") > 0))
-        element = F.when(bad, F.array(F.lit(None).cast(LOG_ITEM))).otherwise(F.col("_items"))
+        element = F.when(bad | (F.col("_elements") == 0), F.array(F.lit(None).cast(LOG_ITEM))).otherwise(F.col("_items"))
     else:
         cands = cands.where(~bad)
         element = F.col("_items")
@@ -155,7 +154,8 @@ def log_order_lines(log: DataFrame, as_of, lookback_minutes=DEFAULT_ORDER_LOOKBA
         else:
             cols.append(_pick(chosen, {c: lines[c][name] for c in chosen}).alias(name))
     if marks:
-        return exploded.select(*cols, (~bad).alias("_line"), bad)
+        some = F.col("_elements") > 0
+        return exploded.select(*cols, (~bad & some).alias("_line"), (bad & some).alias("_bad"))
     keep_apart = F.when(F.col("marketplace") == "CENC", F.struct("marketplace_order_id", "_pos"))
     return exploded.select(*cols, keep_apart.alias("_apart")).distinct().drop("_apart")
 

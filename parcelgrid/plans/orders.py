@@ -277,8 +277,8 @@ _CANDIDATES = f"""cand AS (
 
 ORDER_REJECTS_SQL = f"""WITH {_DOC_CTES},
 {_CANDIDATES},
-marks AS (SELECT order_id, min(marketplace) AS marketplace, bool_or(bad) AS bad FROM cand
-          WHERE order_id IS NOT NULL AND elements > 0 AND bad GROUP BY order_id),
+marks AS (SELECT order_id, min(marketplace) AS marketplace, bool_or(bad AND elements > 0) AS bad FROM cand
+          WHERE order_id IS NOT NULL GROUP BY order_id),
 line_orders AS (
   SELECT order_id, min(marketplace) AS marketplace, bool_or(quantity IS NULL) AS null_qty,
          bool_or(pos = 1 AND order_created_at IS NULL) AS no_created FROM ranked GROUP BY order_id),

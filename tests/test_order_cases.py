@@ -76,6 +76,18 @@ def test_missing_quantity_rejects_meli_but_defaults_elsewhere(spark):
     assert qty == {"F": 1, "C": 1}
 
 
+def test_a_reject_has_the_smallest_marketplace_that_knows_its_id(spark):
+    log = order_log(spark, [
+        log_row("X", items=[{"seller_sku": "B"}], shipping={"shipping_id": "S"}), log_row("X", marketplace="CENC", items=[]),
+        log_row("Y", marketplace="CENC", items=[]), log_row("Z", items=[_item("A")], shipping={"shipping_id": "S"})])
+    # Versions are newest per order id, so the second marketplace of X comes from a log of its own.
+    lines = ol.all_order_lines(log.where("marketplace = 'MELI'"), nested_log(spark, []), AS_OF, 65, marks=True).unionByName(
+        ol.all_order_lines(log.where("marketplace = 'CENC'"), nested_log(spark, []), AS_OF, 65, marks=True))
+    outcomes = docs.order_outcomes(lines)
+    assert [tuple(r) for r in docs.order_rejects(outcomes).collect()] == [("X", "cenc", "missing_quantity")]
+    assert [r.order for r in docs.order_documents(outcomes).collect()] == ["Z"] and outcomes.count() == 2
+
+
 def test_non_integer_quantity_rejects_the_order_as_bad_value(spark):
     log = order_log(spark, [log_row("M", items=[_item("A", qty="2.0")], shipping={"shipping_id": "S"})])
     assert ol.meli_order_lines(log, AS_OF).count() == 0
