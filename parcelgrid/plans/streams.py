@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelgrid.plans import orders as _orders, receiver as _receiver, reports as _reports, tracking as _tracking
+from parcelgrid.plans import delivery, orders as _orders, receiver as _receiver, reports as _reports, tracking as _tracking
 from parcelgrid.session import shared_work_dir, use_utc
 from parcelgrid.sources.tables import read_table, table_path
-from parcelgrid.streaming import order_stream, receiver_stream, replays, status_counts, tracking_stream, versions
+from parcelgrid.streaming import event_delivery, order_stream, receiver_stream, replays, status_counts, tracking_stream, versions
 
 
 def _dirs(spark, purpose, work_dir):
@@ -38,6 +38,22 @@ def tracking_sync_stream(spark: SparkSession, root: str, work_dir: str | None =
     return tracking_stream.read_tracking_events(spark, out)
 
 
+def event_delivery_stream(spark: SparkSession, root: str, receiver=None, headers: dict | None = None, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each order's current event and how many requests carried it, after a stream sent every new event once.
+
+    Without a receiver, requests are recorded and not sent.
+    """
+    use_utc(spark)
+    out, ckpt = _dirs(spark, "event-delivery", work_dir)
+
+    def send(batches, path, run_id, started):
+        delivery.send_events(batches, path, run_id, started, receiver, headers)
+    event_delivery.start_event_delivery_stream(spark, table_path(root, "orders_enriched"), read_table(spark, root, "tenants"),
+                                               read_table(spark, root, "status_rules"), out, ckpt, send, max_files_per_trigger=max_files_per_trigger)
+    return event_delivery.read_event_deliveries(spark, out)
+
+
 def order_sync_stream(spark: SparkSession, root: str, work_dir: str | None = None,
                       walm_tenant: str | None = None) -> DataFrame:
     """Each order's current document, kept by a stream over both order logs."""
@@ -81,6 +97,8 @@ def status_counts_stream(spark: SparkSession, root: str, work_dir: str | None =
 # ---------------------------------------------------------------------------
 LATEST_VERSION_STREAM_SQL = _orders.LATEST_ORDER_VERSIONS_SQL
 TRACKING_SYNC_STREAM_SQL = _tracking.TRACKING_SYNC_RUN_SQL
+EVENT_DELIVERY_STREAM_SQL = f"""SELECT marketplace_order_id, company_id, event_status, event_timestamp, 1::BIGINT AS requests
+FROM ({_tracking.TRACKING_SYNC_RUN_SQL})"""
 ORDER_SYNC_STREAM_SQL = _orders.ORDER_SYNC_RUN_SQL
 RECEIVER_INGEST_STREAM_SQL = _receiver.TRACKING_UPSERT_SQL
 STATUS_COUNTS_STREAM_SQL = _reports.DAILY_STATUS_COUNTS_SQL

@@ -24,22 +24,27 @@ def start_tracking_sync_stream(spark: SparkSession, log_location: str, tenants:
     newest = newest_per_key(stream, "marketplace_order_id", "processed_at", ["loaded_at"])
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = all_tracking_rows(None, latest=batch, keep_helpers=True)
-        out = tracking_outcomes(rows, tenants, rules).select(
-            "marketplace_order_id", "reason", "_raw_marketplace", "_raw_company_id", *TRACKING_COLUMNS[1:])
-        touched = batch.select("marketplace_order_id").distinct()
-        emitted = out.select(F.col("marketplace_order_id").alias("_emitted"))
-        silent = touched.join(emitted, F.col("marketplace_order_id").eqNullSafe(F.col("_emitted")), "left_anti")
-        tomb = silent.select("marketplace_order_id", F.lit("no_event").alias("reason"),
-                             *[F.lit(None).cast("string").alias(c) for c in STATE_COLUMNS[2:]])
-        tomb = tomb.select(*[F.col(c) if c in ("marketplace_order_id", "reason") else F.col(c).cast(out.schema[c].dataType)
-                             for c in STATE_COLUMNS])
-        append_epoch(out.unionByName(tomb), out_dir, epoch)
+        append_tracking_state(batch, tenants, rules, out_dir, epoch)
 
     writer = newest.writeStream.outputMode("update").foreachBatch(sink)
     return run(writer, checkpoint, trigger)
 
 
+def append_tracking_state(batch: DataFrame, tenants: DataFrame, rules: DataFrame, out_dir: str, epoch: int) -> None:
+    """Append one state row per order of a micro-batch of newest versions."""
+    rows = all_tracking_rows(None, latest=batch, keep_helpers=True)
+    out = tracking_outcomes(rows, tenants, rules).select(
+        "marketplace_order_id", "reason", "_raw_marketplace", "_raw_company_id", *TRACKING_COLUMNS[1:])
+    touched = batch.select("marketplace_order_id").distinct()
+    emitted = out.select(F.col("marketplace_order_id").alias("_emitted"))
+    silent = touched.join(emitted, F.col("marketplace_order_id").eqNullSafe(F.col("_emitted")), "left_anti")
+    tomb = silent.select("marketplace_order_id", F.lit("no_event").alias("reason"),
+                         *[F.lit(None).cast("string").alias(c) for c in STATE_COLUMNS[2:]])
+    tomb = tomb.select(*[F.col(c) if c in ("marketplace_order_id", "reason") else F.col(c).cast(out.schema[c].dataType)
+                         for c in STATE_COLUMNS])
+    append_epoch(out.unionByName(tomb), out_dir, epoch)
+
+
 def _current(spark: SparkSession, out_dir: str) -> DataFrame | None:
     rows = read_epochs(spark, out_dir)
     if rows is None:

@@ -27,7 +27,7 @@ def test_plan_matches_sql(spark, data_dir, module, name):
         assert ok, f"{root}: {msg}"
 
 
-@pytest.mark.parametrize("name", ["latest_version_stream", "tracking_sync_stream", "status_counts_stream",
+@pytest.mark.parametrize("name", ["latest_version_stream", "tracking_sync_stream", "event_delivery_stream", "status_counts_stream",
                                   "drop_replayed_events", "receiver_ingest_stream", "order_sync_stream"])
 def test_stream_final_state_matches_sql(spark, data_dir, name):
     root = os.path.join(data_dir, "sf0.001")
