@@ -45,7 +45,11 @@ MARKED = re.compile(
     r"breadcrumbs?|sidebar|side-?bar|footer|masthead|site-?header|page-?header|share|sharing|social|related|recommended|newsletter|subscribe|"
     r"comments?|comment-?list|respond|disqus|complementary|contentinfo|search|pagination|pager)(?:$|[\s_-])")
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Class names that say how a wrapper lays out its parts, not what it is.
+_LAYOUT = re.compile(r"(?i)(?<!\S)(?:with|without|no|has|hide|show|toggle|left|right)-\S+")
+
+# A quote opens a value only after an equals sign; any other is an ordinary character.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _NAMED = re.compile(r"""(?i)(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 _HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none")
 _SPACE = re.compile(r"\s+")
@@ -68,8 +72,9 @@ def parse(page: str) -> Element:
     """The page's elements. Unclosed elements end with their parent; stray end tags are ignored."""
     root = Element("body")
     stack, at, end = [root], 0, len(page)
+    last = page.rfind(">") + 1  # no tag ends after it
     while at < end:
-        found = _TOKEN.search(page, at)
+        found = _TOKEN.search(page, at, last)
         if found is None:
             stack[-1].inner.append(html.unescape(page[at:]))
             break
@@ -77,6 +82,8 @@ def parse(page: str) -> Element:
             stack[-1].inner.append(html.unescape(page[at: found.start()]))
         at = found.end()
         if found[2] is None:
+            if found[0].startswith("<!--") and not found[0].endswith("-->"):
+                break
             continue
         name = found[2].lower()
         if found[1]:
@@ -89,7 +96,7 @@ def parse(page: str) -> Element:
             continue
         while len(stack) > 1 and name in _CLOSED_BY.get(stack[-1].name, ()):
             stack.pop()
-        names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[3]))
+        names = _LAYOUT.sub("", " ".join(a or b or c for a, b, c in _NAMED.findall(found[3])))
         element = Element(name, bool(names and MARKED.search(names)) or bool(_HIDDEN.search(found[3])), name in PROSE or stack[-1].running)
         stack[-1].inner.append(element)
         if name in RAW:
@@ -112,15 +119,18 @@ def hash_elements(root: Element) -> None:
         element.digest = int.from_bytes(held.digest(), "little", signed=True)
 
 
-def _main(root: Element, template: frozenset[int]) -> tuple[list[Element], bool]:
-    """The article elements outside the template (else main, else the whole body), and whether the page marks its article."""
+def _main(root: Element, template: frozenset[int], anywhere: bool = False) -> tuple[list[Element], bool]:
+    """The article elements outside the template (else main, else the whole body), and whether the page marks its article.
+
+    ``anywhere``: look inside elements too whose class names speak against it.
+    """
     for name in ("article", "main"):
         found, order = [], [root]
         while order:
             element = order.pop()
             if element.name == name:
                 found.append(element)
-            elif not (element.marked or element.name in ASIDE or element is not root and element.digest in template):
+            elif not (element.marked and not anywhere or element.name in ASIDE or element is not root and element.digest in template):
                 order.extend(x for x in reversed(element.inner) if isinstance(x, Element))
         if found:
             return found, True
@@ -143,7 +153,11 @@ def main_text(root: Element, template: frozenset[int] = frozenset(), everywhere:
 
     ``template`` holds hashes of elements to leave out, ``everywhere`` those to leave out of an article's running text too.
     """
-    tops, marked = _main(root, template)
+    text = _text(*_main(root, template), template, everywhere)
+    return text or _text(*_main(root, template, anywhere=True), template, everywhere)
+
+
+def _text(tops: list[Element], marked: bool, template: frozenset[int], everywhere: frozenset[int]) -> str:
     blocks, block = [], []
 
     def close() -> None:

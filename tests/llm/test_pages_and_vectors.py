@@ -17,6 +17,16 @@ def test_main_text_of_untidy_markup():
     assert html_extraction.main_text(html_extraction.parse(page)) == "Hi & you\n\nOne two three x y new\n\nNext\n\na\n\nb"
 
 
+def test_wrappers_and_odd_quotes_lose_no_text():
+    def text(page):
+        return html_extraction.main_text(html_extraction.parse(page))
+    for wrapper in ("layout with-sidebar", "no-sidebar", "page sidebar", "content has-nav"):
+        assert text(f'<header>Site</header><div class="{wrapper}"><article><p>One</p><p>Two</p></article><aside>Links</aside></div>') == "One\n\nTwo"
+    assert text("<p title=it's>One</p><p>it's <b data-x='a>b' y=\"c'>d\">two</b></p>") == "One\n\nit's two"
+    assert text('<p title="a" b">One</p>1 < 2 > 1') == "One\n\n1 < 2 > 1"
+    assert text("One<!-- two > three") == "One" and text("<a " * 200_000) != "" and text("<div>" * 50_000 + "deep") == "deep"
+
+
 def test_site_template_goes_and_repeated_sentences_stay(spark):
     body = "<div><b>Join our club</b> today</div><article><div>Read our magazine</div><p>Same start.</p><p>Text {}</p></article>"
     rows = [(i, f"https://site.example/{i}", body.format(i), 1) for i in range(12)]
