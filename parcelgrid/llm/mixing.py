@@ -163,6 +163,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     own, (doc_id, text) = numbered(docs, "doc_id", "text")
     rows = own.join(of_text.hint("merge"), F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = F.array_join(F.transform("_round._pieces", lambda p: F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")), "")
+    # One array of words per row, bound to a name: an expression inside the inner function would split the text again for each piece.
+    part = F.transform(F.array(words), lambda own: F.array_join(F.transform(
+        "_round._pieces", lambda p: F.array_join(F.slice(own, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")), ""))[0]
     whole = F.col("_round._taken") == n_words(F.col(text))
     return renamed(rows.withColumn(text, F.when(whole, F.col(text)).otherwise(part)), docs)
