@@ -52,3 +52,9 @@ def integer_or_null(text: Column) -> Column:
 def bad_integer(text: Column) -> Column:
     """True when a value is present but is not a whole number that fits a bigint."""
     return text.isNotNull() & integer_or_null(text).isNull()
+
+
+def digest_uuid(*parts: Column) -> Column:
+    """A digest of text parts in the form of a UUID: the same parts give the same id."""
+    h = F.sha2(F.concat_ws("|", *parts), 256)
+    return F.concat_ws("-", *[F.substring(h, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from parcelgrid.operators.stored import FINAL_STATUSES
 
 
 def promises(lines: DataFrame) -> DataFrame:
@@ -22,20 +24,54 @@ def first_deliveries(orders: DataFrame, tracking: DataFrame) -> DataFrame:
             .select("m", F.col("_d.event_timestamp").alias("delivered_at"), F.col("_d.courier_name").alias("courier_name")))
 
 
-def delivered_vs_promise(crosswalk: DataFrame, lines: DataFrame, orders: DataFrame, tracking: DataFrame) -> DataFrame:
-    """Per marketplace order id with a delivery: marketplace, courier, delivery time, promise, creation."""
+def delivered_vs_promise(crosswalk: DataFrame, lines: DataFrame, orders: DataFrame, tracking: DataFrame,
+                         undelivered: bool = False) -> DataFrame:
+    """Per marketplace order id with a delivery (``undelivered``: any): marketplace, courier, delivery time, promise, creation."""
     d = first_deliveries(orders, tracking)
     p = promises(lines).withColumnRenamed("order_id", "_doc")
-    return (crosswalk.join(d, F.col("marketplace_order_id") == F.col("m"))
+    return (crosswalk.join(d, F.col("marketplace_order_id") == F.col("m"), "left" if undelivered else "inner")
             .join(p, F.col("document_order_id") == F.col("_doc"), "left")
             .select("marketplace_order_id", "marketplace", "courier_name", "delivered_at", "promise", "created"))
 
 
+def promised_orders(crosswalk: DataFrame, lines: DataFrame, orders: DataFrame, tracking: DataFrame, run_at: Column) -> DataFrame:
+    """Per marketplace order id with a promise: marketplace, promise, registered, delivered_at and latest_status.
+
+    ``delivered_at`` is the first delivered event at any time; ``latest_status`` that of the last event up to ``run_at``.
+    Events are reduced per stored order before they meet the register, so an order with very many events is one row there.
+    """
+    last = F.struct("event_timestamp", "received_at", "id", "event_status")
+    events = tracking.groupBy(F.col("order_id").alias("_ref")).agg(
+        F.min(F.when(F.col("event_status") == "delivered", F.col("event_timestamp"))).alias("_delivered"),
+        F.max(F.when(F.col("event_timestamp") <= run_at, last)).alias("_last"))
+    known = (orders.select(F.col("id").alias("_id"), F.col("order_id").alias("m")).join(events, F.col("_id") == F.col("_ref"), "left")
+             .groupBy("m").agg(F.min("_delivered").alias("delivered_at"), F.max("_last").alias("_last")))
+    promised = promises(lines).where(F.col("promise").isNotNull()).select(F.col("order_id").alias("_doc"), "promise")
+    return (crosswalk.join(promised, F.col("document_order_id") == F.col("_doc"))
+            .join(known, F.col("marketplace_order_id") == F.col("m"), "left")
+            .select("marketplace_order_id", "marketplace", "promise", F.col("m").isNotNull().alias("registered"), "delivered_at",
+                    F.col("_last.event_status").alias("latest_status")))
+
+
+def delivery_risk(promised: DataFrame, run_at: Column) -> DataFrame:
+    """Each registered order still open at ``run_at``, with the hours left and the risk to miss its promise.
+
+    An overdue order has risk 1, any other the share of late deliveries of its marketplace (NULL before its first delivery).
+    """
+    # One row for each marketplace.
+    rates = F.broadcast(on_time_rate(promised, ["marketplace"]).select(F.col("marketplace").alias("_of"), "rate"))
+    still_open = F.col("latest_status").isNull() | ~F.col("latest_status").isin(FINAL_STATUSES)
+    hours = (F.unix_micros("promise") - F.unix_micros(run_at)) / F.lit(3_600_000_000.0)
+    return (promised.where(F.col("registered") & still_open).join(rates, F.col("marketplace") == F.col("_of"), "left")
+            .select("marketplace_order_id", "marketplace", F.col("promise").alias("promised_at"), "latest_status", hours.alias("hours_left"),
+                    F.when(F.col("promise") < run_at, F.lit(1.0)).otherwise(1 - F.col("rate")).alias("risk")))
+
+
 def on_time_rate(facts: DataFrame, by: list[str]) -> DataFrame:
-    """Delivered orders with a promise, those on time, and the share, grouped by ``by``."""
+    """Delivered orders with a promise, those on time, and the share, grouped by ``by``; NULL where nothing was delivered."""
     rows = facts.where(F.col("promise").isNotNull())
     return (rows.groupBy(*by)
-            .agg(F.count(F.lit(1)).alias("delivered"),
+            .agg(F.count("delivered_at").alias("delivered"),
                  F.count_if(F.col("delivered_at") <= F.col("promise")).alias("on_time"))
             .withColumn("rate", F.when(F.col("delivered") > 0, F.col("on_time") / F.col("delivered")).cast("double")))
 

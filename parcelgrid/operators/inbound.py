@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from parcelgrid.functions.text import is_blank
+from parcelgrid.functions.text import digest_uuid, is_blank
 from parcelgrid.functions.time import parse_instant
 from parcelgrid.operators.events import OPTIONAL_FIELDS, REQUIRED_FIELDS
 from parcelgrid.operators.params import instant
@@ -177,9 +177,7 @@ def receiver_ingest_run(outcomes: DataFrame) -> DataFrame:
 
 def new_row_id(order_ref: Column, status: Column, ts: Column) -> Column:
     """A UUID-formatted id derived from the event key, so reruns and retries agree."""
-    h = F.sha2(F.concat_ws("|", order_ref, status, F.unix_micros(ts).cast("string")), 256)
-    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return digest_uuid(order_ref, status, F.unix_micros(ts).cast("string"))
 
 
 def tracking_upsert(outcomes: DataFrame, tracking: DataFrame, as_of) -> DataFrame:

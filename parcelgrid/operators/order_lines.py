@@ -259,3 +259,17 @@ def order_candidates(log: DataFrame, nested: DataFrame, as_of, lookback_minutes:
     if "walm" in chosen:
         parts.append(walm_order_candidates(nested, as_of, lookback_minutes).select(*cols))
     return union_all(parts)
+
+
+def order_sources(log: DataFrame, nested: DataFrame, as_of, lookback_minutes: int = DEFAULT_ORDER_LOOKBACK, marketplaces=None) -> DataFrame:
+    """The order versions that lines come from: output order id, the version's own id and when it landed."""
+    chosen = choose_marketplaces(marketplaces, ORDER_FEEDS, ORDER_FEEDS)
+    gives_lines = F.col("_order_id").isNotNull() & ~F.col("_bad") & (F.col("_elements") > 0)
+    parts = []
+    if any(m in LOG_FEEDS for m in chosen):
+        parts.append(log_order_candidates(log, as_of, lookback_minutes, chosen).where(gives_lines).select(
+            F.col("_order_id").alias("order_id"), F.col("marketplace_order_id").alias("source_id"), F.col("loaded_at").alias("landed_at")))
+    if "walm" in chosen:
+        parts.append(walm_order_candidates(nested, as_of, lookback_minutes).where(gives_lines).select(
+            F.col("_order_id").alias("order_id"), F.col("purchaseOrderId").alias("source_id"), F.col("created_at").alias("landed_at")))
+    return union_all(parts)

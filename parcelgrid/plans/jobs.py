@@ -15,6 +15,7 @@ from parcelgrid.operators import documents as docs
 from parcelgrid.operators import events as ev
 from parcelgrid.operators import inbound as ib
 from parcelgrid.operators import log_reports as lr
+from parcelgrid.operators import recovery as rc
 from parcelgrid.operators import stored as sr
 from parcelgrid.plans import delivery, orders as order_plans, recovery, receiver as receiver_plans, tracking as tracking_plans
 from parcelgrid.session import shared_work_dir, use_utc
@@ -97,6 +98,25 @@ def run_missed_event_replay(spark: SparkSession, root: str, out_dir: str, batch_
     return events.count()
 
 
+def run_missed_order_replay(spark: SparkSession, root: str, out_dir: str, as_of=None, walm_tenant: str | None = None, marketplaces=None) -> dict:
+    """Write the documents to send again and their JSON bodies; return the number for each reason."""
+    write_table(recovery.missed_order_replay(spark, root, as_of, walm_tenant, marketplaces), f"{out_dir}/documents")
+    documents = spark.read.parquet(f"{out_dir}/documents")
+    write_table(docs.order_payloads(documents), f"{out_dir}/payloads")
+    return {row["reason"]: row["count"] for row in documents.groupBy("reason").count().collect()}
+
+
+def run_order_registration(spark: SparkSession, root: str, out_dir: str, as_of=None) -> dict:
+    """Write the new register and, apart, the orders that only other tenants hold; return the orders for each outcome."""
+    write_table(recovery.registration_outcomes(spark, root, as_of), f"{out_dir}/outcomes")
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes")
+    register = rc.order_registration(outcomes, read_table(spark, root, "receiver_orders"), recovery.registration_time(spark, root, as_of))
+    write_snapshot(register, f"{out_dir}/receiver_orders.parquet")
+    write_table(outcomes.where(F.col("outcome") == "conflict").drop("outcome"), f"{out_dir}/conflicts")
+    found = {row["outcome"]: row["count"] for row in outcomes.groupBy("outcome").count().collect()}
+    return {outcome: found.get(outcome, 0) for outcome in ("added", "registered", "conflict", "no_tenant")}
+
+
 def run_order_log_compaction(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Rewrite the order log at ``{out_dir}/orders_enriched``, in folders by processing date; return the rows read, written and dropped."""
     write_snapshot(recovery.order_log_compaction(spark, root), f"{out_dir}/orders_enriched", partition_by="processed_date")

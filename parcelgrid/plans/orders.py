@@ -239,7 +239,7 @@ _LINE_ORDER = ("marketplace ASC NULLS LAST, order_created_at DESC NULLS LAST, or
                "sku_name ASC NULLS LAST, quantity ASC NULLS LAST, shipping_promise_date ASC NULLS LAST, "
                "company_id ASC NULLS LAST")
 
-_DOC_CTES = f"""{_ALL_LINES_CTES},
+DOCUMENT_CTES = f"""{_ALL_LINES_CTES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {_LINE_ORDER}) AS pos,
          coalesce(seller_sku, 'None') AS sku_key
@@ -264,7 +264,7 @@ docs AS (
   FROM heads h JOIN sku_maps m USING (order_id)
   WHERE NOT h.null_qty AND h.order_created_at IS NOT NULL)"""
 
-ORDER_SYNC_RUN_SQL = f"WITH {_DOC_CTES}\nSELECT * FROM docs"
+ORDER_SYNC_RUN_SQL = f"WITH {DOCUMENT_CTES}\nSELECT * FROM docs"
 
 _CANDIDATES = f"""cand AS (
   SELECT coalesce({js('custom_fields', '$.pack_id')}, marketplace_order_id) AS order_id, 'meli' AS marketplace, bad,
@@ -275,7 +275,7 @@ _CANDIDATES = f"""cand AS (
          coalesce(list_sum(list_transform(orderLines.orderLine,
                   lambda t: coalesce(len(t.orderLineStatuses.orderLineStatus), 0))), 0) FROM walm_flagged)"""
 
-ORDER_REJECTS_SQL = f"""WITH {_DOC_CTES},
+ORDER_REJECTS_SQL = f"""WITH {DOCUMENT_CTES},
 {_CANDIDATES},
 marks AS (SELECT order_id, min(marketplace) AS marketplace, bool_or(bad AND elements > 0) AS bad FROM cand
           WHERE order_id IS NOT NULL GROUP BY order_id),
@@ -304,7 +304,7 @@ ORDER_ID_CROSSWALK_SQL = f"""WITH {LATEST_CTE},
 {LATEST_NESTED_CTE}
 {_CROSSWALK_SELECT}"""
 
-ORDER_PAYLOADS_SQL = f"""WITH {_DOC_CTES}
+ORDER_PAYLOADS_SQL = f"""WITH {DOCUMENT_CTES}
 SELECT "order", CAST(to_json({{'order': "order", 'shipping_id': shipping_id, 'status': status,
   'shipping_status': shipping_status, 'logistic_type': logistic_type, 'market_place': market_place,
   'order_created_at': order_created_at, 'shipping_promise_date': shipping_promise_date, 'client_id': client_id,

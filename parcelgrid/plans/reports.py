@@ -10,10 +10,11 @@ from parcelgrid.operators import inbound as ib
 from parcelgrid.operators import log_reports as lr
 from parcelgrid.operators import stored as sr
 from parcelgrid.operators.order_lines import all_order_lines
+from parcelgrid.operators.params import instant
 from parcelgrid.operators.versions import latest_order_versions
 from parcelgrid.plans.orders import order_crosswalk
 from parcelgrid.plans.sql_common import LATEST_CTE, ws_trim
-from parcelgrid.session import use_utc
+from parcelgrid.session import checkpoint_dir, use_utc
 from parcelgrid.sources.tables import read_table
 
 
@@ -141,17 +142,31 @@ def repeated_inbound_events(spark: SparkSession, root: str) -> DataFrame:
 
 # --- delivery performance -------------------------------------------------------
 
-def delivery_facts(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
-    """Per delivered marketplace order: marketplace, courier, delivery time, promise and creation."""
+def delivery_facts(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None, undelivered: bool = False) -> DataFrame:
+    """Per delivered marketplace order (``undelivered``: per order): marketplace, courier, delivery time, promise and creation."""
     log, nested = _t(spark, root, "orders_enriched"), _t(spark, root, "raw_orders")
     lines = all_order_lines(log, nested, as_of, None, walm_tenant)
     cross = order_crosswalk(log, nested, as_of)
-    return dm.delivered_vs_promise(cross, lines, _t(spark, root, "receiver_orders"), _t(spark, root, "shipment_tracking"))
+    return dm.delivered_vs_promise(cross, lines, _t(spark, root, "receiver_orders"), _t(spark, root, "shipment_tracking"), undelivered)
 
 
 def on_time_rate(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
-    """Share of delivered orders delivered no later than promised, per marketplace."""
-    return dm.on_time_rate(delivery_facts(spark, root, as_of, walm_tenant), ["marketplace"])
+    """Share of delivered orders delivered no later than promised, per marketplace with a promised order."""
+    return dm.on_time_rate(delivery_facts(spark, root, as_of, walm_tenant, undelivered=True), ["marketplace"])
+
+
+def delivery_risk(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
+    """Every open order with a promised date: overdue, or how likely it is to be late, by its marketplace's record.
+
+    Without ``as_of``, the logs count as a whole and time is measured against the latest stored event.
+    """
+    log, nested, tracking = _t(spark, root, "orders_enriched"), _t(spark, root, "raw_orders"), _t(spark, root, "shipment_tracking")
+    run_at = tracking.select(F.max("event_timestamp")).scalar() if as_of is None else instant(as_of)
+    promised = dm.promised_orders(order_crosswalk(log, nested, as_of), all_order_lines(log, nested, as_of, None, walm_tenant),
+                                  _t(spark, root, "receiver_orders"), tracking, run_at)
+    checkpoint_dir(spark)
+    # Rates and open orders both come from these few columns, so the logs are read once for both.
+    return dm.delivery_risk(promised.checkpoint(), run_at)
 
 
 def courier_on_time_rates(spark: SparkSession, root: str, as_of=None, walm_tenant: str | None = None) -> DataFrame:
@@ -351,7 +366,26 @@ SELECT {by}, count(*) AS delivered, count(*) FILTER (WHERE delivered_at <= promi
 FROM facts WHERE promise IS NOT NULL GROUP BY {by}"""
 
 
-ON_TIME_RATE_SQL = _on_time_sql("marketplace")
+_PROMISED = f"""{_delivery_facts_sql()},
+promised AS (
+  SELECT c.marketplace_order_id, c.marketplace, p.promise, d.delivered_at
+  FROM cross_ids c JOIN prom p ON p.order_id = c.document_order_id LEFT JOIN deliv d ON d.m = c.marketplace_order_id
+  WHERE p.promise IS NOT NULL),
+rates AS (
+  SELECT marketplace, count(delivered_at) AS delivered, count(*) FILTER (WHERE delivered_at <= promise) AS on_time,
+    on_time::DOUBLE / nullif(delivered, 0) AS rate
+  FROM promised GROUP BY marketplace)"""
+
+ON_TIME_RATE_SQL = f"WITH {_PROMISED}\nSELECT * FROM rates"
+DELIVERY_RISK_SQL = f"""WITH {_PROMISED},
+run AS (SELECT max(event_timestamp) AS run_at FROM shipment_tracking),
+last AS (
+  SELECT r.order_id AS m, arg_max(t.event_status, (t.event_timestamp, t.received_at, t.id)) AS latest_status
+  FROM receiver_orders r LEFT JOIN shipment_tracking t ON t.order_id = r.id GROUP BY r.order_id)
+SELECT marketplace_order_id, marketplace, promise AS promised_at, latest_status, (epoch_us(promise) - epoch_us(run_at)) / 3600000000.0 AS hours_left,
+  CASE WHEN promise < run_at THEN 1.0 ELSE 1 - rate END AS risk
+FROM promised JOIN last ON m = marketplace_order_id JOIN rates USING (marketplace), run
+WHERE latest_status IS NULL OR latest_status NOT IN ('delivered', 'cancelled', 'returned')"""
 COURIER_ON_TIME_RATES_SQL = _on_time_sql("marketplace, courier_name")
 
 _REQ = """req AS (
