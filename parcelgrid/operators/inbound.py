@@ -114,11 +114,12 @@ def _with_event_date(tracking: DataFrame) -> DataFrame:
 def _stored_on(tracking: DataFrame, dates: DataFrame) -> DataFrame:
     """Stored rows of the event dates in ``dates`` (``_d``).
 
-    A table partitioned by ``event_date`` is read only between the first and the last of them.
+    Of a table partitioned by ``event_date``, only the folders of these dates are read: their list is known before the
+    scan begins. One stray event of long ago adds one folder.
     """
     stored = _with_event_date(tracking)
     if "event_date" in tracking.columns:
-        stored = stored.where(F.col("_event_date").between(dates.select(F.min("_d")).scalar(), dates.select(F.max("_d")).scalar()))
+        stored = stored.where(F.array_contains(dates.select(F.collect_set("_d")).scalar(), F.col("_event_date")))
     return stored.join(dates, F.col("_event_date") == F.col("_d"), "left_semi")
 
 

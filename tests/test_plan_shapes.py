@@ -67,3 +67,32 @@ def test_ingest_prunes_a_stored_table_partitioned_by_event_date(spark, data_dir)
     assert any("event_date" in f and "ubquery" in f for f in filters)
     tables = [ib.tracking_upsert(ib.ingest_outcomes(events, register, t), t, "2026-05-01T00:00:00Z") for t in (stored, by_date)]
     assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()
+
+
+def test_a_stray_old_event_adds_one_date_to_those_read(spark):
+    """Folders of other dates hold a file that cannot be read (made up for the test), so reading one would fail."""
+    import os
+    import tempfile
+
+    from parcelgrid.operators import inbound as ib
+    from parcelgrid.sources.sinks import write_snapshot
+    from parcelgrid.sources.tables import read_table
+
+    from tests.builders import inbound, tracking_table, ts
+
+    tenant = "00000000-0000-4000-8000-00000000000a"
+    stored = tracking_table(spark, [
+        {"id": day, "order_id": "r1", "company_id": tenant, "event_status": "pending", "event_timestamp": ts(f"{day}T10:00:00Z"),
+         "received_at": ts("2026-01-05T00:00:00Z"), "created_at": ts("2026-01-05T00:00:00Z")} for day in ("1970-01-01", "2026-01-02")])
+    lake = tempfile.mkdtemp(prefix="tracking-by-date-")
+    write_snapshot(stored, f"{lake}/shipment_tracking.parquet", date_of="event_timestamp")
+    for day in ("1999-01-01", "2026-01-01"):
+        os.makedirs(f"{lake}/shipment_tracking.parquet/event_date={day}")
+        with open(f"{lake}/shipment_tracking.parquet/event_date={day}/broken.parquet", "w") as file:
+            file.write("not a table")
+    events = inbound(spark, [
+        {"batch_id": 1, "position": n, "received_at": ts("2026-01-05T00:00:00Z"), "marketplace_order_id": "1", "marketplace": "meli",
+         "company_id": tenant, "event_status": "pending", "event_timestamp": f"{day}T10:00:00Z"} for n, day in enumerate(("1970-01-01", "2026-01-02"))])
+    register = spark.createDataFrame([("r1", "1", tenant)], "id string, order_id string, company_id string")
+    outcomes = ib.ingest_outcomes(events, register, read_table(spark, lake, "shipment_tracking"))
+    assert [r.outcome for r in outcomes.collect()] == ["updated", "updated"]
