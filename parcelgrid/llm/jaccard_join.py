@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.llm.components import connected_components
 from parcelgrid.llm.shingles import mixed, shingle_sets
-from parcelgrid.llm.storage import numbered, renamed, stored
+from parcelgrid.llm.storage import fields_of, numbered, renamed, stored
 
 #: Min-hash tokens of a set.
 COORDINATES = 64
@@ -97,17 +97,13 @@ def without_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5,
     rows = own.join(ids.where("_kept"), F.col(doc_id).eqNullSafe(F.col("_id"))).drop("_id", "_kept")
     # The texts of a repeated doc_id are told apart by their keys.
     again = rows.where("_rows > 1")
-    again = (again.mapInArrow(_with_keys(width, text), f"{_schema_of(again)}, _key long")
+    again = (again.mapInArrow(_with_keys(width, text), fields_of(again, "_key long"))
              .join(heads, F.col(doc_id).eqNullSafe(F.col("_id")) & F.col("_key").eqNullSafe(F.col("_head"))))
     return (renamed(rows.where("_rows = 1"), docs)
             .unionAll(renamed(again.where("_key is not null").dropDuplicates(["_key"]), docs))
             .unionAll(renamed(again.where("_key is null"), docs)))
 
 
-def _schema_of(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 def _key(shingles: np.ndarray) -> int | None:
     if not len(shingles):
         return None

@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 from parcelgrid.llm.shingles import text_slices
+from parcelgrid.llm.storage import fields_of
 
 #: Bins that runs of three bytes are hashed to.
 BINS = 1 << 15
@@ -125,7 +126,6 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Texts that have no letter are in no language and are dropped. All columns are kept. A model without languages leaves ``lang`` null.
     """
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,4 +135,4 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             at = batch.schema.get_field_index("lang")
             yield batch.set_column(at, batch.schema.field(at), pa.array(langs, batch.schema.field(at).type)).filter(
                 pa.array([bool(_LETTER.search(t or "")) for t in texts], pa.bool_()))
-    return docs.mapInArrow(keep, schema)
+    return docs.mapInArrow(keep, fields_of(docs))

@@ -9,8 +9,10 @@ Texts are compared as words: runs of digits, ASCII letters in lower case and cha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -30,6 +32,17 @@ NOTICES = {
     "apache": ["licensed under the apache license"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
     "cc-by": ["creative commons attribution license", "licensed under cc by"],
+    "artistic": ["licensed under the artistic license"],
+    "boost": ["distributed under the boost software license"],
+    "cc-by-nd": ["licensed under cc by nd", "creative commons attribution noderivatives"],
+    "cc-by-nc-nd": ["licensed under cc by nc nd", "creative commons attribution noncommercial noderivatives"],
+    "cc-by-nc-sa": ["licensed under cc by nc sa", "creative commons attribution noncommercial sharealike"],
+    "cddl": ["common development and distribution license"],
+    "epl": ["made available under the terms of the eclipse public license"],
+    "gfdl": ["gnu free documentation license"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose"],
+    "odbl": ["open database license"],
+    "ofl": ["sil open font license"],
     "cc-by-nc": ["licensed under cc by nc", "creative commons attribution noncommercial"],
     "cc-by-sa": ["licensed under cc by sa", "creative commons attribution sharealike"],
     "gpl": ["licensed under the gnu general public license"],
@@ -43,6 +56,8 @@ NOTICES = {
 
 #: Characters of a notice for each error that it may hold.
 CHARACTERS_PER_ERROR = 12
+#: Short words that tell licences apart: one error turns one into another, so they must stand as they are.
+EXACT_WORDS = {"by", "cc", "gnu", "mit", "nc", "nd", "sa", "sil"}
 
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
@@ -51,7 +66,7 @@ _SCHEMA = ("n_words long, n_base long, first_word long, last_word long, base_lab
 
 @cache
 def _seeds() -> ahocorasick.Automaton:
-    """Seeds of all notices; each leads to (label, pattern, characters before the seed, length, errors)."""
+    """Seeds of all notices; each leads to (label, pattern, characters before the seed, length, errors, words without error)."""
     found: dict[str, list] = {}
     for label, notices in NOTICES.items():
         for notice in notices:
@@ -59,7 +74,7 @@ def _seeds() -> ahocorasick.Automaton:
             pattern = regex.compile(rf"(?b)\b(?:{notice}){{e<={errors}}}\b")
             cuts = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
-                found.setdefault(notice[a:b], []).append((label, pattern, a, len(notice), errors))
+                found.setdefault(notice[a:b], []).append((label, pattern, a, len(notice), errors, EXACT_WORDS & set(notice.split())))
     automaton = ahocorasick.Automaton()
     for seed, uses in found.items():
         automaton.add_word(seed, (len(seed), uses))
@@ -67,19 +82,19 @@ def _seeds() -> ahocorasick.Automaton:
     return automaton
 
 
-def _notices(words: str) -> list[dict]:
-    """Notices in a text of words with a space before and after each."""
+def _notices(words: str, starts: Callable[[], list[int]]) -> list[dict]:
+    """Notices in a text of words with a space before and after each; ``starts`` gives the place of the space before each word."""
     spans: dict[tuple, float] = {}
     sure = {}
     for end, (length, uses) in _seeds().iter(words):
-        for label, pattern, before, size, errors in uses:
+        for label, pattern, before, size, errors, exact in uses:
             start = end + 1 - length - before
             if start < sure.get(pattern, 0):
                 continue  # inside a place already found
             match = pattern.search(words, max(0, start - errors - 1), start + size + errors + 1)
-            if match:
+            if match and exact <= set(match.group().split()):
                 sure[pattern] = match.end()
-                at = words.count(" ", 0, match.start() + (words[match.start()] == " ")) - 1
+                at = bisect_right(starts(), match.start()) - 1
                 span = (label, at, len(match.group().split()))
                 spans[span] = max(1 - sum(match.fuzzy_counts) / size, spans.get(span, 0.0))
     return [{"label": a, "first_word": b, "n_words": c, "likeness": e} for (a, b, c), e in sorted(spans.items())]
@@ -89,14 +104,16 @@ def scan_text(text: bytes | None) -> tuple:
     """The result columns for one text in UTF-8."""
     own = (text or b"").translate(_WORDS).split()
     words = f" {b' '.join(own).decode('latin-1')} "
+    # Only texts with a find need them; counting words anew for each find would take quadratic time.
+    starts = cache(lambda: list(accumulate((len(w) + 1 for w in own), initial=0)))
     places, base = [], set()
     for phrase, label in PHRASES.items():
         at = words.find(f" {phrase} ")
         while at >= 0:
-            places.append(words.count(" ", 0, at))
+            places.append(bisect_left(starts(), at))
             base.add(label)
             at = words.find(f" {phrase} ", at + 1)
-    notices = _notices(words)
+    notices = _notices(words, starts)
     return (len(own), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | {n["label"] for n in notices})),
             1.0 if base else max((n["likeness"] for n in notices), default=0.0), notices)

@@ -137,28 +137,32 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     """How many words of each document the mix takes.
 
     ``docs`` has doc_id, text and source; other columns are ignored. One row per row: doc_id, size (words), source_size,
-    target (both of its source), taken (words taken, repeats counted). Null and empty texts have size 0 and give nothing;
+    target (both of its source), taken (words taken, repeats counted), shards (the output shards that take words of it,
+    ascending; null for none). Null and empty texts have size 0 and give nothing;
     a null source is a source; repeated rows are documents of their own. The same rows give the same mix.
     """
     placed = stored(placed_documents(docs, weights, share, most), "placed")
-    taken = mixed_pieces(placed, seed).groupBy("number", "place").agg(F.sum("length").alias("taken"))
+    taken = mixed_pieces(placed, seed).groupBy("number", "place").agg(
+        F.sum("length").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     return (placed.join(taken.hint("merge"), (placed["number"] == taken["number"]) & (placed["place"] == taken["place"])
                         & (placed["size"] > 0), "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1,
+                    shard: str | None = None) -> DataFrame:
     """The mix as documents: the columns of ``docs``, ``text`` cut to the words taken.
 
     A document comes once for each round that takes words of it; taken whole, its text is unchanged. Rows that
-    repeat a doc_id and text all take the same words.
+    repeat a doc_id and text all take the same words. ``shard`` names a column to add: the output shard of each document,
+    which is that of the first words taken. Written with ``partitionBy(shard)``, every folder holds a mix of all sources.
     """
     placed = stored(placed_documents(docs, weights, share, most), "placed")
     rounds = mixed_pieces(placed, seed).groupBy("number", "place", "round", "doc_id", "text_hash").agg(
-        F.sum("length").alias("_taken"), F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_pieces"))
+        F.sum("length").alias("_taken"), F.min_by("shard", "start").alias("_shard"), F.array_sort(F.collect_list(F.struct("start", "length"))).alias("_pieces"))
     of_text = rounds.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.min(F.struct("number", "place")).alias("_first"),
-        F.collect_list(F.struct("number", "place", "_taken", "_pieces")).alias("_rounds"))
+        F.collect_list(F.struct("number", "place", "_taken", "_shard", "_pieces")).alias("_rounds"))
     of_text = of_text.withColumn("_rounds", F.filter("_rounds", lambda r: (r["number"] == F.col("_first.number")) & (r["place"] == F.col("_first.place"))))
     own, (doc_id, text) = numbered(docs, "doc_id", "text")
     rows = own.join(of_text.hint("merge"), F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))).withColumn("_round", F.explode("_rounds"))
@@ -167,4 +171,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     part = F.transform(F.array(words), lambda own: F.array_join(F.transform(
         "_round._pieces", lambda p: F.array_join(F.slice(own, (p["start"] + 1).cast("int"), p["length"].cast("int")), "")), ""))[0]
     whole = F.col("_round._taken") == n_words(F.col(text))
-    return renamed(rows.withColumn(text, F.when(whole, F.col(text)).otherwise(part)), docs)
+    mixed = rows.withColumn(text, F.when(whole, F.col(text)).otherwise(part))
+    return renamed(mixed, docs, *([F.col("_round._shard").alias(shard)] if shard else []))

@@ -17,7 +17,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 from parcelgrid.llm.shingles import windows
-from parcelgrid.llm.storage import numbered, renamed
+from parcelgrid.llm.storage import fields_of, numbered, renamed
 
 #: Words of the windows whose repetition counts.
 WINDOW = 5
@@ -190,7 +190,6 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
     rules = rules_from_labels(docs, labels)
     own, (text,) = numbered(docs, "text")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema.fields)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,5 +197,5 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             columns = rows.reshape(-1, len(_STATISTICS)).T
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, columns)], names=[*batch.schema.names, *_STATISTICS])
 
-    measured = own.mapInArrow(measure, f"{fields}, " + ", ".join(f"{s} long" for s in _STATISTICS))
+    measured = own.mapInArrow(measure, fields_of(own, ", ".join(f"{s} long" for s in _STATISTICS)))
     return renamed(measured.where(~fails_limits() & verdict(rules).isNull()), docs)

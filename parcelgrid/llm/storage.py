@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from parcelgrid.session import shared_work_dir
 
@@ -26,9 +26,9 @@ def numbered(df: DataFrame, *used: str) -> tuple[DataFrame, list[str]]:
     return df.toDF(*[f"c{k}" for k in range(len(names))]), [f"c{names.index(u)}" for u in used]
 
 
-def renamed(df: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns c0, c1 and so on of ``df`` under the names of ``like``; other columns go."""
-    return df.select([f"c{k}" for k in range(len(like.columns))]).toDF(*like.columns)
+def renamed(df: DataFrame, like: DataFrame, *more: Column) -> DataFrame:
+    """The columns c0, c1 and so on of ``df`` under the names of ``like``, then ``more``; other columns go."""
+    return df.select(*[F.col(f"c{k}").alias(name) for k, name in enumerate(like.columns)], *more)
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,3 +37,9 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     Works for the stores that Arrow supports (local or mounted folders, S3, GCS, Azure, HDFS).
     """
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
+
+
+def fields_of(df: DataFrame, more: str = "") -> T.StructType:
+    """The fields of ``df``, all nullable, and those of the schema text ``more``: what a function over its batches returns."""
+    own = [T.StructField(f.name, f.dataType) for f in df.schema.fields]
+    return T.StructType(own + (T.StructType.fromDDL(more).fields if more else []))

@@ -86,6 +86,47 @@ def test_mix_meets_targets_and_texts(spark):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in found)
 
 
+def test_shards_draw_their_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 1000)
+    blocks = mixing.BLOCK_WORDS
+    sources = spark.createDataFrame([(0, 8000 * blocks, 8000.0 * blocks), (1, 2000 * blocks, 4000.0 * blocks)], "number int, source_size long, target double")
+    counts = {(r.shard, r.number): r["count"] for r in mixing.mix_slots(sources, 1).groupBy("shard", "number").count().collect()}
+    first = [counts[shard, 0] for shard in range(12)]
+    assert all(counts[shard, 0] + counts[shard, 1] == 1000 for shard in range(12)) and sum(first) == 8000
+    # Two thirds of a shard come from the first source, give or take some 15 slots (standard deviation), not the same each time.
+    assert all(abs(n - 8000 / 12) < 75 for n in first) and len(set(first)) > 3
+
+
+def test_mixed_documents_name_their_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 8)
+    frame = spark.createDataFrame(rows(*[" ".join(some_words(k, 300)) for k in range(60)], None, sources=("a", "b")), SCHEMA)
+    shards = {r.doc_id: r.shards for r in mixing.mix_sources(frame).collect()}
+    mixed = mixing.mixed_documents(frame, shard="shard")
+    assert mixed.columns == [*frame.columns, "shard"]
+    found = mixed.select("doc_id", "shard").collect()
+    assert all(r.shard in shards[r.doc_id] for r in found) and len({r.shard for r in found}) > 5 and shards[60] is None
+
+
+def test_nested_columns_with_odd_names_pass_through(spark):
+    from pyspark.sql import functions as F
+    frame = (spark.createDataFrame(rows("one two three four five six seven eight nine ten eleven", "and a text of other words"), SCHEMA)
+             .withColumn("more", F.struct(F.lit(1).alias("a-b"), F.lit("x").alias("c d"))))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic boolean")
+    for kept in (language_id.with_known_language(frame, language_id.learn_languages(frame)), quality_rules.good_documents(frame, labels),
+                 jaccard_join.without_near_copies(frame.union(frame))):
+        assert kept.columns == frame.columns and {tuple(r.more) for r in kept.collect()} == {(1, "x")}
+
+
+def test_one_word_tells_licences_apart():
+    def labels(text):
+        return licenses.scan_text(text)[5].split(",")
+
+    assert "cc-by-nd" in labels(b"Licensed under CC BY-ND 4.0") and "cc-by-nc" not in labels(b"Licensed under CC BY-ND 4.0")
+    assert "cc-by-sa" in labels(b"Licenced under CC BY-SA") and labels(b"licensed under the wit license") == [""]
+    many = licenses.scan_text(b"a cc by " * 40_000)
+    assert many[:4] == (120_000, 40_000, 1, 119_998)
+
+
 def test_license_phrases_and_notices():
     text = b"CC-BY. All rights\n reserved; Al1 rights reserved! Releasd under the MIT licence"
     n_words, n_base, first, last, base, labels, score, notices = licenses.scan_text(text)
