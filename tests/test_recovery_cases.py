@@ -1,8 +1,12 @@
 """Finding what was never delivered, over hand-made rows. All rows are made up for the tests."""
 
+import os
+import tempfile
+
 from parcelgrid.functions.time import iso_utc
 from parcelgrid.operators import delivery_metrics as dm, recovery as rc
 from parcelgrid.operators.params import instant
+from parcelgrid.plans import jobs
 from pyspark.sql import functions as F
 
 from tests.builders import naive, tracking_table, ts
@@ -86,3 +90,12 @@ def test_registering_orders_takes_none_from_another_tenant(spark):
     assert len(rows) == 5 and len({r.id for r in rows}) == 5
     assert [(r.order_id, r.company_id, r.created_at) for r in rows if r.id not in ("r1", "r2", "r3", "r4")] == [("3", "t1", naive("2026-01-10T00:00:00Z"))]
     assert rc.registration_outcomes(latest, tenants, after).where("outcome = 'added'").count() == 0
+
+
+def test_jobs_write_what_they_count(spark, data_dir):
+    root, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="recovery-")
+    counts = jobs.run_order_registration(spark, root, f"{out}/register")
+    old, new = (spark.read.parquet(f"{folder}/receiver_orders.parquet").count() for folder in (root, f"{out}/register"))
+    assert new == old + counts["added"] and spark.read.parquet(f"{out}/register/conflicts").count() == counts["conflict"]
+    reasons = jobs.run_missed_order_replay(spark, root, f"{out}/orders")
+    assert spark.read.parquet(f"{out}/orders/payloads").count() == sum(reasons.values()) > 0
