@@ -29,6 +29,8 @@ def run_versions(log: DataFrame, last_run_us, cadence_minutes: int = 15, lookbac
     hi = F.least(F.expr(f"((unix_micros(processed_at) + {lb}) div {q}) * {q}"), last)
     runs = F.when(lo <= hi, F.sequence(lo, hi, F.lit(q))).otherwise(F.array().cast("array<bigint>"))
     exploded = log.where(p.isNotNull()).withColumn("_run_us", F.explode(runs))
+    # Few versions share an order and a run, so reducing them before the shuffle would only sort the whole wide log once more.
+    exploded = exploded.repartition("marketplace_order_id", "_run_us")
     latest = latest_version(exploded, ["marketplace_order_id", "_run_us"], "processed_at", tie_break=["loaded_at"])
     return latest.withColumn("_run_at", F.timestamp_micros("_run_us")).drop("_run_us")
 

@@ -34,18 +34,24 @@ def missed_events(events: DataFrame, register: DataFrame, tracking: DataFrame) -
 
 
 def event_sendings(sent: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per tracking event that was sent: its number of different requests, whether one succeeded, and what came of it there.
+    """Per tracking event that was sent: its number of different requests and the stage that its best sending got to.
 
     ``requests`` has one row per request with ``succeeded``. Keys: _order, _tenant, _status, _instant.
     """
     of_events = requests.where(F.col("run_kind") == "events").select("run_id", "request_key", "succeeded")
     done, result = F.col("succeeded"), F.col("result")
+
+    def reached(rank: int, stage: str):
+        return F.struct(F.lit(rank).alias("rank"), F.lit(stage).alias("stage"))
+
+    # The greatest (rank, stage) of an event is found in one sorted pass, which the count of requests shares; separate
+    # flags would keep all events of a task in several hash tables at once.
+    best = F.max(F.when(done & result.isin("created", "updated"), reached(3, "lost")).when(done & result.isin("skipped", "error"), reached(2, "refused"))
+                 .when(done, reached(1, "unconfirmed")).otherwise(reached(0, "not_delivered")))
     return (sent.join(of_events, ["run_id", "request_key"])
             .groupBy(F.col("marketplace_order_id").alias("_order"), F.col("company_id").alias("_tenant"),
                      F.col("event_status").alias("_status"), F.col("event_timestamp").alias("_instant"))
-            .agg(F.count_distinct("run_id", "request_key").alias("requests"), F.bool_or(done).alias("_done"),
-                 F.coalesce(F.bool_or(done & result.isin("created", "updated")), F.lit(False)).alias("_taken"),
-                 F.coalesce(F.bool_or(done & result.isin("skipped", "error")), F.lit(False)).alias("_refused")))
+            .agg(F.count_distinct("run_id", "request_key").alias("requests"), best.alias("_best")))
 
 
 def event_loss_trace(events: DataFrame, sendings: DataFrame, register: DataFrame, tracking: DataFrame) -> DataFrame:
@@ -61,8 +67,7 @@ def event_loss_trace(events: DataFrame, sendings: DataFrame, register: DataFrame
     kept = stored_event_keys(register, tracking).distinct().withColumn("_stored", F.lit(True))
     rows = events.select(*EVENT_KEY).join(kept, same(kept), "left").select(*EVENT_KEY, "_stored")
     rows = rows.join(sendings, same(sendings), "left")
-    stage = (F.when(F.col("_stored"), "stored").when(F.col("requests").isNull(), "not_sent").when(~F.col("_done"), "not_delivered")
-             .when(F.col("_taken"), "lost").when(F.col("_refused"), "refused").otherwise("unconfirmed"))
+    stage = F.when(F.col("_stored"), "stored").otherwise(F.coalesce("_best.stage", F.lit("not_sent")))
     return rows.select(*EVENT_KEY, F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), stage.alias("stage"))
 
 

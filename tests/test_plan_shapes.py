@@ -96,3 +96,16 @@ def test_a_stray_old_event_adds_one_date_to_those_read(spark):
     register = spark.createDataFrame([("r1", "1", tenant)], "id string, order_id string, company_id string")
     outcomes = ib.ingest_outcomes(events, register, read_table(spark, lake, "shipment_tracking"))
     assert [r.outcome for r in outcomes.collect()] == ["updated", "updated"]
+
+
+def test_tracing_sent_events_keeps_few_copies_of_them_in_memory(spark, data_dir):
+    from parcelgrid.operators import backfill, recovery as rc
+    from parcelgrid.operators.delivery import request_outcomes
+    from parcelgrid.sources.tables import read_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    log = _plan(backfill.run_versions(read_table(spark, root, "orders_enriched"), 1 << 60))
+    before_shuffle = log.split("Exchange hashpartitioning(marketplace_order_id", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+    requests = request_outcomes(read_table(spark, root, "delivery_attempts")).select("run_id", "request_key", "run_kind", "succeeded").localCheckpoint()
+    assert "HashAggregate" not in _plan(rc.event_sendings(read_table(spark, root, "sent_items"), requests))
