@@ -1,31 +1,38 @@
-"""Token ids of whole texts with the ``tokenizers`` library, each different word encoded once per worker.
+"""Token ids of whole texts with the ``tokenizers`` library, each different part of a word encoded once per worker.
 
 Byte-pair encoders never merge across the space between two words, nor across the end of a run of letters. So a text's ids
-are those of its words, and a word's those of its parts. Words come back all the time; this makes encoding several times faster than
+are those of its words, and a word's those of its parts. Parts come back all the time; this makes encoding several times faster than
 passing whole texts, with the same ids.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
-#: Bytes of words, and of parts of words, that a worker remembers, with what Python needs for each; then it forgets the rare ones.
+#: Bytes of parts of words that a worker remembers, with what Python needs for each; then it forgets the rare ones.
 REMEMBERED, EACH = 160_000_000, 180
 #: Bytes of text that are encoded together.
 TOGETHER = 4_000_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_PARTS = regex.compile(r"\p{L}+|\P{L}+")
+#: Stands after each word when many are cut at once.
+_END = "\uffff"
+#: Runs of letters, with the space before them, and what stands between them. Words with letters beyond these are left whole.
+_LETTER = "A-Za-zªµºÀ-ÖØ-öø-\u024f"
+_PARTS = re.compile(f" ?[{_LETTER}]+|{_END}|[^{_LETTER}{_END}]+")
+#: White space as Python knows it, for Arrow's expressions.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
 #: Contractions, runs of white space, and characters that normalising may join with others are left to the tokenizer as they stand.
-_WHOLE = re.compile(r"(?<!^) |\s\s|['İ]|[^\x00-\u024f]")
+_WHOLE = rf"(?s:.) |{_SPACE}{_SPACE}|['İ]|[^\x{{0}}-\x{{24f}}]"
 
 
 def text_runs(texts: pa.Array) -> Iterator[pa.Array]:
@@ -46,6 +53,28 @@ def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def _listed(values: pa.Array) -> list:
+    """The values in a list, many times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _flat(words: pa.ListArray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where each text's first word stands, and all words."""
+    counts = words.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.cumsum(counts) - counts, words.flatten().dictionary_encode()
+
+
+def _odd(firsts: np.ndarray, words: pa.DictionaryArray) -> np.ndarray:
+    """Which texts have white space beside a space."""
+    beside, empty = (pc.match_substring_regex(words.dictionary, p).to_numpy(zero_copy_only=False) for p in (f"^{_SPACE}|{_SPACE}$", "^$"))
+    if not (beside.any() or empty.any()):
+        return np.zeros(len(firsts), bool)
+    places = words.indices.to_numpy()
+    odd = empty[places]
+    odd[firsts] = False
+    return np.logical_or.reduceat(odd | beside[places], firsts)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file. ``spaced``: its ids hold the space before a word."""
 
@@ -54,55 +83,60 @@ class WordEncoder:
         self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         alone = [i for w in "ab" for i in self.tokenizer.encode(w, add_special_tokens=False).ids]
         self.spaced = self.tokenizer.encode("a b", add_special_tokens=False).ids != alone
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, int] = {}
-        self.odd, self.uses = np.zeros(0, bool), np.zeros(0, np.int64)
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-        self.starts = self.sizes
+        #: Places of parts in the tables below, where a new part gets the next one; words left whole are keyed by their bytes.
+        self.places: dict[str | bytes, int] = defaultdict(count(1).__next__, {_END: 0})
+        self.sizes, self.starts, self.uses = np.zeros((3, 1), np.int64)
+        self.ids = np.zeros(0, np.uint32)
         self.held = 0
 
     def _forget(self) -> None:
-        """Keep only the words that came most often, and more than once, in a quarter of the room."""
+        """Keep only the parts that came most often, and more than once, in a quarter of the room."""
+        self.uses[0] = np.iinfo(np.int64).max
         often = np.argsort(-self.uses, kind="stable")[: REMEMBERED // (4 * EACH)]
         often = np.sort(often[self.uses[often] > 1])
-        words = list(self.words)
-        self.parts, self.words = {}, {words[k]: i for i, k in enumerate(often.tolist())}
+        parts = list(self.places)
+        self.places = defaultdict(count(len(often)).__next__, {parts[k]: i for i, k in enumerate(often.tolist())})
         self.ids = _gathered(self.ids, self.starts[often], self.sizes[often])
-        self.odd, self.sizes, self.uses = self.odd[often], self.sizes[often], np.zeros(len(often), np.int64)
+        self.sizes, self.uses = self.sizes[often], np.zeros(len(often), np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.held = sum(map(len, self.words)) + EACH * len(often)
+        self.held = sum(map(len, self.places)) + self.ids.nbytes + EACH * len(often)
 
-    def _codes(self, words: list[str]) -> np.ndarray:
-        """Places of words in the tables. A leading space marks a text's first word, which has none before it."""
-        new = [w for w in words if w not in self.words]
-        if new and self.held > REMEMBERED:
+    def _codes(self, parts: list[str | bytes]) -> np.ndarray:
+        """Places of parts in the tables."""
+        if self.held > REMEMBERED:
             self._forget()
-            new = [w for w in words if w not in self.words]
-        if new:
-            self._learn(list(dict.fromkeys(new)))
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-
-    def _learn(self, words: list[str]) -> None:
-        texts = [w[1:] if w[:1] == " " else f" {w}" for w in words] if self.spaced else words
-        cut = [[t] if t.isalpha() or _WHOLE.search(t) else _PARTS.findall(t) for t in texts]
-        if self.spaced:  # the space belongs to the letters after it
-            cut = [[" " + c[1], *c[2:]] if len(c) > 1 and c[0] == " " else c for c in cut]
-        new = [p for p in dict.fromkeys(p for c in cut for p in c) if p not in self.parts]
-        for at in range(0, len(new), 1000):
-            some = new[at: at + 1000]
+        codes = np.fromiter(map(self.places.__getitem__, parts), np.int64, len(parts))
+        if new := len(self.places) - len(self.sizes):
+            self._learn([*islice(reversed(self.places), new)][::-1])
+        self.uses += np.bincount(codes, minlength=len(self.uses))
+        return codes
+
+    def _learn(self, parts: list[str | bytes]) -> None:
+        """Add the ids of the newest parts to the tables."""
+        sizes, ids = [self.sizes], [self.ids]
+        for at in range(0, len(parts), 1000):
+            some = [p if isinstance(p, str) else p.decode() for p in parts[at: at + 1000]]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-            ids = np.array(found.ids, np.uint32).tobytes()
-            self.held += sum(map(len, some)) + len(ids) + EACH * len(some)
-            self.parts.update((p, ids[4 * a: 4 * b]) for p, a, b in zip(some, [0, *ends.tolist()], ends.tolist(), strict=False))
-        own = [self.parts[c[0]] if len(c) == 1 else b"".join(map(self.parts.__getitem__, c)) for c in cut]
-        self.held += sum(map(len, words)) + sum(map(len, own)) + EACH * len(words)
-        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words)), strict=True))
-        self.odd = np.append(self.odd, [self.spaced and (not w or w[-1:].isspace() and w != " " or w.lstrip(" ")[:1].isspace()) for w in words])
-        self.sizes = np.append(self.sizes, [len(x) // 4 for x in own])
-        self.ids = np.append(self.ids, np.frombuffer(b"".join(own), np.uint32))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+            ids.append(np.array(found.ids, np.uint32))
+        self.held += sum(map(len, parts)) + sum(x.nbytes for x in ids[1:]) + EACH * len(parts)
+        self.sizes, self.ids = np.concatenate(sizes), np.concatenate(ids)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+        self.uses = np.append(self.uses, np.zeros(len(parts), np.int64))
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of different words in one array, and where each word's ids start and how many they are."""
+        whole = pc.match_substring_regex(words, _WHOLE)
+        cut = _PARTS.findall(_END.join([*_listed(words.filter(pc.invert(whole))), ""]))
+        codes = self._codes(cut + _listed(words.filter(whole).cast(pa.binary())))
+        sizes = self.sizes[codes]
+        lasts = np.append(np.flatnonzero(codes[: len(cut)] == 0), np.arange(len(cut), len(codes)))
+        ends = np.cumsum(sizes)[lasts]
+        order = np.argsort(whole.to_numpy(zero_copy_only=False), kind="stable")
+        starts, own = np.empty((2, len(words)), np.int64)
+        own[order] = np.diff(ends, prepend=0)
+        starts[order] = ends - own[order]
+        return _gathered(self.ids, self.starts[codes], sizes), starts, own
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, each text followed by the id ``end``, and the number of ids of each text.
@@ -122,35 +156,21 @@ class WordEncoder:
 
     def _by_words(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         words = pc.split_pattern(texts, " ")
-        codes, firsts = self._places(words)
-        if self.odd[codes].any():  # white space beside a space: cut only between words
-            odd = np.logical_or.reduceat(self.odd[codes], firsts)
-            words = pa.array([_BETWEEN_WORDS.split(t) if o else t.split(" ") for t, o in zip(texts.to_pylist(), odd, strict=True)],
-                             pa.list_(pa.string()))
-            codes, firsts = self._places(words)
-        self.uses += np.bincount(codes, minlength=len(self.uses))
-        lasts = np.append(firsts[1:], len(codes)) - 1
-        sizes = self.sizes[codes]
-        counts = np.add.reduceat(sizes, firsts) if len(firsts) else sizes
-        ids = _gathered(np.append(self.ids, np.uint32(end)), *self._with_end(codes, sizes, lasts))
-        return ids, counts + 1
-
-    def _with_end(self, codes: np.ndarray, sizes: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.insert(self.starts[codes], lasts + 1, len(self.ids)), np.insert(sizes, lasts + 1, 1)
-
-    def _places(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of all words, and where each text's first word stands."""
-        flat = words.flatten()
-        counts = words.value_lengths().to_numpy(zero_copy_only=False)
-        firsts = np.cumsum(counts) - counts
-        own = flat.dictionary_encode()
-        known = own.dictionary.to_numpy(zero_copy_only=False).tolist()
-        openers = [f" {w}" for w in flat.take(pa.array(firsts)).to_numpy(zero_copy_only=False)] if self.spaced else []
-        codes = self._codes(known + openers)
-        found = codes[: len(known)][own.indices.to_numpy()]
-        if self.spaced:
-            found[firsts] = codes[len(known):]
-        return found, firsts
+        firsts, found = _flat(words)
+        if self.spaced and (odd := _odd(firsts, found)).any():  # white space beside a space: cut only between words
+            words = pa.array([_BETWEEN_WORDS.split(t) if o else t.split(" ") for t, o in zip(_listed(texts), odd, strict=True)], pa.list_(pa.string()))
+            firsts, found = _flat(words)
+        known, places = found.dictionary, found.indices.to_numpy()
+        if self.spaced:  # all words but a text's first have a space before them
+            openers = words.flatten().take(pa.array(firsts)).dictionary_encode()
+            places = places.copy()
+            places[firsts] = len(known) + openers.indices.to_numpy()
+            known = pa.concat_arrays([pc.binary_join_element_wise(" ", known, ""), openers.dictionary])
+        ids, starts, sizes = self._word_ids(known)
+        lasts = np.append(firsts[1:], len(places))
+        counts = np.add.reduceat(sizes[places], firsts) if len(firsts) else firsts
+        with_end = np.insert(places, lasts, len(known))
+        return _gathered(np.append(ids, np.uint32(end)), np.append(starts, len(ids))[with_end], np.append(sizes, 1)[with_end]), counts + 1
 
 
 @cache

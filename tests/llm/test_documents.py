@@ -195,6 +195,14 @@ def test_scraps_in_any_order_get_the_tokenizer_s_ids(name, monkeypatch):
         assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [plain.encode(t, add_special_tokens=False).ids + [2] for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_of_known_parts_are_not_learned_again(name):
+    parts = [a + b for a in "bcdfgh" for b in "aeiou"]
+    words = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    words.encode(pa.array([" ".join(f"{a}.{b}" for a in parts for b in parts)]), 2)
+    assert 0 < words.held < 4 * len(parts) * tokens.EACH
+
+
 def test_cuts_cost_least():
     draw = random.Random(4)
     places = np.cumsum([draw.randint(1, 7) for _ in range(12)])
